@@ -6,14 +6,16 @@ measured sizes), UTC session time, and Arrow for the few pandas hand-offs.
 
 ``work_dir`` returns a folder under the cluster's shared checkpoint location
 (``spark.checkpoint.dir``) for files a job must keep: streaming checkpoints,
-saved extracts, lineage cuts. It never invents a machine-local path: if the
-setting is missing it raises, and a caller that runs locally (tests, a
-laptop) sets it first.
+saved extracts, lineage cuts. On a cluster the setting must be present; the
+jobs never invent a machine-local folder there. Only a ``local[...]`` session,
+where the one machine is the whole cluster, gets a scratch folder of its own
+when the setting is missing.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,9 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep files need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that keep files need a shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="cohortspark-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

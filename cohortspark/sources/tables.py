@@ -18,6 +18,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a directory, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def committed_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of sub-folders of ``path`` that hold a finished Spark write (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        if status.isDirectory():
+            sub = status.getPath()
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
+                out.append(sub.getName())
+    return sorted(out)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table as a lazy DataFrame."""
     return spark.read.parquet(table_path(folder, name))
