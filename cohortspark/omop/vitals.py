@@ -1,4 +1,5 @@
-"""Vital signs: blood-pressure pairing and the first high reading.
+"""Vital signs: blood-pressure pairing, the first high reading, and vital-sign
+groups selected through the cohort-builder concept tree.
 
 Systolic and diastolic readings are separate measurement rows that share a
 timestamp. Pairing is an equi-join on (person, timestamp): the key is as fine
@@ -13,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.hierarchy import descendants_by_path
+from ..operators.joins import broadcast_if_small
+
 # Measurement source values of systolic and diastolic pressure (LOINC and SNOMED).
 SYSTOLIC_CODES = ["8480-6", "8459-0", "271649006"]
 DIASTOLIC_CODES = ["8462-4", "8453-3", "271650006"]
@@ -74,3 +78,81 @@ def first_high_bp(
             (F.col("bp_systolic") >= systolic_min) | (F.col("bp_diastolic") >= diastolic_min)
         )
     return pairs.groupBy("person_id").agg(F.min("measurement_date").alias(out_col))
+
+
+# Seed concepts of the cohort-builder vital-sign groups (standard LOINC ids).
+BMI_SEEDS = [3038553]
+HEIGHT_SEEDS = [3036277, 3023540]
+WEIGHT_SEEDS = [3025315, 3013762]
+SYSTOLIC_SEEDS = [4152194, 3018586, 3004249]
+DIASTOLIC_SEEDS = [4154790, 3012888, 3034703]
+EJECTION_FRACTION_SEEDS = [3027172, 3027385, 3016171, 3004651, 3019817, 3007326]
+
+
+def _hierarchy_measurements(measurement: DataFrame, cb_criteria: DataFrame, seeds) -> DataFrame:
+    ids = broadcast_if_small(descendants_by_path(cb_criteria, seeds))
+    return measurement.join(ids, measurement["measurement_concept_id"] == ids["concept_id"], "left_semi")
+
+
+def _unit_names(concept: DataFrame, m: DataFrame) -> DataFrame:
+    used = m.select(F.col("unit_concept_id").alias("concept_id")).where(
+        F.col("concept_id").isNotNull()
+    ).distinct()
+    units = broadcast_if_small(
+        concept.select("concept_id", "concept_name").join(used, "concept_id", "left_semi")
+    )
+    units = units.select(F.col("concept_id").alias("__unit"), F.col("concept_name").alias("__unit_name"))
+    return m.join(units, m["unit_concept_id"] == units["__unit"], "left")
+
+
+def bmi(measurement: DataFrame, cb_criteria: DataFrame, seeds=BMI_SEEDS) -> DataFrame:
+    """Recorded body-mass index values: ``person_id, measurement_date, bmi``."""
+    m = _hierarchy_measurements(measurement, cb_criteria, seeds)
+    return m.select("person_id", "measurement_date", F.col("value_as_number").alias("bmi"))
+
+
+def heights(
+    measurement: DataFrame, cb_criteria: DataFrame, concept: DataFrame, seeds=HEIGHT_SEEDS
+) -> DataFrame:
+    """Recorded heights with unit names: ``person_id, measurement_date, height, unit_concept_name``."""
+    m = _unit_names(concept, _hierarchy_measurements(measurement, cb_criteria, seeds))
+    return m.select(
+        "person_id", "measurement_date", F.col("value_as_number").alias("height"),
+        F.col("__unit_name").alias("unit_concept_name"),
+    )
+
+
+def weights(
+    measurement: DataFrame, cb_criteria: DataFrame, concept: DataFrame, seeds=WEIGHT_SEEDS
+) -> DataFrame:
+    """Recorded weights with unit names: ``person_id, weight_entry_date, weight_value, weight_unit``."""
+    m = _unit_names(concept, _hierarchy_measurements(measurement, cb_criteria, seeds))
+    return m.select(
+        "person_id", F.col("measurement_date").alias("weight_entry_date"),
+        F.col("value_as_number").alias("weight_value"), F.col("__unit_name").alias("weight_unit"),
+    )
+
+
+def _pressure(measurement: DataFrame, cb_criteria: DataFrame, seeds) -> DataFrame:
+    m = _hierarchy_measurements(measurement, cb_criteria, seeds)
+    return m.select(
+        "person_id", F.to_date("measurement_datetime").alias("measurement_date"), "value_as_number"
+    )
+
+
+def systolic_bp(measurement: DataFrame, cb_criteria: DataFrame, seeds=SYSTOLIC_SEEDS) -> DataFrame:
+    """Systolic pressures by standard concept, dated by the measurement time."""
+    return _pressure(measurement, cb_criteria, seeds)
+
+
+def diastolic_bp(measurement: DataFrame, cb_criteria: DataFrame, seeds=DIASTOLIC_SEEDS) -> DataFrame:
+    """Diastolic pressures by standard concept, dated by the measurement time."""
+    return _pressure(measurement, cb_criteria, seeds)
+
+
+def ejection_fraction(
+    measurement: DataFrame, cb_criteria: DataFrame, seeds=EJECTION_FRACTION_SEEDS
+) -> DataFrame:
+    """Recorded left-ventricular ejection fractions: ``person_id, measurement_date, ef``."""
+    m = _hierarchy_measurements(measurement, cb_criteria, seeds)
+    return m.select("person_id", "measurement_date", F.col("value_as_number").alias("ef"))
