@@ -5,11 +5,11 @@ own query would scan the event table once per preset; here each source table
 is scanned once. Rows are tagged with every preset they match (an array of
 feature names, exploded), then reduced per (feature, person).
 
-For diagnoses the tagging is a projection over the condition rows: the union
-of all patterns prefilters rows before the vocabulary join, and each preset
-is a handful of hashed ``IN`` lookups. For drugs, labs and procedures the
-tagging happens on ``concept``, giving a small ``(concept_id, feature)``
-table that is size-checked and broadcast to the event scan.
+For diagnoses the tagging is a broadcast join of the condition rows with a
+literal table of all presets' patterns (see ``operators.codesets``). For
+drugs, labs and procedures the tagging happens on ``concept``, giving a small
+``(concept_id, feature)`` table that is size-checked and broadcast to the
+event scan.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog.presets import Preset
-from ..functions.codes import ICD9, ICD10, concept_match, icd_match, like_any, term_match
+from ..functions.codes import ICD9, ICD10, concept_match, like_any
+from ..operators.codesets import icd_pattern_rows, tag_by_patterns, tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
 from .clinical import with_source_vocabulary
 
@@ -34,22 +35,12 @@ def condition_first_dates(
     condition_occurrence: DataFrame, concept: DataFrame, presets: Sequence[Preset]
 ) -> DataFrame:
     """First diagnosis date per (feature, person) for ICD presets."""
-    patterns: list[str] = []
-    for p in presets:
-        for key in ("icd9", "icd10"):
-            patterns.extend(p.codes.get(key) or [])
-    co = condition_occurrence.where(
-        F.col("person_id").isNotNull() & like_any(F.col("condition_source_value"), patterns)
-    ).select("person_id", "condition_start_date", "condition_source_value", "condition_source_concept_id")
-    co = with_source_vocabulary(co, concept, [ICD9, ICD10])
-    vocab, value = F.col("vocabulary_id"), F.col("condition_source_value")
-    tagged = co.select(
-        "person_id",
-        "condition_start_date",
-        F.explode(_tags([(icd_match(vocab, value, p.codes), p.date_col) for p in presets])).alias(
-            "feature"
-        ),
+    patterns = list(icd_pattern_rows({p.date_col: p.codes for p in presets}))
+    co = condition_occurrence.where(F.col("person_id").isNotNull()).select(
+        "person_id", "condition_start_date", "condition_source_value", "condition_source_concept_id"
     )
+    co = with_source_vocabulary(co, concept, [ICD9, ICD10])
+    tagged = tag_by_patterns(co, "condition_source_value", "vocabulary_id", patterns)
     return tagged.groupBy("feature", "person_id").agg(
         F.min("condition_start_date").alias("entry_date")
     )
@@ -65,8 +56,10 @@ def medication_first_dates(
 ) -> DataFrame:
     """First exposure date per (feature, person) for drug-term presets."""
     c = concept.where(F.col("concept_id") != 0)
-    feats = _concept_features(
-        c, [(term_match(F.col("concept_name"), p.codes), p.date_col) for p in presets]
+    feats = broadcast_if_small(
+        tag_concepts_by_terms(c, {p.date_col: p.codes for p in presets}).withColumnRenamed(
+            "concept_id", "__cid"
+        )
     )
     de = drug_exposure.where(F.col("person_id").isNotNull()).select(
         "person_id", "drug_concept_id", "drug_exposure_start_date"

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ..catalog import terms
 from ..catalog.presets import Preset
-from ..functions.codes import ICD9, ICD10, concept_match, icd_match, like_any, term_match
+from ..functions.codes import ICD9, ICD10, concept_match, icd_match, like_any
+from ..operators.codesets import tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
 
 
@@ -241,9 +242,8 @@ def procedures(
 
 def drug_concepts(concept: DataFrame, med_terms: Iterable[str | Sequence[str]]) -> DataFrame:
     """Concepts whose lower-cased name contains one of the drug terms."""
-    return concept.where(
-        (F.col("concept_id") != 0) & term_match(F.col("concept_name"), med_terms)
-    ).select("concept_id")
+    c = concept.where(F.col("concept_id") != 0)
+    return tag_concepts_by_terms(c, {"terms": list(med_terms)}).select("concept_id")
 
 
 def medications(
