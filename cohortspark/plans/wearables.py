@@ -9,7 +9,7 @@ from ..omop.encounters import people_with_encounters
 from ..omop.person import date_of_birth
 from ..session import work_dir
 from ..sources.tables import Tables
-from ..wearables import activity, cadence, cleaning, sleep
+from ..wearables import activity, cadence, cleaning, sleep, zones
 from .encounters import encounter_events
 
 
@@ -50,6 +50,12 @@ def cadence_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.cadence_pattern(t["steps_intraday"], t["heart_rate_minute_level"], t["sleep_level"])
 
 
+def hr_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily minutes in each age-based heart-rate zone, with the zone's bounds."""
+    t = Tables(spark, data_dir)
+    return zones.heart_rate_zones(t["heart_rate_minute_level"], date_of_birth(t["person"]))
+
+
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct daily activity summaries."""
     return activity.daily_activity(Tables(spark, data_dir)["activity_summary"])
@@ -201,6 +207,26 @@ SELECT person_id, d AS date,
 FROM r GROUP BY ALL
 """
 
+HR_ZONES_SQL = f"""
+WITH dob AS (SELECT DISTINCT person_id, CAST(birth_datetime AS DATE) AS date_of_birth FROM person
+             WHERE birth_datetime IS NOT NULL),
+  days AS (SELECT DISTINCT h.person_id, {_DAY} AS date,
+                  220 - floor(({_DAY} - dob.date_of_birth) / 365.25) AS mx
+           FROM heart_rate_minute_level h JOIN dob ON h.person_id = dob.person_id
+           WHERE h.heart_rate_value IS NOT NULL),
+  bounds AS (SELECT person_id, date, z.zone_name, z.lo, z.hi FROM days,
+    LATERAL (VALUES ('Out of Range', 30, ceil(0.5 * mx) - 1),
+                    ('Fat Burn', ceil(0.5 * mx), ceil(0.7 * mx) - 1),
+                    ('Cardio', ceil(0.7 * mx), ceil(0.85 * mx) - 1),
+                    ('Peak', ceil(0.85 * mx), 220)) AS z(zone_name, lo, hi))
+SELECT b.person_id, b.date, b.zone_name, CAST(b.lo AS BIGINT) AS min_heart_rate,
+       CAST(b.hi AS BIGINT) AS max_heart_rate,
+       count(h.heart_rate_value) AS minute_in_zone
+FROM bounds b LEFT JOIN heart_rate_minute_level h ON h.person_id = b.person_id
+  AND CAST(h.datetime AS DATE) = b.date AND h.heart_rate_value BETWEEN b.lo AND b.hi
+GROUP BY ALL
+"""
+
 _EPISODES = """
   ep AS (SELECT person_id, sleep_date, min(start_datetime) AS s,
                 max(start_datetime + to_seconds(CAST(round(duration_in_min * 60) AS BIGINT))) AS e

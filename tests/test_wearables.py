@@ -19,6 +19,7 @@ CASES = [
     (wearables.resting_hr, wearables.RESTING_HR_SQL),
     (wearables.cadence_pattern, wearables.CADENCE_PATTERN_SQL),
     (wearables.wake_intervals, wearables.WAKE_INTERVALS_SQL),
+    (wearables.hr_zones, wearables.HR_ZONES_SQL),
     (wearables.daily_activity, wearables.DAILY_ACTIVITY_SQL),
     (wearables.daily_sleep, wearables.DAILY_SLEEP_SQL),
     (wearables.deep_sleep_segments, wearables.DEEP_SLEEP_SEGMENTS_SQL),
