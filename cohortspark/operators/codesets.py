@@ -23,9 +23,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.codes import ICD9, ICD10, _is_plain
+from .literals import literal_table
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -103,14 +103,9 @@ def tag_by_patterns(
     parts = []
     if keyed:
         table = F.broadcast(
-            spark.createDataFrame(
-                sorted(keyed),
-                T.StructType([
-                    T.StructField("feature", T.StringType()),
-                    T.StructField("__pv", T.StringType()),
-                    T.StructField("__pn", T.IntegerType()),
-                    T.StructField("__pk", T.StringType()),
-                ]),
+            literal_table(
+                spark, sorted(keyed), ["feature", "__pv", "__pn", "__pk"],
+                ["string", "string", "int", "string"],
             )
         )
         exploded = base.withColumn("__key", F.explode(keys))
@@ -124,7 +119,9 @@ def tag_by_patterns(
         parts.append(hit.drop("__key", "__pv", "__pn", "__pk"))
     if general:
         gtable = F.broadcast(
-            spark.createDataFrame(sorted(general), "feature string, __gv string, __gp string")
+            literal_table(
+                spark, sorted(general), ["feature", "__gv", "__gp"], ["string", "string", "string"]
+            )
         )
         hit = base.join(
             gtable, (base[vocab_col] == gtable["__gv"]) & F.expr(f"`{value_col}` LIKE __gp"), "inner"
@@ -138,34 +135,65 @@ def tag_by_patterns(
     return out
 
 
+def _sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def term_rows(terms_by_feature: Mapping[str, Iterable[str | Sequence[str]]]):
-    """(feature, term id, part count, part, is plain) rows for drug-term sets."""
+    """(feature, term id, part count, lower-cased part) rows for drug-term sets."""
     for feature, terms in terms_by_feature.items():
         for i, term in enumerate(terms):
             parts = [term] if isinstance(term, str) else list(term)
             for part in parts:
-                low = part.lower()
-                yield feature, i, len(parts), low, _is_plain(low)
+                yield feature, i, len(parts), part.lower()
 
 
 def tag_concepts_by_terms(
     concept: DataFrame, terms_by_feature: Mapping[str, Iterable[str | Sequence[str]]]
 ) -> DataFrame:
-    """``(concept_id, feature)`` for concepts whose lower-cased name contains a term."""
+    """``(concept_id, feature)`` for concepts whose lower-cased name contains a term.
+
+    Plain parts are matched by a broadcast nested-loop join on ``contains``
+    (no pattern compilation per row); the few parts with LIKE wildcards are
+    literal patterns in one projection, each compiled once.
+    """
     rows = list(term_rows(terms_by_feature))
+    plain = [r for r in rows if _is_plain(r[3])]
+    wild = [r for r in rows if not _is_plain(r[3])]
     spark = _spark(concept)
-    table = F.broadcast(
-        spark.createDataFrame(
-            rows, "feature string, __tid int, __nparts int, __part string, __plain boolean"
-        )
-    )
     names = concept.select("concept_id", F.lower(F.col("concept_name")).alias("__lname")).where(
         F.col("__lname").isNotNull()
     )
-    cond = F.when(table["__plain"], F.contains(names["__lname"], table["__part"])).otherwise(
-        F.expr("__lname LIKE concat('%', __part, '%')")
-    )
-    hits = names.join(table, cond, "inner")
+    cols = ["concept_id", "feature", "__tid", "__nparts", "__part"]
+    parts = []
+    if plain:
+        table = F.broadcast(
+            literal_table(
+                spark, plain, ["feature", "__tid", "__nparts", "__part"],
+                ["string", "int", "int", "string"],
+            )
+        )
+        hits = names.join(table, F.contains(names["__lname"], table["__part"]), "inner")
+        parts.append(hits.select(*cols))
+    if wild:
+        # One SQL expression (parsed once) holding every wildcard part as a literal pattern.
+        structs = ", ".join(
+            f"IF(__lname LIKE {_sql_str('%' + part + '%')}, named_struct('feature', "
+            f"{_sql_str(feature)}, '__tid', {tid}, '__nparts', {nparts}, '__part', {_sql_str(part)}), NULL)"
+            for feature, tid, nparts, part in wild
+        )
+        hits = names.select(
+            "concept_id", F.explode(F.expr(f"filter(array({structs}), x -> x IS NOT NULL)")).alias("__h")
+        )
+        parts.append(hits.select("concept_id", "__h.*"))
+    if not parts:
+        return names.select("concept_id", F.lit(None).cast("string").alias("feature")).where(F.lit(False))
+    hits = parts[0]
+    for p in parts[1:]:
+        hits = hits.unionByName(p)
+    if all(r[2] == 1 for r in rows):
+        return hits.select("concept_id", "feature").distinct()
     complete = (
         hits.groupBy("concept_id", "feature", "__tid", "__nparts")
         .agg(F.count_distinct("__part").alias("__found"))

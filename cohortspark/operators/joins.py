@@ -17,8 +17,19 @@ from pyspark.sql import functions as F
 #: of this size is a few tens of megabytes on each executor.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Checked sizes by plan: the same dimension subset is often used by several
+# jobs of one session. A stale entry can only change the join strategy, never
+# the result.
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_checked) > 10_000:
+            _checked.clear()
+        _checked[key] = small
+    return F.broadcast(df) if small else df
