@@ -98,7 +98,8 @@ def coded_conditions(
     """
     co = condition_occurrence
     if codes is None:
-        return with_source_vocabulary(co, concept)
+        # 0 is "no matching concept", never a coded diagnosis.
+        return with_source_vocabulary(co.where(F.col("condition_source_concept_id") != 0), concept)
     patterns = _all_patterns([codes]) or []
     co = co.where(like_any(F.col("condition_source_value"), patterns))
     co = with_source_vocabulary(co, concept, [ICD9, ICD10])

@@ -10,9 +10,9 @@ Three joins cover every way a feature meets its cohort:
 
 Scale notes. ``anchor_window`` never joins on the person alone when both
 bounds are finite: anchors are exploded into the fixed-width day bins their
-window covers, events fall in exactly one bin, and the equi-join on
-``(person, bin)`` compares an event only with anchors whose window comes near
-it. A person holding a third of all events therefore spreads over as many
+window covers (bins a quarter of the window wide), events fall in exactly one
+bin, and the equi-join on ``(person, bin)`` compares an event only with
+anchors whose window comes near it. A person holding a third of all events therefore spreads over as many
 join keys as they have bins, instead of forming one giant key. The as-of
 join first keeps one event per person and day (a partial-aggregating top-1),
 so the per-person window that follows sees at most one row per calendar day
@@ -96,10 +96,12 @@ def anchor_window(
     if lo is not None and hi is not None:
         a = a.where(F.col("date_range_end") >= F.col("date_range_start"))
         if bin_days is None:
+            # A quarter of the window: an anchor spans about five bins, and an
+            # event meets anchors from a span only ~25% wider than the window.
             if isinstance(start, int) and isinstance(end, int):
-                bin_days = max(1, end - start + 1)
+                bin_days = max(1, -(-(end - start + 1) // 4))
             else:
-                bin_days = 32
+                bin_days = 8
         b = int(bin_days)
         a_binned = a.withColumn(
             "__bin",

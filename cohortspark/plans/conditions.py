@@ -147,7 +147,7 @@ ALL_CONDITIONS_SQL = f"""
 SELECT DISTINCT co.person_id, co.condition_start_date AS condition_start_entry_date,
        co.condition_source_value
 FROM condition_occurrence co {_VOCAB}
-WHERE co.person_id IS NOT NULL
+WHERE co.person_id IS NOT NULL AND co.condition_source_concept_id <> 0
 """
 
 FIRST_AFIB_SQL = f"""

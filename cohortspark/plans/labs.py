@@ -20,6 +20,7 @@ from ..operators.anchor import asof_join
 from ..operators.feature import event_feature
 from ..operators.rank import quantile_by_index
 from ..sources.tables import Tables
+from .conditions import HEART_FAILURE_SQL
 
 CREATININE = preset("AllCreatinineData")
 HGBA1C = preset("AllHgba1cData")
@@ -338,3 +339,22 @@ SELECT person_id,
        max(CASE WHEN idx = floor((n - 1) * 0.9 + 0.5) THEN value_as_number END) AS hgba1c_p90
 FROM ranked GROUP BY person_id
 """
+
+HEART_FAILURE_BASELINE_CREATININE_SQL = (
+    f"WITH {_CREAT},\n  hf AS ("
+    + HEART_FAILURE_SQL
+    + """),
+  cand AS (
+    SELECT h.person_id, h.heart_failure_entry_date, e.all_creatinine_entry_date,
+           e.all_creatinine_value, e.all_creatinine_value_unit,
+           row_number() OVER (PARTITION BY h.person_id, h.heart_failure_entry_date
+                              ORDER BY e.all_creatinine_entry_date DESC,
+                                       e.all_creatinine_value ASC NULLS LAST,
+                                       e.all_creatinine_value_unit ASC NULLS LAST) AS rn
+    FROM hf h JOIN creat e ON e.person_id = h.person_id
+     AND e.all_creatinine_entry_date <= h.heart_failure_entry_date)
+SELECT person_id, heart_failure_entry_date, all_creatinine_entry_date, all_creatinine_value,
+       all_creatinine_value_unit
+FROM cand WHERE rn = 1
+"""
+)

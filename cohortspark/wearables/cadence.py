@@ -57,9 +57,18 @@ def cadence_pattern(steps: DataFrame, heart_rate: DataFrame, sleep_level: DataFr
             F.explode(F.sequence(F.to_date("end_sleep"), F.to_date("next_sleep"))).alias("__day"),
         )
     )
-    hr = heart_rate.where(F.col("heart_rate_value") > 0).select("person_id", "datetime")
-    worn = steps.select("person_id", "datetime", "steps").join(hr, ["person_id", "datetime"], "inner")
-    worn = worn.withColumn("__day", day_of())
+    # Both minute tables are hash-partitioned by (person, day) once; the
+    # minute pairing and the interval join then both reuse that layout, so
+    # the paired minutes are never shuffled again.
+    hr = (
+        heart_rate.where(F.col("heart_rate_value") > 0)
+        .select("person_id", "datetime", day_of().alias("__day"))
+        .repartition("person_id", "__day")
+    )
+    st = steps.select("person_id", "datetime", "steps", day_of().alias("__day")).repartition(
+        "person_id", "__day"
+    )
+    worn = st.join(hr, ["person_id", "__day", "datetime"], "inner")
     counted = worn.join(
         intervals,
         (worn["person_id"] == intervals["__ip"])

@@ -21,6 +21,7 @@ CASES = [
     (labs.lab_window_closest, labs.LAB_WINDOW_CLOSEST_SQL),
     (labs.all_hgba1c, labs.ALL_HGBA1C_SQL),
     (labs.hba1c_person_quantiles, labs.HBA1C_PERSON_QUANTILES_SQL),
+    (labs.heart_failure_baseline_creatinine, labs.HEART_FAILURE_BASELINE_CREATININE_SQL),
 ]
 
 
