@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import icd_codes, terms
 from ..operators.reduce import nth_distinct_date
+from ..operators.sets import earliest_of
 from .clinical import coded_conditions, medications, setting_flags
 from .vitals import first_high_bp
 
@@ -42,12 +43,7 @@ def heart_failure(
     outpatient = nth_distinct_date(
         rows.where("outpatient"), "condition_start_date", outpatient_count - 1, "__d"
     )
-    both = inpatient.unionByName(outpatient)
-    return (
-        both.groupBy("person_id")
-        .agg(F.min("__d").alias(out_col))
-        .where(F.col(out_col).isNotNull())
-    )
+    return earliest_of([inpatient, outpatient], ["__d", "__d"], out_col)
 
 
 def hypertension(
@@ -64,10 +60,4 @@ def hypertension(
         .agg(F.min("__d").alias("__d"))
     )
     bp = first_high_bp(measurement, out_col="__d")
-    both = meds.unionByName(bp)
-    return (
-        both.where(F.col("person_id").isNotNull())
-        .groupBy("person_id")
-        .agg(F.min("__d").alias(out_col))
-        .where(F.col(out_col).isNotNull())
-    )
+    return earliest_of([meds, bp], ["__d", "__d"], out_col)

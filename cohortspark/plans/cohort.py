@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..omop.events import event_source
 from ..operators.feature import event_feature

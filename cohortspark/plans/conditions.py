@@ -11,6 +11,7 @@ from ..omop import clinical
 from ..omop.catalog_features import condition_first_dates
 from ..omop.phenotypes import heart_failure as heart_failure_phenotype
 from ..operators.feature import event_feature
+from ..operators.sets import cohort_size
 from ..sources.tables import Tables
 
 ALL_CONDITION_COLUMNS = {
@@ -90,11 +91,7 @@ def hf_hospitalization_cohort_size(spark: SparkSession, data_dir: str) -> DataFr
     """Distinct people and distinct event rows of the HF hospitalization cohort."""
     t = Tables(spark, data_dir)
     p = preset("AllHfHospitalizationData")
-    rows = event_feature(hf_hospitalizations(t, p.date_col), date_col=p.date_col)
-    return rows.agg(
-        F.count_distinct("person_id").alias("n_persons"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    return cohort_size(event_feature(hf_hospitalizations(t, p.date_col), date_col=p.date_col))
 
 
 def inpatient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
