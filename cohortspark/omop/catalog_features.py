@@ -23,7 +23,8 @@ from ..catalog.presets import Preset
 from ..functions.codes import ICD9, ICD10, concept_match, like_any
 from ..operators.codesets import icd_pattern_rows, tag_by_patterns, tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
-from .clinical import with_source_vocabulary
+from ..wearables.sleep import sleep_level_edge, sleep_levels
+from .clinical import hospitalizations, setting_flags, with_source_vocabulary
 
 
 def _tags(matches: Sequence[tuple[Column, str]]) -> Column:
@@ -122,3 +123,80 @@ def procedure_dates(
         .agg(F.min("entry_date").alias("entry_date"))
     )
     return all_rows.unionByName(first_rows)
+
+
+def inpatient_first_dates(
+    condition_occurrence: DataFrame,
+    concept: DataFrame,
+    visit_occurrence: DataFrame,
+    presets: Sequence[Preset],
+) -> DataFrame:
+    """First inpatient diagnosis date per (feature, person) for inpatient presets."""
+    patterns = list(icd_pattern_rows({p.date_col: p.codes for p in presets}))
+    co = condition_occurrence.where(F.col("person_id").isNotNull()).select(
+        "person_id", "condition_start_date", "condition_source_value", "condition_source_concept_id",
+        "condition_type_concept_id", "visit_occurrence_id",
+    )
+    co = with_source_vocabulary(co, concept, [ICD9, ICD10])
+    tagged = tag_by_patterns(co, "condition_source_value", "vocabulary_id", patterns)
+    rows = setting_flags(tagged, visit_occurrence).where("inpatient")
+    return rows.groupBy("feature", "person_id").agg(
+        F.min("condition_start_date").alias("entry_date")
+    )
+
+
+def hospitalization_dates(
+    condition_occurrence: DataFrame,
+    concept: DataFrame,
+    visit_occurrence: DataFrame,
+    presets: Sequence[Preset],
+) -> DataFrame:
+    """Hospitalization dates per preset: every distinct date for ``all`` presets,
+    each person's earliest for ``first`` presets. A preset without codes takes
+    every qualifying hospitalization."""
+    rows = hospitalizations(
+        condition_occurrence.where(F.col("person_id").isNotNull()),
+        concept, visit_occurrence, None, "entry_date", code_col="__code",
+        vocabulary_col="vocabulary_id",
+    )
+    coded = [p for p in presets if p.codes is not None]
+    uncoded = [p for p in presets if p.codes is None]
+    parts = []
+    if coded:
+        patterns = list(icd_pattern_rows({p.date_col: p.codes for p in coded}))
+        parts.append(
+            tag_by_patterns(rows, "__code", "vocabulary_id", patterns).select(
+                "feature", "person_id", "entry_date"
+            )
+        )
+    for p in uncoded:
+        parts.append(rows.select(F.lit(p.date_col).alias("feature"), "person_id", "entry_date"))
+    tagged = parts[0]
+    for part in parts[1:]:
+        tagged = tagged.unionByName(part)
+    firsts = [p.date_col for p in presets if p.reduction == "first"]
+    every = [p.date_col for p in presets if p.reduction != "first"]
+    all_rows = tagged.where(F.col("feature").isin(every)).distinct()
+    first_rows = (
+        tagged.where(F.col("feature").isin(firsts))
+        .groupBy("feature", "person_id")
+        .agg(F.min("entry_date").alias("entry_date"))
+    )
+    return all_rows.unionByName(first_rows)
+
+
+def sleep_segments(sleep_level: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """Segments of every sleep-level preset: all matching segments for ``all``
+    presets, each night's first or last for the others."""
+    parts = []
+    for p in presets:
+        main_only = p.options.get("main_only", False)
+        if p.reduction == "all":
+            seg = sleep_levels(sleep_level, p.codes, main_only).distinct()
+        else:
+            seg = sleep_level_edge(sleep_level, p.codes, p.reduction, main_only)
+        parts.append(seg.select(F.lit(p.name).alias("feature"), *seg.columns))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -183,6 +183,7 @@ def hospitalizations(
     codes: Mapping[str, Sequence[str]] | None,
     date_col: str = "hospitalization_entry_date",
     code_col: str | None = None,
+    vocabulary_col: str | None = None,
 ) -> DataFrame:
     """Hospitalizations with a coded primary or final diagnosis, dated by visit start.
 
@@ -210,6 +211,8 @@ def hospitalizations(
     cols = [F.col("person_id"), F.col("visit_start_date").alias(date_col)]
     if code_col:
         cols.append(F.col("condition_source_value").alias(code_col))
+    if vocabulary_col:
+        cols.append(F.col("vocabulary_id").alias(vocabulary_col))
     return joined.select(*cols)
 
 

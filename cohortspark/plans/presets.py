@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..catalog.presets import CONDITIONS, LABS, MEDICATIONS, PROCEDURES, preset
+from ..catalog.presets import (
+    CONDITIONS,
+    HOSPITALIZATIONS,
+    INPATIENT,
+    LABS,
+    MEDICATIONS,
+    PROCEDURES,
+    SLEEP_LEVELS,
+    preset,
+)
 from ..omop import catalog_features, clinical
 from ..operators.feature import event_feature
 from ..sources.tables import Tables
@@ -28,6 +37,27 @@ def procedure_preset_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_features.procedure_dates(t["procedure_occurrence"], t["concept"], PROCEDURES)
 
 
+def inpatient_preset_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First inpatient diagnosis date of every person for every inpatient preset."""
+    t = Tables(spark, data_dir)
+    return catalog_features.inpatient_first_dates(
+        t["condition_occurrence"], t["concept"], t["visit_occurrence"], INPATIENT
+    )
+
+
+def hospitalization_preset_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates of every hospitalization preset: all dates, or each person's first."""
+    t = Tables(spark, data_dir)
+    return catalog_features.hospitalization_dates(
+        t["condition_occurrence"], t["concept"], t["visit_occurrence"], HOSPITALIZATIONS
+    )
+
+
+def sleep_preset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of every sleep-level preset as one long table."""
+    return catalog_features.sleep_segments(Tables(spark, data_dir)["sleep_level"], SLEEP_LEVELS)
+
+
 def all_cabg(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dates of coronary artery bypass grafts, by CPT-4 code."""
     t = Tables(spark, data_dir)
@@ -153,3 +183,72 @@ WHERE d.person_id IS NOT NULL AND c.concept_id <> 0 AND (
   OR lower(c.concept_name) LIKE '%vytorin%' OR lower(c.concept_name) LIKE '%caduet%')
 GROUP BY d.person_id
 """
+
+
+def _coded_patterns(presets):
+    for p in presets:
+        for key, vocab in (("icd9", "ICD9CM"), ("icd10", "ICD10CM")):
+            for pattern in (p.codes or {}).get(key) or []:
+                yield (p.date_col, p.reduction, vocab, pattern)
+
+
+INPATIENT_PRESET_FIRST_DATES_SQL = f"""
+WITH pats(feature, reduction, vocab, pattern) AS (VALUES
+    {_values(_coded_patterns(INPATIENT))})
+SELECT pats.feature, co.person_id, min(co.condition_start_date) AS entry_date
+FROM condition_occurrence co
+JOIN concept c ON co.condition_source_concept_id = c.concept_id
+JOIN pats ON c.vocabulary_id = pats.vocab AND co.condition_source_value LIKE pats.pattern
+LEFT JOIN visit_occurrence v ON co.visit_occurrence_id = v.visit_occurrence_id
+WHERE co.person_id IS NOT NULL
+  AND (co.condition_type_concept_id BETWEEN 38000200 AND 38000214
+       OR v.visit_concept_id IN (9201, 9203))
+GROUP BY pats.feature, co.person_id
+"""
+
+_UNCODED = " UNION ALL ".join(
+    f"SELECT '{p.date_col}' AS feature, '{p.reduction}' AS reduction, NULL AS vocab, NULL AS pattern"
+    for p in HOSPITALIZATIONS if p.codes is None
+)
+
+HOSPITALIZATION_PRESET_DATES_SQL = f"""
+WITH pats(feature, reduction, vocab, pattern) AS (VALUES
+    {_values(_coded_patterns(HOSPITALIZATIONS))}),
+hosp AS (SELECT co.person_id, v.visit_start_date AS d, c.vocabulary_id AS vocab,
+                co.condition_source_value AS code
+         FROM condition_occurrence co
+         JOIN concept c ON co.condition_source_concept_id = c.concept_id
+         JOIN visit_occurrence v ON co.visit_occurrence_id = v.visit_occurrence_id
+         WHERE co.person_id IS NOT NULL AND c.vocabulary_id LIKE 'ICD%'
+           AND v.visit_concept_id IN (9201, 9203)
+           AND (co.condition_type_concept_id = 38000200
+                OR co.condition_status_concept_id = 4230359)),
+hits AS (SELECT DISTINCT p.feature, p.reduction, h.person_id, h.d FROM hosp h
+         JOIN pats p ON h.vocab = p.vocab AND h.code LIKE p.pattern
+         UNION
+         SELECT u.feature, u.reduction, h.person_id, h.d FROM hosp h, ({_UNCODED}) u)
+SELECT feature, person_id, d AS entry_date FROM hits WHERE reduction = 'all'
+UNION ALL
+SELECT feature, person_id, min(d) FROM hits WHERE reduction = 'first' GROUP BY feature, person_id
+"""
+
+
+def _sleep_sql(p) -> str:
+    levels = ", ".join(f"'{lvl}'" for lvl in p.codes)
+    main = " AND is_main_sleep = 'true'" if p.options.get("main_only") else ""
+    seg = f"""SELECT DISTINCT person_id, sleep_date, start_datetime AS sleep_datetime,
+               duration_in_min AS sleep_duration, is_main_sleep = 'true' AS is_main_sleep,
+               level AS sleep_level
+        FROM sleep_level WHERE level IN ({levels}){main}"""
+    if p.reduction == "all":
+        return f"SELECT '{p.name}' AS feature, * FROM ({seg})"
+    direction = "ASC" if p.reduction == "first" else "DESC"
+    return f"""SELECT '{p.name}' AS feature, person_id, sleep_date, sleep_datetime, sleep_duration,
+               is_main_sleep, sleep_level FROM (
+        SELECT *, row_number() OVER (PARTITION BY person_id, sleep_date
+                                     ORDER BY sleep_datetime {direction}, sleep_duration,
+                                              sleep_level) AS rn
+        FROM ({seg})) WHERE rn = 1"""
+
+
+SLEEP_PRESET_SEGMENTS_SQL = "\nUNION ALL\n".join(_sleep_sql(p) for p in SLEEP_LEVELS) + "\n"

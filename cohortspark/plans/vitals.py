@@ -10,6 +10,7 @@ from ..omop import vitals
 from ..omop.phenotypes import hypertension as hypertension_phenotype
 from ..operators.feature import event_feature
 from ..operators.merge import merge_features
+from ..session import work_dir
 from ..sources.tables import Tables
 from .conditions import hf_hospitalizations
 
@@ -35,12 +36,16 @@ def hypertension(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypertension_cohort(Tables(spark, data_dir))
 
 
-def hypertension_hf_hospitalization(spark: SparkSession, data_dir: str) -> DataFrame:
+def hypertension_hf_hospitalization(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """For each hypertensive person, the first HF hospitalization within a year of onset.
 
     The cohort is the hypertension phenotype; the feature is heart-failure
     hospitalizations range-joined to onset +-365 days and reduced to the
-    first; the wide table keeps cohort members with a feature row.
+    first; the wide table keeps cohort members with a feature row. The table
+    is written to ``out_dir`` (default: under the session's checkpoint
+    folder) and returned as read back from there.
     """
     t = Tables(spark, data_dir)
     cohort = hypertension_cohort(t)
@@ -53,10 +58,13 @@ def hypertension_hf_hospitalization(spark: SparkSession, data_dir: str) -> DataF
         anchor_range=[-365, 365],
         anchor_date_col="hypertension_entry_date",
     )
-    return merge_features(
+    wide = merge_features(
         cohort, [("hf_hospitalization", feature)], anchor_date_col="hypertension_entry_date",
         keep=[p.date_col],
     )
+    path = out_dir or work_dir(spark, "cohorts/hypertension_hf_hospitalization")
+    wide.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 _PAIRS = """

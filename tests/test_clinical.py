@@ -20,6 +20,9 @@ CASES = [
     (presets.medication_preset_first_dates, presets.MEDICATION_PRESET_FIRST_DATES_SQL),
     (presets.lab_preset_values, presets.LAB_PRESET_VALUES_SQL),
     (presets.procedure_preset_dates, presets.PROCEDURE_PRESET_DATES_SQL),
+    (presets.inpatient_preset_first_dates, presets.INPATIENT_PRESET_FIRST_DATES_SQL),
+    (presets.hospitalization_preset_dates, presets.HOSPITALIZATION_PRESET_DATES_SQL),
+    (presets.sleep_preset_segments, presets.SLEEP_PRESET_SEGMENTS_SQL),
     (presets.all_cabg, presets.ALL_CABG_SQL),
     (presets.first_statins, presets.FIRST_STATINS_SQL),
     (encounters.encounter_first, encounters.ENCOUNTER_FIRST_SQL),
