@@ -33,6 +33,35 @@ def top_one(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFr
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
+def quantiles_by_index(
+    df: DataFrame, by: Sequence[str], value: str, outputs: dict[str, float]
+) -> DataFrame:
+    """Several index-rule quantiles per group in one pass: ``{output column: q}``.
+
+    Counts and cumulative counts are computed once; each output picks its own
+    rank. One row per group; null outputs for groups of only nulls.
+    """
+    by = list(by)
+    v = F.col(value)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n_rows"))
+    weight = F.when(v.isNotNull(), F.col("__n_rows")).otherwise(F.lit(0))
+    w_cum = Window.partitionBy(*by).orderBy(v.asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    w_all = Window.partitionBy(*by)
+    ranked = (
+        counts.withColumn("__w", weight)
+        .withColumn("__cum", F.sum("__w").over(w_cum))
+        .withColumn("__total", F.sum("__w").over(w_all))
+    )
+    picks = []
+    for out, q in outputs.items():
+        idx = F.floor((F.col("__total") - 1).cast("double") * F.lit(float(q)) + F.lit(0.5))
+        hit = v.isNotNull() & (F.col("__cum") - F.col("__w") <= idx) & (idx < F.col("__cum"))
+        picks.append(F.max(F.when(hit, v)).alias(out))
+    return ranked.groupBy(*by).agg(*picks)
+
+
 def quantile_by_index(
     df: DataFrame, by: Sequence[str], value: str, q: float, out: str | None = None
 ) -> DataFrame:

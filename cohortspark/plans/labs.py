@@ -18,7 +18,7 @@ from ..omop import clinical
 from ..omop.phenotypes import heart_failure
 from ..operators.anchor import asof_join
 from ..operators.feature import event_feature
-from ..operators.rank import quantile_by_index
+from ..operators.rank import quantiles_by_index
 from ..sources.tables import Tables
 from .conditions import HEART_FAILURE_SQL
 
@@ -178,9 +178,9 @@ def hba1c_person_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = clinical.lab_preset_events(t["measurement"], t["concept"], HGBA1C).where(
         F.col("person_id").isNotNull()
     )
-    med = quantile_by_index(ev, ["person_id"], HGBA1C.value_name, 0.5, "hgba1c_median")
-    p90 = quantile_by_index(ev, ["person_id"], HGBA1C.value_name, 0.9, "hgba1c_p90")
-    return med.join(p90, "person_id", "inner")
+    return quantiles_by_index(
+        ev, ["person_id"], HGBA1C.value_name, {"hgba1c_median": 0.5, "hgba1c_p90": 0.9}
+    )
 
 
 def heart_failure_baseline_creatinine(spark: SparkSession, data_dir: str) -> DataFrame:
