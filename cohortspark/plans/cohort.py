@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..omop.events import event_source
 from ..operators.feature import event_feature
 from ..operators.merge import merge_features
+from ..session import cut_lineage
 from ..sources.tables import Tables
 
 #: The default plan: hypertension onset with outcomes and baseline labs around it.
@@ -48,10 +49,20 @@ DEFAULT_PLAN = {
 }
 
 
-def build_cohort_table(t: Tables, plan: Mapping, how: str = "left") -> DataFrame:
-    """Evaluate a declared plan into one wide table (one row per cohort entry)."""
+def build_cohort_table(
+    t: Tables, plan: Mapping, how: str = "left", materialize: bool = False
+) -> DataFrame:
+    """Evaluate a declared plan into one wide table (one row per cohort entry).
+
+    Within one plan Spark already reuses the identical exchanges of the
+    cohort, so it is computed once. With ``materialize`` the cohort and each
+    feature are also checkpointed to the shared folder: worth it for long
+    plans whose features are reused by later jobs, or to bound the work a
+    lost executor costs.
+    """
+    keep = cut_lineage if materialize else (lambda df: df)
     cohort_src = event_source(t, plan["cohort"]["source"])
-    cohort = cohort_src.events.select("person_id", cohort_src.date_col).distinct()
+    cohort = keep(cohort_src.events.select("person_id", cohort_src.date_col).distinct())
     specs = {f["name"]: f for f in plan.get("features", [])}
     tables: dict[str, DataFrame] = {}
     date_cols: dict[str, str] = {"cohort": cohort_src.date_col}
@@ -77,6 +88,7 @@ def build_cohort_table(t: Tables, plan: Mapping, how: str = "left") -> DataFrame
             anchor_range=spec.get("range"),
             anchor_date_col=date_cols[anchor_name],
         )
+        feat = keep(feat)
         tables[name] = feat
         date_cols[name] = src.date_col
         return feat

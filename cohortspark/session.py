@@ -56,6 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Later stages read the saved result instead of recomputing its whole plan,
+    and a lost executor costs only the work after the cut.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(checkpoint_root(df.sparkSession), "rdd"))
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """``<checkpoint root>/cohortspark/<name>``; with ``fresh`` a new sub-folder."""
     path = os.path.join(checkpoint_root(spark), "cohortspark", name)

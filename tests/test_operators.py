@@ -246,3 +246,31 @@ def test_quantile_matches_brute_force(spark, values, q):
     vals = sorted(v for v in values if v is not None)
     want = None if not vals else vals[int((len(vals) - 1) * q + 0.5)]
     assert (None if got is None else int(got)) == want
+
+
+def test_cohort_plan_nesting_and_materialize(spark):
+    from cohortspark.plans.cohort import build_cohort_table
+    from cohortspark.sources.tables import Tables
+
+    from .conftest import sf_dir
+
+    plan = {
+        "cohort": {"source": "hypertension"},
+        "features": [
+            {"name": "hf", "source": "FirstHfHospitalizationData", "anchor": "cohort",
+             "range": [-365, 365], "aggregate": "first"},
+            {"name": "creat", "source": "AllCreatinineData", "anchor": "hf",
+             "range": [0, 30], "aggregate": "closest"},
+        ],
+    }
+    t = Tables(spark, sf_dir("sf0.01"))
+    plain = build_cohort_table(t, plan, how="inner")
+    saved = build_cohort_table(t, plan, how="inner", materialize=True)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, saved.collect()))
+    cols = plain.columns
+    assert cols[:2] == ["person_id", "hypertension_entry_date"]
+    assert "first_hf_hospitalization_entry_date" in cols and "all_creatinine_value" in cols
+    # Inner widening: every row has both features, and the lab is within 30 days after the stay.
+    for r in plain.collect():
+        gap = (r["all_creatinine_entry_date"] - r["first_hf_hospitalization_entry_date"]).days
+        assert 0 <= gap <= 30
