@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from .clinical import is_ehr_source
 
 DATE = "encounter_date"
@@ -66,5 +67,7 @@ def encounter_count(events: DataFrame) -> DataFrame:
 
 
 def people_with_encounters(events: DataFrame) -> DataFrame:
-    """Distinct persons with any encounter record."""
-    return events.select("person_id").where(F.col("person_id").isNotNull()).distinct()
+    """Distinct persons with any encounter record (broadcast when their count allows)."""
+    return broadcast_if_small(
+        events.select("person_id").where(F.col("person_id").isNotNull()).distinct()
+    )

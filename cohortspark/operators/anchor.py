@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .joins import broadcast_if_small
 from .rank import ascending, top_one
 
 Bound = int | str | None
@@ -38,8 +39,17 @@ def anchor_members(
     person_col: str = "person_id",
     anchor_person_col: str = "person_id",
 ) -> DataFrame:
-    """Events of people who appear in ``anchors``; adds no columns."""
-    keys = anchors.select(F.col(anchor_person_col).alias("__anchor_person"))
+    """Events of people who appear in ``anchors``; adds no columns.
+
+    The cohort's distinct people are broadcast when their counted number
+    allows, so the (much larger) event table is filtered in place instead of
+    being shuffled by person, where one heavy person would load one task.
+    """
+    keys = broadcast_if_small(
+        anchors.select(F.col(anchor_person_col).alias("__anchor_person"))
+        .where(F.col("__anchor_person").isNotNull())
+        .distinct()
+    )
     return events.join(
         keys, events[person_col] == keys["__anchor_person"], how="left_semi"
     )

@@ -52,7 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; jobs that keep files need a shared folder"
             )
         root = tempfile.mkdtemp(prefix="cohortspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Core settings may be fixed at start-up; the context's own
+            # checkpoint folder then carries the choice for this session.
+            spark.sparkContext.setCheckpointDir(root)
     return root
 
 
