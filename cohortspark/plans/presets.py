@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..catalog import icd_codes, terms
 from ..catalog.presets import (
     CONDITIONS,
     HOSPITALIZATIONS,
@@ -12,6 +13,7 @@ from ..catalog.presets import (
     MEDICATIONS,
     PROCEDURES,
     SLEEP_LEVELS,
+    Preset,
     preset,
 )
 from ..omop import catalog_features, clinical
@@ -58,6 +60,35 @@ def sleep_preset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_features.sleep_segments(Tables(spark, data_dir)["sleep_level"], SLEEP_LEVELS)
 
 
+#: Diabetes code and term sets, catalogued without presets of their own.
+DIABETES_DIAGNOSES = {
+    "first_diabetes_t1_diagnosis_date": icd_codes.DIABETES_T1,
+    "first_diabetes_t2_diagnosis_date": icd_codes.DIABETES_T2,
+}
+DIABETES_DRUGS = {
+    "first_diabetes_t1_drug_date": terms.DIABETES_T1,
+    "first_diabetes_t2_drug_date": terms.DIABETES_T2,
+}
+
+
+def diabetes_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First type 1 and type 2 diabetes diagnosis and drug dates per person.
+
+    One long table ``(feature, person_id, entry_date)``: diagnoses by the
+    ICD pattern sets (vocabulary of the source concept), drugs by name terms.
+    """
+    t = Tables(spark, data_dir)
+    dx = catalog_features.condition_first_dates(
+        t["condition_occurrence"], t["concept"],
+        [Preset(name, "condition", "first", name, codes) for name, codes in DIABETES_DIAGNOSES.items()],
+    )
+    rx = catalog_features.medication_first_dates(
+        t["drug_exposure"], t["concept"],
+        [Preset(name, "medication", "first", name, codes) for name, codes in DIABETES_DRUGS.items()],
+    )
+    return dx.unionByName(rx)
+
+
 def all_cabg(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dates of coronary artery bypass grafts, by CPT-4 code."""
     t = Tables(spark, data_dir)
@@ -252,3 +283,38 @@ def _sleep_sql(p) -> str:
 
 
 SLEEP_PRESET_SEGMENTS_SQL = "\nUNION ALL\n".join(_sleep_sql(p) for p in SLEEP_LEVELS) + "\n"
+
+
+def _diabetes_patterns():
+    for feature, codes in DIABETES_DIAGNOSES.items():
+        for key, vocab in (("icd9", "ICD9CM"), ("icd10", "ICD10CM")):
+            for pattern in codes.get(key) or []:
+                yield (feature, vocab, pattern)
+
+
+def _diabetes_terms():
+    for feature, words in DIABETES_DRUGS.items():
+        for word in words:
+            yield (feature, word.lower())
+
+
+DIABETES_FIRST_DATES_SQL = f"""
+WITH pats(feature, vocab, pattern) AS (VALUES
+    {_values(_diabetes_patterns())}),
+terms(feature, term) AS (VALUES
+    {_values(_diabetes_terms())}),
+feats AS (SELECT DISTINCT c.concept_id, terms.feature FROM concept c
+          JOIN terms ON lower(c.concept_name) LIKE '%' || terms.term || '%'
+          WHERE c.concept_id <> 0)
+SELECT pats.feature, co.person_id, min(co.condition_start_date) AS entry_date
+FROM condition_occurrence co
+JOIN concept c ON co.condition_source_concept_id = c.concept_id
+JOIN pats ON c.vocabulary_id = pats.vocab AND co.condition_source_value LIKE pats.pattern
+WHERE co.person_id IS NOT NULL
+GROUP BY pats.feature, co.person_id
+UNION ALL
+SELECT f.feature, d.person_id, min(d.drug_exposure_start_date)
+FROM drug_exposure d JOIN feats f ON d.drug_concept_id = f.concept_id
+WHERE d.person_id IS NOT NULL
+GROUP BY f.feature, d.person_id
+"""

@@ -23,6 +23,7 @@ CASES = [
     (presets.inpatient_preset_first_dates, presets.INPATIENT_PRESET_FIRST_DATES_SQL),
     (presets.hospitalization_preset_dates, presets.HOSPITALIZATION_PRESET_DATES_SQL),
     (presets.sleep_preset_segments, presets.SLEEP_PRESET_SEGMENTS_SQL),
+    (presets.diabetes_first_dates, presets.DIABETES_FIRST_DATES_SQL),
     (presets.all_cabg, presets.ALL_CABG_SQL),
     (presets.first_statins, presets.FIRST_STATINS_SQL),
     (encounters.encounter_first, encounters.ENCOUNTER_FIRST_SQL),
