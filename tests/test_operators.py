@@ -274,3 +274,43 @@ def test_cohort_plan_nesting_and_materialize(spark):
     for r in plain.collect():
         gap = (r["all_creatinine_entry_date"] - r["first_hf_hospitalization_entry_date"]).days
         assert 0 <= gap <= 30
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    events=events_st,
+    anchors=st.lists(
+        st.tuples(st.integers(1, 4), st.integers(-40, 40), st.one_of(st.none(), st.integers(-10, 60))),
+        max_size=8,
+    ),
+    open_side=st.sampled_from(["none", "start", "end"]),
+)
+def test_column_and_open_windows_match_brute_force(spark, events, anchors, open_side):
+    ev = spark.createDataFrame([(p, day(d), None if v is None else float(v)) for p, d, v in events], EVENTS)
+    an = spark.createDataFrame(
+        [(p, day(a), None if e is None else day(a + e)) for p, a, e in anchors],
+        "person_id long, anchor_date date, stop date",
+    )
+    start, end = "anchor_date", "stop"
+    if open_side == "start":
+        start = None
+    elif open_side == "end":
+        end = None
+    got = sorted(
+        ((r["person_id"], (r["d"] - D0).days, (r["anchor_date"] - D0).days)
+         for r in anchor_window(ev, an, start, end, date_col="d").collect())
+    )
+    want = []
+    for p, d, _ in events:
+        for q, a, e in anchors:
+            if p != q:
+                continue
+            lo = a if start else None
+            hi = None if end is None else (None if e is None else a + e)
+            if end is not None and hi is None:
+                continue
+            if start and end and hi < lo:
+                continue
+            if (lo is None or d >= lo) and (hi is None or d <= hi):
+                want.append((p, d, a))
+    assert got == sorted(want)

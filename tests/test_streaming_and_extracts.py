@@ -112,3 +112,26 @@ def test_extract_load_fails_on_bad_values(spark):
         fh.write("12,02/01/2020,I50.9\n")
     with pytest.raises(Exception):
         extracts.load_condition_extract(spark, "", extract_dir=bad_date).collect()
+
+
+def test_replayed_batch_is_not_double_counted(spark):
+    """A crash after a batch's output was written but before it was committed
+    makes Spark replay that batch; the result must not change."""
+    src = sf_dir("sf0.01")
+    tmp = tempfile.mkdtemp()
+    staging = os.path.join(tmp, "staging")
+    os.makedirs(staging)
+    data_dir, table_dir = _landing(tmp, "heart_rate_minute_level")
+    for f in _split_table(src, "heart_rate_minute_level", staging, 4):
+        os.rename(f, os.path.join(table_dir, os.path.basename(f)))
+    out = os.path.join(tmp, "out")
+    daily.stream_daily_hr(spark, data_dir, out_dir=out).count()
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Simulate the crash: forget that the last batch committed (marker and its checksum).
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    got = rows_of(daily.stream_daily_hr(spark, data_dir, out_dir=out))
+    _approx_equal(got, rows_of(wearables.daily_hr(spark, src)))
+    assert os.path.exists(os.path.join(commits, str(last)))
