@@ -130,7 +130,7 @@ def capped_extract(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFra
     return feature.orderBy(*order).limit(n)
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Test SQL (DuckDB): the same results stated independently. ---
 
 _VOCAB = "JOIN concept c ON co.condition_source_concept_id = c.concept_id"
 _HF_MATCH = """((c.vocabulary_id = 'ICD9CM' AND (co.condition_source_value LIKE '425'

@@ -201,7 +201,7 @@ def heart_failure_baseline_creatinine(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-# --- Reference SQL (DuckDB), written naively: join then rank, no rewrites. ---
+# --- Test SQL (DuckDB), written naively: join then rank, no rewrites. ---
 
 _CREAT = """
   creat AS (

@@ -105,7 +105,7 @@ def first_statins(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_feature(ev, date_col=p.date_col, aggregate="first")
 
 
-# --- Reference SQL (DuckDB), generated from the catalog as plain LIKE joins. ---
+# --- Test SQL (DuckDB), generated from the catalog as plain LIKE joins. ---
 
 
 def _q(text: str) -> str:

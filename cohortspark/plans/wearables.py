@@ -145,7 +145,7 @@ def wearable_study_sleep(
     return _write_table(spark, cleaned, "wearable_study/sleep", out_dir)
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Test SQL (DuckDB): the same results stated independently. ---
 
 _DAY = "CAST(datetime AS DATE)"
 _MOD = "(60 * hour(datetime) + minute(datetime))"
