@@ -74,6 +74,7 @@ def anchor_window(
     anchor_person_col: str = "person_id",
     anchor_date_col: str = "anchor_date",
     bin_days: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Range join of events to anchors, both ends inclusive.
 
@@ -83,6 +84,10 @@ def anchor_window(
     ``date_range_start``/``date_range_end`` is bounded; one row per matching
     (anchor row, event row) pair. An anchor whose bound is null, or whose end
     precedes its start, matches nothing.
+
+    With ``distinct`` the result holds each distinct row once. Events are then
+    deduplicated inside the same hash partitioning the binned join uses, so
+    this costs no shuffle beyond the join's own.
     """
     if start is None and end is None:
         raise ValueError("anchor_window needs at least one bound; use anchor_members")
@@ -100,6 +105,8 @@ def anchor_window(
     for name in ("date_range_start", "date_range_end"):
         if name in a.columns:
             a = a.where(F.col(name).isNotNull())
+    if distinct:
+        a = a.distinct()
     ev_date = F.col(date_col)
     event_cols = events.columns
 
@@ -125,6 +132,8 @@ def anchor_window(
         e_binned = events.where(ev_date.isNotNull()).withColumn(
             "__bin", F.floor(F.unix_date(ev_date) / b).cast("bigint")
         )
+        if distinct:
+            e_binned = e_binned.repartition(person_col, "__bin").distinct()
         joined = e_binned.join(
             a_binned,
             (e_binned[person_col] == a_binned["anchor_pid"])
@@ -143,6 +152,8 @@ def anchor_window(
         if hi is not None:
             cond = cond & (ev_date <= a["date_range_end"])
         joined = events.where(ev_date.isNotNull()).join(a, cond, how="inner")
+        if distinct:
+            joined = joined.distinct()
     extra = [
         c
         for c in ("anchor_pid", "anchor_date", "date_range_start", "date_range_end")

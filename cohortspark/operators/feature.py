@@ -63,6 +63,7 @@ def event_feature(
 ) -> DataFrame:
     """Turn an event table into a feature table, optionally anchored to a cohort."""
     kind, arg = parse_aggregate(aggregate)
+    already_distinct = False
     df = require_non_null(events, required_cols if required_cols is not None else [person_col])
     has_range = anchor_range is not None and any(b is not None for b in anchor_range)
 
@@ -91,7 +92,9 @@ def event_feature(
             person_col=person_col,
             anchor_person_col=anchor_person_col,
             anchor_date_col=anchor_date_col,
+            distinct=kind == "all",
         )
+        already_distinct = kind == "all"
     else:
         df = anchor_ops.anchor_members(df, anchor, person_col, anchor_person_col)
 
@@ -111,7 +114,8 @@ def event_feature(
     elif kind == "closest":
         df = reduce_ops.reduce_closest(df, date_col, str(arg), person_col)
 
-    df = df.distinct()
+    if not already_distinct:
+        df = df.distinct()
     if output_schema:
         check_schema(df, output_schema)
     return df
