@@ -8,6 +8,7 @@ from ..omop.events import event_source
 from ..operators.feature import event_feature as feature_step
 from ..sources.sql import sql_source
 from ..sources.tables import Tables
+from .conditions import HEART_FAILURE_SQL
 
 #: Example user query: metformin exposures as an event table.
 METFORMIN_EXPOSURES_SQL = """
@@ -72,3 +73,35 @@ SQL_EVENT_FEATURE_SQL = f"""
 SELECT person_id, min(metformin_entry_date) AS metformin_entry_date
 FROM ({METFORMIN_EXPOSURES_SQL}) WHERE person_id IS NOT NULL GROUP BY person_id
 """
+
+
+EVENT_FEATURE_SQL = (
+    "WITH hf AS (" + HEART_FAILURE_SQL + """),
+  a1c AS (
+    SELECT m.person_id, m.measurement_date AS all_hgba1c_entry_date,
+           m.value_as_number AS all_hgba1c_value, m.unit_source_value AS all_hgba1c_value_unit
+    FROM measurement m JOIN concept c ON m.measurement_concept_id = c.concept_id
+    WHERE c.concept_name IN ('Hemoglobin A1c/Hemoglobin.total in Blood by Electrophoresis',
+                             'Hemoglobin A1c/Hemoglobin.total in Blood by calculation',
+                             'Hemoglobin A1c/Hemoglobin.total in Blood by IFCC protocol',
+                             'Hemoglobin A1c/Hemoglobin.total in Blood',
+                             'Hemoglobin A1c/Hemoglobin.total in Blood by HPLC')
+      AND m.value_as_number IS NOT NULL AND m.person_id IS NOT NULL),
+  pairs AS (
+    SELECT DISTINCT e.*, h.person_id AS anchor_pid, h.heart_failure_entry_date AS anchor_date,
+           h.heart_failure_entry_date - 180 AS date_range_start,
+           h.heart_failure_entry_date + 180 AS date_range_end
+    FROM a1c e JOIN hf h ON e.person_id = h.person_id
+     AND e.all_hgba1c_entry_date BETWEEN h.heart_failure_entry_date - 180
+                                     AND h.heart_failure_entry_date + 180),
+  ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY person_id, anchor_date
+             ORDER BY abs(all_hgba1c_entry_date - anchor_date), all_hgba1c_entry_date DESC,
+                      all_hgba1c_value ASC NULLS LAST, all_hgba1c_value_unit ASC NULLS LAST) AS rn
+    FROM pairs)
+SELECT person_id, all_hgba1c_entry_date, all_hgba1c_value, all_hgba1c_value_unit, anchor_pid,
+       anchor_date, date_range_start, date_range_end
+FROM ranked WHERE rn = 1
+"""
+)

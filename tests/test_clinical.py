@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortspark.plans import conditions, encounters, person, presets, vitals
+from cohortspark.plans import conditions, encounters, features, person, presets, vitals
 
 from .conftest import assert_same, duck, sf_dir
 
@@ -35,6 +35,8 @@ CASES = [
     (vitals.hypertension, vitals.HYPERTENSION_SQL),
     (vitals.hypertension_hf_hospitalization, vitals.HYPERTENSION_HF_HOSPITALIZATION_SQL),
     (person.demographics, person.DEMOGRAPHICS_SQL),
+    (features.event_feature, features.EVENT_FEATURE_SQL),
+    (features.sql_event_feature, features.SQL_EVENT_FEATURE_SQL),
 ]
 
 
