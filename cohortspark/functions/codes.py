@@ -27,7 +27,8 @@ ICD9 = "ICD9CM"
 ICD10 = "ICD10CM"
 
 
-def _is_plain(text: str) -> bool:
+def is_plain_pattern(text: str) -> bool:
+    """True when a LIKE pattern has no wildcard or escape character."""
     return "%" not in text and "_" not in text and "\\" not in text
 
 
@@ -41,9 +42,9 @@ def like_any(value: Column, patterns: Iterable[str]) -> Column:
     prefixes: dict[int, set[str]] = defaultdict(set)
     general: list[str] = []
     for pattern in patterns:
-        if _is_plain(pattern):
+        if is_plain_pattern(pattern):
             exact.add(pattern)
-        elif pattern.endswith("%") and _is_plain(pattern[:-1]):
+        elif pattern.endswith("%") and is_plain_pattern(pattern[:-1]):
             stem = pattern[:-1]
             if stem:
                 prefixes[len(stem)].add(stem)

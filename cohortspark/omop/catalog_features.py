@@ -2,8 +2,8 @@
 
 Studies usually want dozens of presets at once. Running each preset as its
 own query would scan the event table once per preset; here each source table
-is scanned once. Rows are tagged with every preset they match (an array of
-feature names, exploded), then reduced per (feature, person).
+is scanned once. Rows are tagged with every preset they match (one row per
+match), then reduced per (feature, person).
 
 For diagnoses the tagging is a broadcast join of the condition rows with a
 literal table of all presets' patterns (see ``operators.codesets``). For
@@ -16,22 +16,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog.presets import Preset
-from ..functions.codes import ICD9, ICD10, concept_match, like_any
+from ..functions.codes import ICD9, ICD10
 from ..operators.codesets import icd_pattern_rows, tag_by_patterns, tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
+from ..operators.literals import literal_table
 from ..wearables.sleep import sleep_level_edge, sleep_levels
 from .clinical import hospitalizations, setting_flags, with_source_vocabulary
 
 
-def _tags(matches: Sequence[tuple[Column, str]]) -> Column:
-    arr = F.array(*[F.when(cond, F.lit(name)) for cond, name in matches])
-    return F.filter(arr, lambda x: x.isNotNull())
-
-
 def condition_first_dates(
     condition_occurrence: DataFrame, concept: DataFrame, presets: Sequence[Preset]
 ) -> DataFrame:
@@ -47,11 +43,6 @@ def condition_first_dates(
     )
 
 
-def _concept_features(concept: DataFrame, matches: Sequence[tuple[Column, str]]) -> DataFrame:
-    tagged = concept.select(F.col("concept_id").alias("__cid"), F.explode(_tags(matches)).alias("feature"))
-    return broadcast_if_small(tagged)
-
-
 def medication_first_dates(
     drug_exposure: DataFrame, concept: DataFrame, presets: Sequence[Preset]
 ) -> DataFrame:
@@ -72,20 +63,24 @@ def medication_first_dates(
 
 
 def lab_values(measurement: DataFrame, concept: DataFrame, presets: Sequence[Preset]) -> DataFrame:
-    """Distinct (feature, person, date, value, unit) for lab presets; null values dropped."""
-    matches = [
-        (
-            concept_match(
-                F.col("concept_id"),
-                F.col("concept_name"),
-                p.codes.get("concept_codes"),
-                p.codes.get("concept_names"),
-            ),
-            p.value_name,
-        )
-        for p in presets
+    """Distinct (feature, person, date, value, unit) for lab presets; null values dropped.
+
+    Concepts are tagged by whole, case-sensitive name (a broadcast equi-join
+    with the presets' name table); lab concept ids in a preset are matched
+    as ids.
+    """
+    by_name = [
+        (p.value_name, None, name) for p in presets for name in p.codes.get("concept_names") or []
+    ]
+    by_id = [
+        (p.value_name, int(cid)) for p in presets for cid in p.codes.get("concept_codes") or []
     ]
-    feats = _concept_features(concept, matches)
+    feats = tag_by_patterns(concept.select("concept_id", "concept_name"), "concept_name", None, by_name)
+    feats = feats.select("concept_id", "feature")
+    if by_id:
+        ids = literal_table(concept.sparkSession, by_id, ["feature", "concept_id"], ["string", "bigint"])
+        feats = feats.unionByName(ids.select("concept_id", "feature"))
+    feats = broadcast_if_small(feats.distinct().withColumnRenamed("concept_id", "__cid"))
     m = measurement.where(
         F.col("person_id").isNotNull() & F.col("value_as_number").isNotNull()
     ).select("person_id", "measurement_concept_id", "measurement_date", "value_as_number", "unit_source_value")
@@ -104,9 +99,11 @@ def procedure_dates(
 ) -> DataFrame:
     """Procedure dates per preset: every distinct date for ``all`` presets,
     the earliest per person for ``first`` presets."""
-    c = concept.where(F.col("vocabulary_id") == "CPT4")
-    feats = _concept_features(
-        c, [(like_any(F.col("concept_code"), p.codes), p.date_col) for p in presets]
+    patterns = [(p.date_col, "CPT4", code) for p in presets for code in p.codes]
+    c = concept.select("concept_id", "concept_code", "vocabulary_id")
+    feats = tag_by_patterns(c, "concept_code", "vocabulary_id", patterns)
+    feats = broadcast_if_small(
+        feats.select(F.col("concept_id").alias("__cid"), "feature").distinct()
     )
     po = procedure_occurrence.where(F.col("person_id").isNotNull()).select(
         "person_id", "procedure_source_concept_id", "procedure_date"

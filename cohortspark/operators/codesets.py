@@ -24,7 +24,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import ICD9, ICD10, _is_plain
+from ..functions.codes import ICD9, ICD10, is_plain_pattern
 from .literals import literal_table
 
 
@@ -53,9 +53,9 @@ def _minimal_patterns(patterns: Iterable[tuple[str, str, str]]):
     general: set[tuple[str, str, str]] = set()
     for feature, vocab, pattern in patterns:
         key = (feature, vocab)
-        if _is_plain(pattern):
+        if is_plain_pattern(pattern):
             exact.setdefault(key, set()).add(pattern)
-        elif pattern.endswith("%") and _is_plain(pattern[:-1]) and pattern[:-1]:
+        elif pattern.endswith("%") and is_plain_pattern(pattern[:-1]) and pattern[:-1]:
             stems.setdefault(key, set()).add(pattern[:-1])
         else:
             general.add((feature, vocab, pattern))
@@ -75,19 +75,26 @@ def _minimal_patterns(patterns: Iterable[tuple[str, str, str]]):
 def tag_by_patterns(
     df: DataFrame,
     value_col: str,
-    vocab_col: str,
-    patterns: Iterable[tuple[str, str, str]],
+    vocab_col: str | None,
+    patterns: Iterable[tuple[str, str | None, str]],
 ) -> DataFrame:
     """Rows of ``df`` with a ``feature`` column, once per (row, matching feature).
 
     ``patterns`` are (feature, vocabulary, LIKE pattern). Matching is
-    case-sensitive and untrimmed, as SQL LIKE. Exact and trailing-``%``
+    case-sensitive and untrimmed, as SQL LIKE. With ``vocab_col=None`` the
+    vocabulary is ignored (give ``None`` in the patterns). Exact and trailing-``%``
     patterns give each row at most one match per feature; if a set also has
     other LIKE shapes, a row matching several patterns of one feature may
     appear more than once, which only feature-level reductions (min, max,
     distinct) should consume.
     """
     spark = _spark(df)
+    if vocab_col is None:
+        df = df.withColumn("__any_vocab", F.lit(""))
+        vocab_col = "__any_vocab"
+        patterns = [(f, "", p) for f, _, p in patterns]
+        tagged = tag_by_patterns(df, value_col, vocab_col, patterns)
+        return tagged.drop("__any_vocab")
     keyed, general = _minimal_patterns(patterns)
     value = F.col(value_col)
     lengths = sorted({n for _, _, n, _ in keyed if n > 0})
@@ -159,8 +166,8 @@ def tag_concepts_by_terms(
     literal patterns in one projection, each compiled once.
     """
     rows = list(term_rows(terms_by_feature))
-    plain = [r for r in rows if _is_plain(r[3])]
-    wild = [r for r in rows if not _is_plain(r[3])]
+    plain = [r for r in rows if is_plain_pattern(r[3])]
+    wild = [r for r in rows if not is_plain_pattern(r[3])]
     spark = _spark(concept)
     names = concept.select("concept_id", F.lower(F.col("concept_name")).alias("__lname")).where(
         F.col("__lname").isNotNull()
