@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_if_bounded
 from .clinical import is_ehr_source
 
 DATE = "encounter_date"
@@ -66,8 +66,12 @@ def encounter_count(events: DataFrame) -> DataFrame:
     )
 
 
-def people_with_encounters(events: DataFrame) -> DataFrame:
-    """Distinct persons with any encounter record (broadcast when their count allows)."""
-    return broadcast_if_small(
-        events.select("person_id").where(F.col("person_id").isNotNull()).distinct()
+def people_with_encounters(events: DataFrame, people_rows: int | None = None) -> DataFrame:
+    """Distinct persons with any encounter record.
+
+    Broadcast when ``people_rows`` (an upper bound, such as the person
+    table's row count) is small enough.
+    """
+    return broadcast_if_bounded(
+        events.select("person_id").where(F.col("person_id").isNotNull()).distinct(), people_rows
     )

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .joins import broadcast_if_small
+from .joins import broadcast_if_bounded
 from .rank import ascending, top_one
 
 Bound = int | str | None
@@ -38,17 +38,21 @@ def anchor_members(
     anchors: DataFrame,
     person_col: str = "person_id",
     anchor_person_col: str = "person_id",
+    people_rows: int | None = None,
 ) -> DataFrame:
     """Events of people who appear in ``anchors``; adds no columns.
 
-    The cohort's distinct people are broadcast when their counted number
-    allows, so the (much larger) event table is filtered in place instead of
-    being shuffled by person, where one heavy person would load one task.
+    ``people_rows`` is an upper bound on the cohort's people (the person
+    table's row count). When it is small enough the cohort's people are
+    broadcast, so the much larger event table is filtered in place instead
+    of being shuffled by person, where one heavy person would load one task.
+    Without a bound, Spark decides (adaptive execution measures the cohort).
     """
-    keys = broadcast_if_small(
+    keys = broadcast_if_bounded(
         anchors.select(F.col(anchor_person_col).alias("__anchor_person"))
         .where(F.col("__anchor_person").isNotNull())
-        .distinct()
+        .distinct(),
+        people_rows,
     )
     return events.join(
         keys, events[person_col] == keys["__anchor_person"], how="left_semi"

@@ -60,8 +60,12 @@ def event_feature(
     anchor_date_col: str = "anchor_date",
     required_cols: Sequence[str] | None = None,
     output_schema: Mapping[str, str] | None = None,
+    people_rows: int | None = None,
 ) -> DataFrame:
-    """Turn an event table into a feature table, optionally anchored to a cohort."""
+    """Turn an event table into a feature table, optionally anchored to a cohort.
+
+    ``people_rows`` bounds the number of people (see ``anchor_members``).
+    """
     kind, arg = parse_aggregate(aggregate)
     already_distinct = False
     df = require_non_null(events, required_cols if required_cols is not None else [person_col])
@@ -96,7 +100,7 @@ def event_feature(
         )
         already_distinct = kind == "all"
     else:
-        df = anchor_ops.anchor_members(df, anchor, person_col, anchor_person_col)
+        df = anchor_ops.anchor_members(df, anchor, person_col, anchor_person_col, people_rows)
 
     if kind == "first":
         df = reduce_ops.reduce_first(df, date_col, person_col)

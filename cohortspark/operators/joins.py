@@ -1,11 +1,19 @@
 """Join helpers shared by the extractors.
 
-Broadcast policy: a side is broadcast only after its row count has been
-checked against a limit. Beyond the limit the join is left to Spark, which
-plans a shuffle join (and adaptive execution may still switch it to a
-broadcast once it has measured the real size at run time). The checked sides
-are always small dimension subsets, such as the concepts of one code set, so
-the count is a cheap scan of a small table.
+Broadcast policy: a side is broadcast only when its size is known to be
+small. Two ways to know:
+
+* ``broadcast_if_small`` counts the rows (at most ``max_rows + 1`` of them).
+  Used for subsets of dimension tables (the concepts of a code set), where
+  the count is a cheap scan of a small table.
+* ``broadcast_if_bounded`` takes a proven upper bound instead of counting:
+  the people of a cohort can never outnumber the rows of the person table,
+  whose count Parquet keeps in its footers. This avoids computing a
+  cohort twice just to measure it.
+
+Beyond the limit the join is left to Spark, which plans a shuffle join (and
+adaptive execution may still switch it to a broadcast once it has measured
+the real size at run time).
 """
 
 from __future__ import annotations
@@ -33,3 +41,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
             _checked.clear()
         _checked[key] = small
     return F.broadcast(df) if small else df
+
+
+def broadcast_if_bounded(
+    df: DataFrame, bound_rows: int | None, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Broadcast ``df`` when a known upper bound on its rows is within ``max_rows``."""
+    if bound_rows is not None and bound_rows <= max_rows:
+        return F.broadcast(df)
+    return df

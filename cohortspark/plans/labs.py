@@ -75,7 +75,10 @@ def _creatinine_feature(t: Tables, **kwargs) -> DataFrame:
 def labs_of_inpatient_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creatinine results of everyone who ever had an inpatient or emergency visit."""
     t = Tables(spark, data_dir)
-    return _creatinine_feature(t, anchor=inpatient_anchors(t), output_schema=LAB_COLUMNS)
+    return _creatinine_feature(
+        t, anchor=inpatient_anchors(t), output_schema=LAB_COLUMNS,
+        people_rows=t.row_count("person"),
+    )
 
 
 def labs_near_inpatient_visit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def cadence_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def hr_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily minutes in each age-based heart-rate zone, with the zone's bounds."""
     t = Tables(spark, data_dir)
-    return zones.heart_rate_zones(t["heart_rate_minute_level"], date_of_birth(t["person"]))
+    return zones.heart_rate_zones(
+        t["heart_rate_minute_level"], date_of_birth(t["person"]), t.row_count("person")
+    )
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,27 +91,35 @@ def sleep_level_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned daily activity of adults (no encounter requirement)."""
     t = Tables(spark, data_dir)
-    return cleaning.clean_activity(t["activity_summary"], t["steps_intraday"], date_of_birth(t["person"]))
+    return cleaning.clean_activity(
+        t["activity_summary"], t["steps_intraday"], date_of_birth(t["person"]),
+        people_rows=t.row_count("person"),
+    )
 
 
 def clean_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned main nightly sleep of adults (no encounter requirement)."""
     t = Tables(spark, data_dir)
-    return cleaning.clean_sleep(t["sleep_daily_summary"], date_of_birth(t["person"]))
+    return cleaning.clean_sleep(
+        t["sleep_daily_summary"], date_of_birth(t["person"]), people_rows=t.row_count("person")
+    )
 
 
 def activity_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and days left after each activity cleaning rule."""
     t = Tables(spark, data_dir)
     return cleaning.activity_attrition(
-        t["activity_summary"], t["steps_intraday"], date_of_birth(t["person"])
+        t["activity_summary"], t["steps_intraday"], date_of_birth(t["person"]),
+        people_rows=t.row_count("person"),
     )
 
 
 def sleep_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and nights left after each sleep cleaning rule."""
     t = Tables(spark, data_dir)
-    return cleaning.sleep_attrition(t["sleep_daily_summary"], date_of_birth(t["person"]))
+    return cleaning.sleep_attrition(
+        t["sleep_daily_summary"], date_of_birth(t["person"]), people_rows=t.row_count("person")
+    )
 
 
 def _write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -126,9 +136,10 @@ def wearable_study_activity(
     Cleaned daily activity of adults who have any health-record encounter.
     """
     t = Tables(spark, data_dir)
-    people = people_with_encounters(encounter_events(t))
+    people = people_with_encounters(encounter_events(t), t.row_count("person"))
     cleaned = cleaning.clean_activity(
-        t["activity_summary"], t["steps_intraday"], date_of_birth(t["person"])
+        t["activity_summary"], t["steps_intraday"], date_of_birth(t["person"]),
+        people_rows=t.row_count("person"),
     ).join(people, "person_id", "left_semi")
     return _write_table(spark, cleaned, "wearable_study/activity", out_dir)
 
@@ -138,10 +149,10 @@ def wearable_study_sleep(
 ) -> DataFrame:
     """The wearable study job, sleep half, written as a table and read back."""
     t = Tables(spark, data_dir)
-    people = people_with_encounters(encounter_events(t))
-    cleaned = cleaning.clean_sleep(t["sleep_daily_summary"], date_of_birth(t["person"])).join(
-        people, "person_id", "left_semi"
-    )
+    people = people_with_encounters(encounter_events(t), t.row_count("person"))
+    cleaned = cleaning.clean_sleep(
+        t["sleep_daily_summary"], date_of_birth(t["person"]), people_rows=t.row_count("person")
+    ).join(people, "person_id", "left_semi")
     return _write_table(spark, cleaned, "wearable_study/sleep", out_dir)
 
 

@@ -58,12 +58,19 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def row_count(self, name: str) -> int:
+        """Rows of a table; Parquet answers this from its footers without reading data."""
+        if name not in self._counts:
+            self._counts[name] = self[name].count()
+        return self._counts[name]
+
     def register_views(self, names) -> None:
         """Expose the named tables to ``spark.sql`` as temporary views."""
         for name in names:

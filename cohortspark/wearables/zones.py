@@ -9,7 +9,7 @@ minutes where none fell in it.
 Minute rows are first counted per (person, day, heart rate): at most a few
 hundred distinct rates per person-day, so the minute table shrinks before
 anything is joined. The per-person birth dates are joined afterwards,
-broadcast when their counted size allows.
+broadcast when the person table's size allows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_if_bounded
 
 FLOOR_HR = 30
 CEILING_HR = 220
@@ -32,9 +32,14 @@ def hr_zones(heart_rate_summary: DataFrame) -> DataFrame:
     )
 
 
-def heart_rate_zones(heart_rate: DataFrame, dob: DataFrame) -> DataFrame:
+def heart_rate_zones(
+    heart_rate: DataFrame, dob: DataFrame, people_rows: int | None = None
+) -> DataFrame:
     """Daily zone summary from minute heart rates and dates of birth.
 
+    ``people_rows`` bounds the birth-date rows (the person table's count);
+    within the broadcast limit they are broadcast.
+
     ``(person_id, date, zone_name, min_heart_rate, max_heart_rate, minute_in_zone)``.
     """
     per_rate = (
@@ -42,7 +47,7 @@ def heart_rate_zones(heart_rate: DataFrame, dob: DataFrame) -> DataFrame:
         .groupBy("person_id", F.to_date("datetime").alias("date"), "heart_rate_value")
         .agg(F.count(F.lit(1)).alias("__n"))
     )
-    births = broadcast_if_small(dob.where(F.col("date_of_birth").isNotNull()))
+    births = broadcast_if_bounded(dob.where(F.col("date_of_birth").isNotNull()), people_rows)
     x = per_rate.join(births, "person_id", "inner")
     age = F.floor(F.datediff(F.col("date"), F.col("date_of_birth")) / F.lit(365.25))
     max_hr = F.lit(CEILING_HR) - age
