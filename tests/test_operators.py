@@ -1,7 +1,6 @@
 """Operator edge cases on small hand-built tables, and brute-force property tests."""
 
 import datetime as dt
-import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cohortspark.plans import (
-    cohort, conditions, encounters, extracts, features, labs, person, presets, vitals, wearables,
+    cohort, conditions, encounters, features, labs, person, presets, vitals, wearables,
 )
 
 from .conftest import sf_dir
