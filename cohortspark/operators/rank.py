@@ -33,6 +33,17 @@ def top_one(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFr
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
+def limit_rows(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """At most ``n`` rows; with ``order`` the first ``n`` under it, the same on every run.
+
+    Spark runs an ordered limit as a distributed top-n: each task keeps its
+    own ``n`` best rows and only those are merged. A negative ``n`` keeps all.
+    """
+    if n < 0:
+        return df
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def quantiles_by_index(
     df: DataFrame, by: Sequence[str], value: str, outputs: dict[str, float]
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from ..omop import clinical
 from ..omop.catalog_features import condition_first_dates
 from ..omop.phenotypes import heart_failure as heart_failure_phenotype
 from ..operators.feature import event_feature
+from ..operators.rank import limit_rows
 from ..operators.sets import cohort_size
 from ..sources.tables import Tables
 
@@ -127,7 +128,7 @@ def capped_extract(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFra
         F.col("condition_start_entry_date").asc_nulls_last(),
         F.col("condition_source_value").asc_nulls_last(),
     ]
-    return feature.orderBy(*order).limit(n)
+    return limit_rows(feature, n, order)
 
 
 # --- Test SQL (DuckDB): the same results stated independently. ---

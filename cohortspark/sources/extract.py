@@ -14,7 +14,7 @@ exactly.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +37,17 @@ _CSV_OPTIONS = {
 }
 
 
-def write_extract(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_extract(
+    df: DataFrame, folder: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None
+) -> None:
     """Write ``df`` to ``folder`` as CSV shards with a header line.
 
     ``mode="overwrite"`` replaces any earlier extract in that folder.
+    ``partition_by`` splits the extract into sub-folders by those columns.
     """
     writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.option("quoteAll", "false").csv(folder)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import pivot_counts
 from .activity import day_of
 from .sleep import wake_intervals
 
@@ -78,5 +79,4 @@ def cadence_pattern(steps: DataFrame, heart_rate: DataFrame, sleep_level: DataFr
         "inner",
     ).select(worn["person_id"], worn["__day"].alias("date"), cadence_band(F.col("steps")).alias("__band"))
     names = [b[0] for b in CADENCE_BANDS] + [FASTEST_BAND]
-    aggs = [F.sum(F.when(F.col("__band") == n, F.lit(1))).cast("bigint").alias(n) for n in names]
-    return counted.groupBy("person_id", "date").agg(*aggs)
+    return pivot_counts(counted, ["person_id", "date"], F.col("__band"), names)
