@@ -121,16 +121,36 @@ def daily_hr_updates(heart_rate: DataFrame) -> DataFrame:
     )
 
 
-def _default_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]
-    return work_dir(spark, f"streams/{job}/{tag}")
+#: Bumped whenever a job's streaming state changes shape, so a new version
+#: never resumes from an incompatible checkpoint.
+STATE_VERSION = "v1"
+
+
+def _default_dir(spark: SparkSession, job: str, data_dir: str, tables: list[str]) -> str:
+    """State folder for a job over a data folder.
+
+    The name hashes the folder and the size and modification time of its
+    input tables: the same inputs resume the same state; replaced inputs start
+    a new one instead of being mistaken for files already consumed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = [data_dir.rstrip("/")]
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            status = fs.getFileStatus(path)
+            stamp.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    tag = hashlib.sha1("|".join(stamp).encode()).hexdigest()[:16]
+    return work_dir(spark, f"streams/{job}/{STATE_VERSION}/{tag}")
 
 
 def stream_wear_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep daily wear time current as step files arrive; return the table."""
-    out = out_dir or _default_dir(spark, "wear_time", data_dir)
+    out = out_dir or _default_dir(spark, "wear_time", data_dir, ["steps_intraday"])
     steps = stream_table(spark, data_dir, "steps_intraday", STEPS_SCHEMA, files_per_batch)
     q = run_update_stream(wear_time_updates(steps), os.path.join(out, "table"), os.path.join(out, "checkpoint"))
     q.awaitTermination()
@@ -141,7 +161,7 @@ def stream_daily_hr(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep daily heart-rate statistics current as minute files arrive; return the table."""
-    out = out_dir or _default_dir(spark, "daily_hr", data_dir)
+    out = out_dir or _default_dir(spark, "daily_hr", data_dir, ["heart_rate_minute_level"])
     hr = stream_table(spark, data_dir, "heart_rate_minute_level", HEART_RATE_SCHEMA, files_per_batch)
     q = run_update_stream(daily_hr_updates(hr), os.path.join(out, "table"), os.path.join(out, "checkpoint"))
     q.awaitTermination()
@@ -206,7 +226,9 @@ def stream_last_encounter(
     later. Taking a maximum is idempotent, so replaying a batch after a
     restart changes nothing.
     """
-    out = out_dir or _default_dir(spark, "last_encounter", data_dir)
+    out = out_dir or _default_dir(
+        spark, "last_encounter", data_dir, [name for name, _, _ in ENCOUNTER_SOURCES]
+    )
     parts = None
     for name, date_col, ehr_only in ENCOUNTER_SOURCES:
         schema = spark.read.parquet(table_path(data_dir, name)).schema
