@@ -11,7 +11,8 @@ from .conditions import ALL_CONDITION_COLUMNS, all_conditions_feature
 
 
 def condition_extract_dir(spark: SparkSession) -> str:
-    return work_dir(spark, "extracts/all_conditions")
+    """A new folder for an extract written without an explicit destination."""
+    return work_dir(spark, "extracts/all_conditions", fresh=True)
 
 
 def export_condition_extract(

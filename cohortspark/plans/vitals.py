@@ -44,8 +44,8 @@ def hypertension_hf_hospitalization(
     The cohort is the hypertension phenotype; the feature is heart-failure
     hospitalizations range-joined to onset +-365 days and reduced to the
     first; the wide table keeps cohort members with a feature row. The table
-    is written to ``out_dir`` (default: under the session's checkpoint
-    folder) and returned as read back from there.
+    is written to ``out_dir`` (default: a new folder under the session's
+    checkpoint folder) and returned as read back from there.
     """
     t = Tables(spark, data_dir)
     cohort = hypertension_cohort(t)
@@ -62,7 +62,7 @@ def hypertension_hf_hospitalization(
         cohort, [("hf_hospitalization", feature)], anchor_date_col="hypertension_entry_date",
         keep=[p.date_col],
     )
-    path = out_dir or work_dir(spark, "cohorts/hypertension_hf_hospitalization")
+    path = out_dir or work_dir(spark, "cohorts/hypertension_hf_hospitalization", fresh=True)
     wide.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

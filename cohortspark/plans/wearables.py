@@ -123,7 +123,9 @@ def sleep_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    path = out_dir or work_dir(spark, name)
+    # Without an explicit folder each run gets its own, so a table returned
+    # earlier is never overwritten under a reader.
+    path = out_dir or work_dir(spark, name, fresh=True)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
