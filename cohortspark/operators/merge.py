@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ANCHOR_COLS = ("anchor_pid", "anchor_date", "date_range_start", "date_range_end")
+ANCHOR_COLUMNS = ("anchor_pid", "anchor_date", "date_range_start", "date_range_end")
 
 
 def merge_features(
@@ -32,7 +32,7 @@ def merge_features(
         key_person = "anchor_pid" if "anchor_pid" in feat.columns else person_col
         payload = [
             c for c in feat.columns
-            if c not in _ANCHOR_COLS and c != person_col and (keep is None or c in keep)
+            if c not in ANCHOR_COLUMNS and c != person_col and (keep is None or c in keep)
         ]
         renamed = []
         taken = set(out.columns)

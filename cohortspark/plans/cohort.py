@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..omop.events import event_source
 from ..operators.feature import event_feature
-from ..operators.merge import merge_features
+from ..operators.merge import ANCHOR_COLUMNS, merge_features
 from ..session import cut_lineage
 from ..sources.tables import Tables
 
@@ -96,6 +96,24 @@ def build_cohort_table(
     for name in specs:
         build(name)
 
+    # A column several features share (two creatinine features, say) is
+    # named after its feature everywhere, so no feature's columns depend on
+    # the order of widening.
+    payload = {
+        name: [c for c in tables[name].columns if c not in ANCHOR_COLUMNS and c != "person_id"]
+        for name in specs
+    }
+    seen: dict[str, int] = {}
+    for cols in payload.values():
+        for c in cols:
+            seen[c] = seen.get(c, 0) + 1
+    for name, cols in payload.items():
+        for c in cols:
+            if seen[c] > 1 or c in cohort.columns:
+                tables[name] = tables[name].withColumnRenamed(c, f"{c}_{name}")
+                if date_cols.get(name) == c:
+                    date_cols[name] = f"{c}_{name}"
+
     def widen(node: str, table: DataFrame) -> DataFrame:
         children = [n for n, s in specs.items() if s.get("anchor", "cohort") == node]
         merged_children = [(c, widen(c, tables[c])) for c in children]
