@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..catalog.presets import BY_NAME, Preset
 from ..sources.tables import Tables
-from . import clinical, phenotypes
+from . import clinical, phenotypes, surveys
 from ..wearables import sleep
 
 
@@ -53,12 +53,15 @@ def preset_events(t: Tables, p: Preset) -> EventSource:
     if p.kind == "lab":
         ev = clinical.lab_preset_events(t["measurement"], t["concept"], p)
         return EventSource(ev, p.date_col, p.value_name, p.reduction)
+    if p.kind == "survey":
+        ev = surveys.survey_preset(t["ds_survey"], p)
+        return EventSource(ev, p.date_col, f"{p.value_name}_survey_response", p.reduction)
     if p.kind == "sleep":
         seg = sleep.sleep_levels(t["sleep_level"], p.codes, p.options.get("main_only", False))
         if p.reduction in ("first", "last"):
             seg = sleep.sleep_level_edge(t["sleep_level"], p.codes, p.reduction, p.options.get("main_only", True))
         return EventSource(seg, "sleep_date", "sleep_duration", "all")
-    raise ValueError(f"preset {p.name} of kind {p.kind} needs a table this export lacks")
+    raise ValueError(f"unknown preset kind {p.kind!r} of {p.name}")
 
 
 def event_source(t: Tables, name: str) -> EventSource:
