@@ -56,3 +56,19 @@ def test_capped_extract_is_a_stable_subset(spark):
     assert len(set(first)) == len(first)
     assert set(first) <= full
     assert set(first) == set(again)
+
+
+def test_declared_plan_equals_flagship_sql(spark):
+    """A one-feature declared plan computes the hypertension / HF-hospitalization table."""
+    from cohortspark.plans.cohort import build_cohort_table
+    from cohortspark.sources.tables import Tables
+
+    plan = {
+        "cohort": {"source": "hypertension"},
+        "features": [{"name": "hf", "source": "FirstHfHospitalizationData", "anchor": "cohort",
+                      "range": [-365, 365], "aggregate": "first"}],
+    }
+    for folder in ("sf0.01", "odd"):
+        d = sf_dir(folder)
+        df = build_cohort_table(Tables(spark, d), plan, how="inner")
+        assert_same(df, duck(d), vitals.HYPERTENSION_HF_HOSPITALIZATION_SQL)
