@@ -24,7 +24,8 @@ from ..functions.codes import ICD9, ICD10
 from ..operators.codesets import icd_pattern_rows, tag_by_patterns, tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
 from ..operators.literals import literal_table
-from ..wearables.sleep import sleep_level_edge, sleep_levels
+from ..functions.schema import strict_bool
+from ..operators.rank import top_one
 from .clinical import hospitalizations, setting_flags, with_source_vocabulary
 
 
@@ -184,15 +185,53 @@ def hospitalization_dates(
 
 def sleep_segments(sleep_level: DataFrame, presets: Sequence[Preset]) -> DataFrame:
     """Segments of every sleep-level preset: all matching segments for ``all``
-    presets, each night's first or last for the others."""
-    parts = []
-    for p in presets:
-        main_only = p.options.get("main_only", False)
-        if p.reduction == "all":
-            seg = sleep_levels(sleep_level, p.codes, main_only).distinct()
-        else:
-            seg = sleep_level_edge(sleep_level, p.codes, p.reduction, main_only)
-        parts.append(seg.select(F.lit(p.name).alias("feature"), *seg.columns))
+    presets, each night's first or last for the others.
+
+    One scan: segments are tagged with every preset whose levels (and
+    main-sleep rule) they meet, through a broadcast literal table, then the
+    ``all`` presets are deduplicated and the others reduced per night.
+    """
+    rows = [
+        (p.name, level, bool(p.options.get("main_only", False)), p.reduction)
+        for p in presets
+        for level in p.codes
+    ]
+    table = F.broadcast(
+        literal_table(
+            sleep_level.sparkSession, rows, ["feature", "__level", "__main_only", "__reduction"],
+            ["string", "string", "boolean", "string"],
+        )
+    )
+    seg = sleep_level.select(
+        "person_id",
+        "sleep_date",
+        F.col("start_datetime").alias("sleep_datetime"),
+        F.col("duration_in_min").alias("sleep_duration"),
+        F.col("is_main_sleep").alias("__main_text"),
+        F.col("level").alias("sleep_level"),
+    )
+    tagged = seg.join(table, seg["sleep_level"] == table["__level"], "inner").where(
+        ~F.col("__main_only") | (F.col("__main_text") == "true")
+    )
+    tagged = tagged.withColumn(
+        "is_main_sleep", strict_bool(F.col("__main_text"), "is_main_sleep")
+    )
+    cols = ["feature", "person_id", "sleep_date", "sleep_datetime", "sleep_duration",
+            "is_main_sleep", "sleep_level"]
+    parts = [tagged.where(F.col("__reduction") == "all").select(*cols).distinct()]
+    for which in ("first", "last"):
+        start = F.col("sleep_datetime")
+        order = [
+            start.asc_nulls_last() if which == "first" else start.desc_nulls_last(),
+            F.col("sleep_duration").asc_nulls_last(),
+            F.col("sleep_level").asc_nulls_last(),
+        ]
+        edge = top_one(
+            tagged.where(F.col("__reduction") == which).select(*cols),
+            ["feature", "person_id", "sleep_date"],
+            order,
+        )
+        parts.append(edge)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
