@@ -152,8 +152,9 @@ def term_rows(terms_by_feature: Mapping[str, Iterable[str | Sequence[str]]]):
     for feature, terms in terms_by_feature.items():
         for i, term in enumerate(terms):
             parts = [term] if isinstance(term, str) else list(term)
+            parts = list(dict.fromkeys(part.lower() for part in parts))
             for part in parts:
-                yield feature, i, len(parts), part.lower()
+                yield feature, i, len(parts), part
 
 
 def tag_concepts_by_terms(

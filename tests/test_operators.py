@@ -313,3 +313,20 @@ def test_column_and_open_windows_match_brute_force(spark, events, anchors, open_
             if (lo is None or d >= lo) and (hi is None or d <= hi):
                 want.append((p, d, a))
     assert got == sorted(want)
+
+
+def test_concept_tagging_by_terms(spark):
+    from cohortspark.operators.codesets import tag_concepts_by_terms
+
+    concept = spark.createDataFrame(
+        [(1, "Amlodipine 5 MG / Benazepril 10 MG Oral Capsule"), (2, "benazepril 10 mg"),
+         (3, "Bempedoic acid 180 MG"), (4, "INSULIN NPH HUMAN"), (5, None)],
+        "concept_id long, concept_name string",
+    )
+    terms = {
+        "combo": [["benazepril", "amlodipine"]],
+        "bempedoic": ["bempedoic_acid"],
+        "insulin": ["insulin NPH", ["insulin", "INSULIN"]],
+    }
+    got = sorted(tuple(r) for r in tag_concepts_by_terms(concept, terms).collect())
+    assert got == [(1, "combo"), (3, "bempedoic"), (4, "insulin")]
