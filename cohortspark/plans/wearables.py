@@ -158,6 +158,32 @@ def wearable_study_sleep(
     return _write_table(spark, cleaned, "wearable_study/sleep", out_dir)
 
 
+def wearable_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The whole wearable study job: cleaned activity and cleaned sleep tables.
+
+    Both halves share one encounter-people set and one birth-date table; the
+    two tables are written under ``out_dir`` (``activity`` and ``sleep``) and
+    returned as read back.
+    """
+    t = Tables(spark, data_dir)
+    people_rows = t.row_count("person")
+    people = people_with_encounters(encounter_events(t), people_rows)
+    dob = date_of_birth(t["person"])
+    activity_table = cleaning.clean_activity(
+        t["activity_summary"], t["steps_intraday"], dob, people_rows=people_rows
+    ).join(people, "person_id", "left_semi")
+    sleep_table = cleaning.clean_sleep(
+        t["sleep_daily_summary"], dob, people_rows=people_rows
+    ).join(people, "person_id", "left_semi")
+    base = out_dir or work_dir(spark, "wearable_study", fresh=True)
+    return (
+        _write_table(spark, activity_table, "", f"{base}/activity"),
+        _write_table(spark, sleep_table, "", f"{base}/sleep"),
+    )
+
+
 # --- Test SQL (DuckDB): the same results stated independently. ---
 
 _DAY = "CAST(datetime AS DATE)"

@@ -115,3 +115,12 @@ def test_daily_sleep_rejects_other_text(spark):
     from cohortspark.wearables.sleep import daily_sleep
     with pytest.raises(Exception):
         daily_sleep(spark.createDataFrame(rows, schema)).collect()
+
+
+def test_wearable_study_both_halves(spark, scratch_dir):
+    import os
+
+    d = sf_dir("sf0.01")
+    act, slp = wearables.wearable_study(spark, d, os.path.join(scratch_dir, "study"))
+    assert_same(act, duck(d), wearables.WEARABLE_STUDY_ACTIVITY_SQL)
+    assert_same(slp, duck(d), wearables.WEARABLE_STUDY_SLEEP_SQL)
