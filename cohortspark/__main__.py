@@ -30,8 +30,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            returns_one_table = "tuple" not in str(sig.return_annotation)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and returns_one_table:
                 found[name] = fn
     found["stream_wear_time"] = daily.stream_wear_time
     found["stream_daily_hr"] = daily.stream_daily_hr
