@@ -47,6 +47,7 @@ def main(argv=None) -> int:
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--plan", help="JSON file with a declared plan (cohort_table only)")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -59,7 +60,13 @@ def main(argv=None) -> int:
     for key, value in recommended_conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    df = registry[args.job](spark, args.data_dir)
+    if args.plan:
+        if args.job != "cohort_table":
+            parser.error("--plan applies to cohort_table")
+        with open(args.plan, encoding="utf-8") as fh:
+            df = cohort.cohort_table(spark, args.data_dir, cohort.load_plan(fh.read()))
+    else:
+        df = registry[args.job](spark, args.data_dir)
     writer = df.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out_dir)

@@ -21,6 +21,7 @@ plan is one lazy DataFrame; Spark runs it as one job graph, sharing scans.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +126,18 @@ def build_cohort_table(
     return widen("cohort", cohort)
 
 
+def load_plan(text: str) -> dict:
+    """A declared plan from JSON text, checked for its required keys."""
+    plan = json.loads(text)
+    if "cohort" not in plan or "source" not in plan["cohort"]:
+        raise ValueError("a plan needs cohort.source")
+    for feature in plan.get("features", []):
+        missing = {"name", "source"} - set(feature)
+        if missing:
+            raise ValueError(f"feature {feature!r} lacks {sorted(missing)}")
+    return plan
+
+
 def cohort_table(spark: SparkSession, data_dir: str, plan: Mapping | None = None) -> DataFrame:
     """Hypertension cohort widened with outcome and baseline-lab features."""
     return build_cohort_table(Tables(spark, data_dir), plan or DEFAULT_PLAN)
