@@ -84,20 +84,44 @@ def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
 
 
 def run_update_stream(
-    aggregated: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    aggregated: DataFrame, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start an update-mode stream that logs changed rows per batch into ``table``."""
+    """Start an update-mode stream that logs changed rows per batch into ``table``.
+
+    With ``every`` (e.g. ``"5 minutes"``) the query keeps running and picks up
+    new files at that interval; without it, it consumes what is there and stops.
+    """
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(table))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute"
-    )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def start_daily_stream(
+    spark: SparkSession, data_dir: str, out_dir: str, measure: str, every: str = "5 minutes",
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Keep a daily table (``measure``: ``wear_time`` or ``daily_hr``) current, forever.
+
+    Returns the running query; read the table with ``current_rows(spark,
+    <out_dir>/table, ["person_id", "date"])`` at any time.
+    """
+    if measure == "wear_time":
+        source = stream_table(spark, data_dir, "steps_intraday", STEPS_SCHEMA, files_per_batch)
+        updates = wear_time_updates(source)
+    elif measure == "daily_hr":
+        source = stream_table(spark, data_dir, "heart_rate_minute_level", HEART_RATE_SCHEMA, files_per_batch)
+        updates = daily_hr_updates(source)
+    else:
+        raise ValueError(f"unknown daily measure {measure!r}")
+    return run_update_stream(
+        updates, os.path.join(out_dir, "table"), os.path.join(out_dir, "checkpoint"), every
+    )
+
+
 def wear_time_updates(steps: DataFrame) -> DataFrame:
     """Streaming aggregation: per (person, day) the 24 hourly step sums -> wear_time."""
     hour = F.hour("datetime")

@@ -135,3 +135,24 @@ def test_replayed_batch_is_not_double_counted(spark):
     got = rows_of(daily.stream_daily_hr(spark, data_dir, out_dir=out))
     _approx_equal(got, rows_of(wearables.daily_hr(spark, src)))
     assert os.path.exists(os.path.join(commits, str(last)))
+
+
+def test_running_stream_picks_up_new_files(spark):
+    src = sf_dir("sf0.01")
+    tmp = tempfile.mkdtemp()
+    staging = os.path.join(tmp, "staging")
+    os.makedirs(staging)
+    files = _split_table(src, "steps_intraday", staging, 3)
+    data_dir, table_dir = _landing(tmp, "steps_intraday")
+    os.rename(files[0], os.path.join(table_dir, os.path.basename(files[0])))
+    out = os.path.join(tmp, "out")
+    q = daily.start_daily_stream(spark, data_dir, out, "wear_time", every="1 second")
+    try:
+        q.processAllAvailable()
+        for f in files[1:]:
+            os.rename(f, os.path.join(table_dir, os.path.basename(f)))
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = rows_of(daily.current_rows(spark, os.path.join(out, "table"), ["person_id", "date"]))
+    assert got == rows_of(wearables.wear_time(spark, src))
