@@ -42,9 +42,33 @@ def committed_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+# Schemas already inferred, by (path, size, modification time): inferring
+# opens Parquet footers, which costs more than the rest of planning a small
+# job. A table that is rewritten gets a new stamp and is inferred again.
+_schemas: dict[tuple, object] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return (path, status.getLen(), status.getModificationTime())
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table as a lazy DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    stamp = _stamp(spark, path)
+    schema = _schemas.get(stamp) if stamp else None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    if stamp:
+        _schemas[stamp] = df.schema
+    return df
 
 
 class Tables:
