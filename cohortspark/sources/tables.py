@@ -46,6 +46,7 @@ def committed_subdirs(spark: SparkSession, path: str) -> list[str]:
 # opens Parquet footers, which costs more than the rest of planning a small
 # job. A table that is rewritten gets a new stamp and is inferred again.
 _schemas: dict[tuple, object] = {}
+_row_counts: dict[tuple, int] = {}
 
 
 def _stamp(spark: SparkSession, path: str) -> tuple | None:
@@ -90,9 +91,18 @@ class Tables:
         return self._cache[name]
 
     def row_count(self, name: str) -> int:
-        """Rows of a table; Parquet answers this from its footers without reading data."""
+        """Rows of a table; Parquet answers this from its footers without reading data.
+
+        Remembered by the table's path, size and modification time.
+        """
         if name not in self._counts:
-            self._counts[name] = self[name].count()
+            stamp = _stamp(self.spark, table_path(self.folder, name))
+            if stamp is not None and stamp in _row_counts:
+                self._counts[name] = _row_counts[stamp]
+            else:
+                self._counts[name] = self[name].count()
+                if stamp is not None:
+                    _row_counts[stamp] = self._counts[name]
         return self._counts[name]
 
     def register_views(self, names) -> None:
