@@ -330,3 +330,43 @@ def test_concept_tagging_by_terms(spark):
     }
     got = sorted(tuple(r) for r in tag_concepts_by_terms(concept, terms).collect())
     assert got == [(1, "combo"), (3, "bempedoic"), (4, "insulin")]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=events_st, anchors=anchors_st, direction=st.sampled_from(["backward", "forward", "nearest"]))
+def test_closest_in_window_matches_brute_force(spark, events, anchors, direction):
+    ev = spark.createDataFrame([(p, day(d), None if v is None else float(v)) for p, d, v in events], EVENTS)
+    an = spark.createDataFrame([(p, day(a)) for p, a in anchors], ANCHORS)
+    out = event_feature(ev, date_col="d", val_col="v", aggregate=f"closest:{direction}", anchor=an,
+                        anchor_range=[-10, 10])
+    got = {(r["person_id"], (r["anchor_date"] - D0).days, (r["d"] - D0).days,
+            None if r["v"] is None else int(r["v"])) for r in out.collect()}
+    want = set()
+    for p, a in set(anchors):
+        cands = [(d, v) for q, d, v in events if q == p and a - 10 <= d <= a + 10]
+        if direction == "backward":
+            cands = [c for c in cands if c[0] <= a]
+        elif direction == "forward":
+            cands = [c for c in cands if c[0] >= a]
+        if cands:
+            d, v = min(cands, key=lambda c: (abs(c[0] - a), -c[0], c[1] is None, c[1] or 0))
+            want.add((p, a, d, v))
+    assert got == want
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_results_do_not_depend_on_partitioning(spark, partitions):
+    from cohortspark.plans import labs, wearables
+
+    from .conftest import rows_of, sf_dir
+
+    d = sf_dir("sf0.01")
+    jobs = [labs.lab_window_first, labs.lab_before_visit, labs.lab_window_median, wearables.bout_cadence]
+    base = [rows_of(job(spark, d)) for job in jobs]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        again = [rows_of(job(spark, d)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert again == base
