@@ -156,3 +156,23 @@ def test_running_stream_picks_up_new_files(spark):
         q.stop()
     got = rows_of(daily.current_rows(spark, os.path.join(out, "table"), ["person_id", "date"]))
     assert got == rows_of(wearables.wear_time(spark, src))
+
+
+def test_encounter_merge_replay_changes_nothing(spark):
+    src = sf_dir("sf0.01")
+    tmp = tempfile.mkdtemp()
+    data_dir = os.path.join(tmp, "landing")
+    for name, _, _ in daily.ENCOUNTER_SOURCES:
+        table_dir = os.path.join(data_dir, f"{name}.parquet")
+        os.makedirs(table_dir)
+        _split_table(src, name, table_dir, 2)
+    out = os.path.join(tmp, "out")
+    first = rows_of(daily.stream_last_encounter(spark, data_dir, out_dir=out))
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Simulate a crash after the last batch merged but before it committed.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    replayed = rows_of(daily.stream_last_encounter(spark, data_dir, out_dir=out))
+    assert replayed == first == rows_of(encounters.encounter_last(spark, src))
