@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog.presets import Preset
-from ..functions.codes import ICD9, ICD10
+from ..functions.codes import ICD9, ICD10, like_any
+from ..functions.schema import strict_bool
 from ..operators.codesets import icd_pattern_rows, tag_by_patterns, tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
 from ..operators.literals import literal_table
-from ..functions.schema import strict_bool
 from ..operators.rank import top_one
 from .clinical import hospitalizations, setting_flags, with_source_vocabulary
 
@@ -34,9 +34,12 @@ def condition_first_dates(
 ) -> DataFrame:
     """First diagnosis date per (feature, person) for ICD presets."""
     patterns = list(icd_pattern_rows({p.date_col: p.codes for p in presets}))
-    co = condition_occurrence.where(F.col("person_id").isNotNull()).select(
-        "person_id", "condition_start_date", "condition_source_value", "condition_source_concept_id"
-    )
+    # Rows no pattern of any preset can match are dropped first, by a few
+    # hashed lookups, before the vocabulary join and the key expansion.
+    co = condition_occurrence.where(
+        F.col("person_id").isNotNull()
+        & like_any(F.col("condition_source_value"), [p for _, _, p in patterns])
+    ).select("person_id", "condition_start_date", "condition_source_value", "condition_source_concept_id")
     co = with_source_vocabulary(co, concept, [ICD9, ICD10])
     tagged = tag_by_patterns(co, "condition_source_value", "vocabulary_id", patterns)
     return tagged.groupBy("feature", "person_id").agg(
@@ -131,7 +134,10 @@ def inpatient_first_dates(
 ) -> DataFrame:
     """First inpatient diagnosis date per (feature, person) for inpatient presets."""
     patterns = list(icd_pattern_rows({p.date_col: p.codes for p in presets}))
-    co = condition_occurrence.where(F.col("person_id").isNotNull()).select(
+    co = condition_occurrence.where(
+        F.col("person_id").isNotNull()
+        & like_any(F.col("condition_source_value"), [p for _, _, p in patterns])
+    ).select(
         "person_id", "condition_start_date", "condition_source_value", "condition_source_concept_id",
         "condition_type_concept_id", "visit_occurrence_id",
     )
