@@ -62,6 +62,7 @@ def build_cohort_table(
     lost executor costs.
     """
     keep = cut_lineage if materialize else (lambda df: df)
+    people_rows = t.row_count("person")
     cohort_src = event_source(t, plan["cohort"]["source"])
     cohort = keep(cohort_src.events.select("person_id", cohort_src.date_col).distinct())
     specs = {f["name"]: f for f in plan.get("features", [])}
@@ -88,6 +89,7 @@ def build_cohort_table(
             anchor=anchor.select("person_id", date_cols[anchor_name]),
             anchor_range=spec.get("range"),
             anchor_date_col=date_cols[anchor_name],
+            people_rows=people_rows,
         )
         feat = keep(feat)
         tables[name] = feat
