@@ -77,12 +77,62 @@ def _batch_writer(table: str):
     return write
 
 
+def _snapshots(table: str) -> str:
+    return table.rstrip("/") + "_snapshots"
+
+
+def _committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(
+        int(name.split("=", 1)[1])
+        for name in committed_subdirs(spark, folder)
+        if name.startswith(prefix + "=")
+    )
+
+
 def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Latest written row per key of an update table (the table as of now)."""
+    """Latest written row per key of an update table (the table as of now).
+
+    Reads the newest compacted snapshot, if any, plus only the batches
+    written after it (partition pruning on ``batch_id``).
+    """
+    snaps = _committed_numbers(spark, _snapshots(table), "upto")
     log = spark.read.parquet(table)
+    if snaps:
+        upto = snaps[-1]
+        snap = spark.read.parquet(os.path.join(_snapshots(table), f"upto={upto}"))
+        log = log.where(F.col("batch_id") > upto).unionByName(
+            snap.withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+        )
     return top_one(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
+def compact(spark: SparkSession, table: str, keys: list[str]) -> int | None:
+    """Write the current rows as a snapshot covering every committed batch.
+
+    Later reads start from the snapshot instead of the whole batch log. The
+    batch folders stay where they are; removing those the snapshot covers
+    is left to whoever owns the storage. Returns the last batch covered.
+    """
+    batches = _committed_numbers(spark, table, "batch_id")
+    if not batches:
+        return None
+    upto = batches[-1]
+    if upto in _committed_numbers(spark, _snapshots(table), "upto"):
+        return upto
+    # Read only batches up to ``upto``: one written while compacting waits for the next snapshot.
+    log = spark.read.parquet(table).where(F.col("batch_id") <= upto)
+    snaps = [n for n in _committed_numbers(spark, _snapshots(table), "upto") if n <= upto]
+    if snaps:
+        prev = snaps[-1]
+        snap = spark.read.parquet(os.path.join(_snapshots(table), f"upto={prev}"))
+        log = log.where(F.col("batch_id") > prev).unionByName(
+            snap.withColumn("batch_id", F.lit(prev).cast(log.schema["batch_id"].dataType))
+        )
+    rows = top_one(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
+    rows.write.mode("errorifexists").parquet(os.path.join(_snapshots(table), f"upto={upto}"))
+    return upto
+
+
 def run_update_stream(
     aggregated: DataFrame, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -176,3 +176,24 @@ def test_encounter_merge_replay_changes_nothing(spark):
             os.remove(os.path.join(commits, name))
     replayed = rows_of(daily.stream_last_encounter(spark, data_dir, out_dir=out))
     assert replayed == first == rows_of(encounters.encounter_last(spark, src))
+
+
+def test_compacted_table_reads_the_same(spark):
+    src = sf_dir("sf0.01")
+    tmp = tempfile.mkdtemp()
+    staging = os.path.join(tmp, "staging")
+    os.makedirs(staging)
+    files = _split_table(src, "steps_intraday", staging, 4)
+    data_dir, table_dir = _landing(tmp, "steps_intraday")
+    out = os.path.join(tmp, "out")
+    table = os.path.join(out, "table")
+    for f in files[:2]:
+        os.rename(f, os.path.join(table_dir, os.path.basename(f)))
+    daily.stream_wear_time(spark, data_dir, out_dir=out)
+    assert daily.compact(spark, table, ["person_id", "date"]) is not None
+    for f in files[2:]:
+        os.rename(f, os.path.join(table_dir, os.path.basename(f)))
+    got = rows_of(daily.stream_wear_time(spark, data_dir, out_dir=out))
+    assert got == rows_of(wearables.wear_time(spark, src))
+    daily.compact(spark, table, ["person_id", "date"])
+    assert rows_of(daily.current_rows(spark, table, ["person_id", "date"])) == got
