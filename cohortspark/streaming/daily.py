@@ -15,10 +15,11 @@ the daily tables current:
   batch's per-person maxima), so a reader always sees a complete table and a
   replayed batch rewrites the same version from the same predecessor.
 
-Each micro-batch's output is written to ``<table>/batch_id=<n>`` with
-overwrite, so re-running a batch after a failure replaces exactly what that
-batch wrote before: output is exactly once even though the sink is plain
-Parquet. The daily tables are read back by ``current_rows`` (latest batch per
+Each micro-batch's output is written to a new attempt folder under
+``<table>/batch_id=<n>``; a batch re-run after a failure writes the same rows
+again, and readers take the newest finished attempt of each batch, so output
+is exactly once even though the sink is plain Parquet and nothing is ever
+deleted. The daily tables are read back by ``current_rows`` (latest batch per
 key), the encounter table by ``read_merged`` (newest version).
 """
 
@@ -26,6 +27,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +73,59 @@ def stream_table(
     return reader.option("basePath", folder).parquet(path[:-1] + "[" + path[-1] + "]")
 
 
+def _attempt_dir(folder: str) -> str:
+    """A new attempt folder: time-ordered name, never reused."""
+    return os.path.join(folder, f"attempt={time.time_ns():020d}{uuid.uuid4().hex[:8]}")
+
+
 def _batch_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        # A replayed batch writes a new attempt beside the old one; replays
+        # are deterministic, so any finished attempt holds the same rows and
+        # readers take the newest. Nothing is ever deleted.
+        target = _attempt_dir(os.path.join(table, f"batch_id={batch_id}"))
+        batch.write.mode("errorifexists").parquet(target)
 
     return write
 
 
+def _finished_attempts(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """``{number: newest finished attempt path}`` of ``<prefix>=<number>`` sub-folders."""
+    out = {}
+    for name in _subdirs(spark, folder):
+        if not name.startswith(prefix + "="):
+            continue
+        attempts = committed_subdirs(spark, os.path.join(folder, name))
+        attempts = [a for a in attempts if a.startswith("attempt=")]
+        if attempts:
+            out[int(name.split("=", 1)[1])] = os.path.join(folder, name, max(attempts))
+    return out
+
+
+def _subdirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def _read_batches(spark: SparkSession, table: str, after: int | None = None, upto: int | None = None):
+    """The finished batches of an update table, with a ``batch_id`` column."""
+    parts = []
+    for batch_id, path in sorted(_finished_attempts(spark, table, "batch_id").items()):
+        if (after is not None and batch_id <= after) or (upto is not None and batch_id > upto):
+            continue
+        parts.append(spark.read.parquet(path).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _snapshots(table: str) -> str:
     return table.rstrip("/") + "_snapshots"
 
@@ -92,42 +141,40 @@ def _committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[in
 def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Latest written row per key of an update table (the table as of now).
 
-    Reads the newest compacted snapshot, if any, plus only the batches
-    written after it (partition pruning on ``batch_id``).
+    Reads the newest snapshot, if any, plus only the batches written after it.
     """
     snaps = _committed_numbers(spark, _snapshots(table), "upto")
-    log = spark.read.parquet(table)
-    if snaps:
-        upto = snaps[-1]
+    upto = snaps[-1] if snaps else None
+    log = _read_batches(spark, table, after=upto)
+    if upto is not None:
         snap = spark.read.parquet(os.path.join(_snapshots(table), f"upto={upto}"))
-        log = log.where(F.col("batch_id") > upto).unionByName(
-            snap.withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
-        )
+        snap = snap.withColumn("batch_id", F.lit(upto).cast("bigint"))
+        log = snap if log is None else log.unionByName(snap)
+    if log is None:
+        raise FileNotFoundError(f"no finished batch under {table}")
     return top_one(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
 def compact(spark: SparkSession, table: str, keys: list[str]) -> int | None:
-    """Write the current rows as a snapshot covering every committed batch.
+    """Write the current rows as a snapshot covering every finished batch.
 
     Later reads start from the snapshot instead of the whole batch log. The
     batch folders stay where they are; removing those the snapshot covers
     is left to whoever owns the storage. Returns the last batch covered.
     """
-    batches = _committed_numbers(spark, table, "batch_id")
+    batches = sorted(_finished_attempts(spark, table, "batch_id"))
     if not batches:
         return None
     upto = batches[-1]
-    if upto in _committed_numbers(spark, _snapshots(table), "upto"):
+    snaps = _committed_numbers(spark, _snapshots(table), "upto")
+    if upto in snaps:
         return upto
-    # Read only batches up to ``upto``: one written while compacting waits for the next snapshot.
-    log = spark.read.parquet(table).where(F.col("batch_id") <= upto)
-    snaps = [n for n in _committed_numbers(spark, _snapshots(table), "upto") if n <= upto]
-    if snaps:
-        prev = snaps[-1]
+    prev = max((n for n in snaps if n < upto), default=None)
+    log = _read_batches(spark, table, after=prev, upto=upto)
+    if prev is not None:
         snap = spark.read.parquet(os.path.join(_snapshots(table), f"upto={prev}"))
-        log = log.where(F.col("batch_id") > prev).unionByName(
-            snap.withColumn("batch_id", F.lit(prev).cast(log.schema["batch_id"].dataType))
-        )
+        snap = snap.withColumn("batch_id", F.lit(prev).cast("bigint"))
+        log = snap if log is None else log.unionByName(snap)
     rows = top_one(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
     rows.write.mode("errorifexists").parquet(os.path.join(_snapshots(table), f"upto={upto}"))
     return upto
@@ -252,16 +299,18 @@ ENCOUNTER_SOURCES = [
 ]
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Newest committed version number of a versioned table (optionally below ``before``)."""
-    versions = [
-        int(name.split("=", 1)[1])
-        for name in committed_subdirs(spark, table)
-        if name.startswith("version=")
-    ]
+def latest_version(
+    spark: SparkSession, table: str, before: int | None = None
+) -> tuple[int, str] | None:
+    """Newest finished version of a versioned table (optionally below ``before``):
+    ``(version, path)``."""
+    versions = _finished_attempts(spark, table, "version")
     if before is not None:
-        versions = [v for v in versions if v < before]
-    return max(versions) if versions else None
+        versions = {v: p for v, p in versions.items() if v < before}
+    if not versions:
+        return None
+    v = max(versions)
+    return v, versions[v]
 
 
 def _merge_latest(spark: SparkSession, table: str, out_col: str):
@@ -273,11 +322,13 @@ def _merge_latest(spark: SparkSession, table: str, out_col: str):
         if prev_version is None:
             merged = latest.select("person_id", F.col("__new").alias(out_col))
         else:
-            prev = spark.read.parquet(os.path.join(table, f"version={prev_version}"))
+            prev = spark.read.parquet(prev_version[1])
             merged = prev.join(latest, "person_id", "full_outer").select(
                 "person_id", F.greatest(F.col(out_col), F.col("__new")).alias(out_col)
             )
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"version={batch_id}"))
+        merged.write.mode("errorifexists").parquet(
+            _attempt_dir(os.path.join(table, f"version={batch_id}"))
+        )
 
     return merge
 
@@ -287,7 +338,7 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
     version = latest_version(spark, table)
     if version is None:
         raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(os.path.join(table, f"version={version}"))
+    return spark.read.parquet(version[1])
 
 
 def stream_last_encounter(
