@@ -4,8 +4,8 @@
     python -m cohortspark <job> <tables folder> <output folder> [--format parquet|csv]
     python -m cohortspark --list
 
-The output folder is written with Spark (one file per task), replacing what
-was there.
+The output folder is written with Spark (one file per task); an existing
+folder is replaced only with ``--overwrite``.
 """
 
 from __future__ import annotations
@@ -48,6 +48,9 @@ def main(argv=None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--plan", help="JSON file with a declared plan (cohort_table only)")
+    parser.add_argument(
+        "--overwrite", action="store_true", help="replace the output folder if it exists"
+    )
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -67,7 +70,7 @@ def main(argv=None) -> int:
             df = cohort.cohort_table(spark, args.data_dir, cohort.load_plan(fh.read()))
     else:
         df = registry[args.job](spark, args.data_dir)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if args.overwrite else "errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out_dir)
     else:

@@ -16,12 +16,17 @@ def condition_extract_dir(spark: SparkSession) -> str:
 
 
 def export_condition_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = True
 ) -> DataFrame:
-    """Write all coded condition events as CSV shards, replacing an earlier
-    extract in that folder, and return the rows as read back from it."""
+    """Write all coded condition events as CSV shards and return the rows as
+    read back from that folder.
+
+    Given a folder, the export replaces an earlier extract there (``replace``,
+    the default, asks for that); without one it writes to a new folder.
+    """
     folder = out_dir or condition_extract_dir(spark)
-    write_extract(all_conditions_feature(Tables(spark, data_dir)), folder)
+    mode = "overwrite" if (out_dir and replace) else "errorifexists"
+    write_extract(all_conditions_feature(Tables(spark, data_dir)), folder, mode=mode)
     return read_extract(spark, folder, ALL_CONDITION_COLUMNS, as_text=False)
 
 

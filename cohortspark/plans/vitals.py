@@ -37,7 +37,7 @@ def hypertension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hypertension_hf_hospitalization(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """For each hypertensive person, the first HF hospitalization within a year of onset.
 
@@ -45,7 +45,8 @@ def hypertension_hf_hospitalization(
     hospitalizations range-joined to onset +-365 days and reduced to the
     first; the wide table keeps cohort members with a feature row. The table
     is written to ``out_dir`` (default: a new folder under the session's
-    checkpoint folder) and returned as read back from there.
+    checkpoint folder) and returned as read back from there; an existing
+    ``out_dir`` is replaced only with ``overwrite``.
     """
     t = Tables(spark, data_dir)
     cohort = hypertension_cohort(t)
@@ -63,7 +64,7 @@ def hypertension_hf_hospitalization(
         keep=[p.date_col],
     )
     path = out_dir or work_dir(spark, "cohorts/hypertension_hf_hospitalization", fresh=True)
-    wide.write.mode("overwrite").parquet(path)
+    wide.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

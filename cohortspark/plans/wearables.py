@@ -122,16 +122,18 @@ def sleep_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    # Without an explicit folder each run gets its own, so a table returned
-    # earlier is never overwritten under a reader.
+def _write_table(
+    spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, overwrite: bool = False
+) -> DataFrame:
+    # Without an explicit folder each run gets its own. An existing folder is
+    # only replaced when the caller says so; otherwise the write fails.
     path = out_dir or work_dir(spark, name, fresh=True)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def wearable_study_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """The wearable study job, activity half, written as a table and read back.
 
@@ -143,11 +145,11 @@ def wearable_study_activity(
         t["activity_summary"], t["steps_intraday"], date_of_birth(t["person"]),
         people_rows=t.row_count("person"),
     ).join(people, "person_id", "left_semi")
-    return _write_table(spark, cleaned, "wearable_study/activity", out_dir)
+    return _write_table(spark, cleaned, "wearable_study/activity", out_dir, overwrite)
 
 
 def wearable_study_sleep(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """The wearable study job, sleep half, written as a table and read back."""
     t = Tables(spark, data_dir)
@@ -155,11 +157,11 @@ def wearable_study_sleep(
     cleaned = cleaning.clean_sleep(
         t["sleep_daily_summary"], date_of_birth(t["person"]), people_rows=t.row_count("person")
     ).join(people, "person_id", "left_semi")
-    return _write_table(spark, cleaned, "wearable_study/sleep", out_dir)
+    return _write_table(spark, cleaned, "wearable_study/sleep", out_dir, overwrite)
 
 
 def wearable_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The whole wearable study job: cleaned activity and cleaned sleep tables.
 
@@ -179,8 +181,8 @@ def wearable_study(
     ).join(people, "person_id", "left_semi")
     base = out_dir or work_dir(spark, "wearable_study", fresh=True)
     return (
-        _write_table(spark, activity_table, "", f"{base}/activity"),
-        _write_table(spark, sleep_table, "", f"{base}/sleep"),
+        _write_table(spark, activity_table, "", f"{base}/activity", overwrite),
+        _write_table(spark, sleep_table, "", f"{base}/sleep", overwrite),
     )
 
 

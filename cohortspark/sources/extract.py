@@ -38,11 +38,12 @@ _CSV_OPTIONS = {
 
 
 def write_extract(
-    df: DataFrame, folder: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None
+    df: DataFrame, folder: str, mode: str = "errorifexists", partition_by: Sequence[str] | None = None
 ) -> None:
     """Write ``df`` to ``folder`` as CSV shards with a header line.
 
-    ``mode="overwrite"`` replaces any earlier extract in that folder.
+    By default an existing folder is an error; ``mode="overwrite"`` (the
+    caller's explicit choice) replaces the earlier extract there.
     ``partition_by`` splits the extract into sub-folders by those columns.
     """
     writer = df.write.mode(mode)
