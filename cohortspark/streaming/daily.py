@@ -112,18 +112,20 @@ def _subdirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _read_batches(spark: SparkSession, table: str, after: int | None = None, upto: int | None = None):
-    """The finished batches of an update table, with a ``batch_id`` column."""
-    parts = []
-    for batch_id, path in sorted(_finished_attempts(spark, table, "batch_id").items()):
-        if (after is not None and batch_id <= after) or (upto is not None and batch_id > upto):
-            continue
-        parts.append(spark.read.parquet(path).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    if not parts:
+    """The finished batches of an update table, with a ``batch_id`` column.
+
+    One scan over the chosen attempt folders; ``batch_id`` comes from the
+    folder names (partition discovery under the table folder).
+    """
+    paths = [
+        path
+        for batch_id, path in sorted(_finished_attempts(spark, table, "batch_id").items())
+        if not ((after is not None and batch_id <= after) or (upto is not None and batch_id > upto))
+    ]
+    if not paths:
         return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    df = spark.read.option("basePath", table).parquet(*paths)
+    return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def _snapshots(table: str) -> str:
