@@ -17,7 +17,8 @@ JOBS = [
     conditions.condition_preset_first_dates, conditions.heart_failure, conditions.first_hf_inpatient,
     conditions.all_hospitalizations, presets.medication_preset_first_dates, presets.lab_preset_values,
     presets.procedure_preset_dates, presets.inpatient_preset_first_dates,
-    presets.hospitalization_preset_dates, encounters.encounter_count, vitals.blood_pressure_pairs,
+    presets.hospitalization_preset_dates, presets.sleep_preset_segments,
+    presets.diabetes_first_dates, encounters.encounter_count, vitals.blood_pressure_pairs,
     vitals.hypertension, person.demographics, wearables.wear_time, wearables.sdann,
     wearables.bout_cadence, wearables.resting_hr, wearables.cadence_pattern, wearables.hr_zones,
     wearables.sleep_level_first, wearables.clean_activity, wearables.clean_sleep,
