@@ -57,22 +57,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def compare_blocks(members: DataFrame, block_rows: int, rows: int,
-                   compare: Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Compare all pairs within each ``cluster`` of ``members`` (with ``id``, ``cluster`` and ``cluster_rows``).
+def deal_blocks(members: DataFrame, block_rows: int, rows: int) -> DataFrame:
+    """Deal each ``cluster`` of ``members`` into blocks, and every pair of blocks into a ``_task``.
 
-    ``compare(table, split)`` gets the rows of two different blocks, the second starting at row ``split``, or of one
-    block (``split`` 0), and returns for each row its number of links (across the split, if there is one) and the
-    position of a row that stands for all it is linked with. ``rows`` is the number of all members. Returns
-    ``id``, ``root`` and ``links``, one row for each row and task.
+    ``members`` has ``id``, ``cluster`` and ``cluster_rows``; ``rows`` is the number of all members. Added are a row's
+    own block ``_own`` and the pair ``_low``, ``_high``. Small clusters share tasks; large ones fill their own, so no
+    task gets more than a few blocks, however large a cluster is.
     """
     blocks = F.expr(f"cast((cluster_rows + {block_rows - 1}) div {block_rows} as int)")
     dealt = members.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).withColumns(
         {"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")}).drop("_blocks", "_other", "cluster_rows")
-    # Small clusters share tasks; large ones fill their own.
-    dealt = dealt.withColumn("_task", F.pmod(F.xxhash64("cluster", "_low", "_high"), F.lit(1 + 2 * rows // block_rows)))
+    return dealt.withColumn("_task", F.pmod(F.xxhash64("cluster", "_low", "_high"), F.lit(1 + 2 * rows // block_rows)))
+
 
+def compare_blocks(members: DataFrame, block_rows: int, rows: int,
+                   compare: Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Compare all pairs within each cluster of ``members`` (see ``deal_blocks``).
+
+    ``compare(table, split)`` gets the rows of two different blocks, the second starting at row ``split``, or of one
+    block (``split`` 0), and returns for each row its number of links (across the split, if there is one) and the
+    position of a row that stands for all it is linked with. Returns ``id``, ``root`` and ``links``, one row for each
+    row and task.
+    """
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("cluster", "_low", "_high", "_own", "id")])
         keys = np.stack([table.column(c).to_numpy() for c in ("cluster", "_low", "_high")])
@@ -86,7 +93,7 @@ def compare_blocks(members: DataFrame, block_rows: int, rows: int,
                 roots[start:end] = ids[start:end][root]
         return pa.table({"id": ids, "root": roots, "links": links})
 
-    return dealt.groupBy("_task").applyInArrow(run, "id long, root long, links long")
+    return deal_blocks(members, block_rows, rows).groupBy("_task").applyInArrow(run, "id long, root long, links long")
 
 
 def local_roots(linked: np.ndarray) -> np.ndarray:

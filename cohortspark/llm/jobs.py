@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, work_dir
-from . import embeddings, minhash, mixing, packing, sharding, token_files
+from . import embeddings, minhash, mixing, packing, passages, sharding, token_files
 
 #: One word: neither a space nor tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -75,3 +75,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings with equal labels and a cosine of at least 0.98."""
     return embeddings.near_duplicate_vectors(read(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the passages of 400 bytes or more that occur elsewhere too."""
+    cut = passages.remove_repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

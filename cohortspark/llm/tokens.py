@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 
-import numpy as np
-
+#: Marks that close a word; an apostrophe may belong to what follows it.
+CLOSING = ",.;:!?%&*$#"
 #: Words kept per Python worker; when full, the store starts anew.
 KEPT_WORDS = 1_000_000
 
@@ -30,14 +31,26 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kept: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes, without special tokens; null counts as empty."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        fresh = list(set().union(*split).difference(self.kept))
+        fresh = set().union(*split).difference(self.kept)
         if len(self.kept) + len(fresh) > KEPT_WORDS:
-            self.kept = {"": b""}
-            fresh = list(set().union(*split) - {""})
-        for word, encoding in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.kept[word] = np.asarray(encoding.ids, "<u4").tobytes()
+            self.kept, self.stems = {"": b""}, {"": b""}
+            fresh = set().union(*split) - {""}
+        if fresh:
+            self._learn(list(fresh))
         return [b"".join(map(self.kept.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words by stem and closing marks: no token spans a letter and the mark after it."""
+        cut = []
+        for word in words:
+            stem = word.rstrip(CLOSING)
+            cut.append((stem, word[len(stem):]) if stem and stem[-1].isalpha() else (word, ""))
+        fresh = list({part for parts in cut for part in parts}.difference(self.stems))
+        for part, encoding in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+            self.stems[part] = array("I", encoding.ids).tobytes()
+        self.kept.update((word, self.stems[stem] + self.stems[tail]) for word, (stem, tail) in zip(words, cut))
