@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, work_dir
-from . import embeddings, minhash, mixing, packing, passages, sharding, token_files
+from . import embeddings, licenses, minhash, mixing, packing, passages, quality, sharding, token_files
 
 #: One word: neither a space nor tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,3 +81,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages of 400 bytes or more that occur elsewhere too."""
     cut = passages.remove_repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its lines; a fifth of the documents, by a checksum of their id, is never learned from."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.train(docs, labels.where(~held_out))
+    return quality.score_documents(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document."""
+    found = licenses.find_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")

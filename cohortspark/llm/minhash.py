@@ -135,3 +135,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     return signed.join(named, same, "left").select(
         "id", "n_shingles", F.coalesce("_component", "id").alias("component_id"),
         F.coalesce(F.coalesce("_component", "id") == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def deduplicate(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without all but one of each group of near duplicates; of equal rows one stays.
+
+    Rows without id stay as they are.
+    """
+    named = F.col(id_col)
+    kept = near_duplicates(docs, words, percent, id_col, text_col).where("kept and id is not null").select(F.col("id").alias("_kept"))
+    one = docs.join(kept, named == F.col("_kept"), "left_semi").dropDuplicates([id_col, text_col])
+    return one.unionByName(docs.where(named.isNull()))

@@ -50,12 +50,11 @@ def random_words(count: int, seed: int) -> np.ndarray:
     return mix((np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed * 1_000_003)) * _MIX)
 
 
-def word_hashes(data: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Start and 64-bit hash of every word in ``data``; with ``fold_case`` A-Z equal a-z."""
+def word_hashes(data: np.ndarray, separators: bytes = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of every word in ``data``; A-Z equal a-z."""
     codes = random_words(256, 1)
-    if fold_case:
-        codes[65:91] = codes[97:123]
-    codes[list(SEPARATORS)] = 0
+    codes[65:91] = codes[97:123]
+    codes[list(separators)] = 0
     filled = (codes != 0)[data]
     starts = np.flatnonzero(filled & ~np.concatenate(([False], filled[:-1])))
     if not len(starts):
