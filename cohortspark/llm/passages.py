@@ -190,6 +190,9 @@ def remove_repeated_passages(docs: DataFrame, least: int = 400, id_col: str = "d
                 [batch.column("_row").take(rows), *[part[c] for c in kept], pa.array(cut, pa.binary())], ["_row", *kept, "context"])
 
     def index(table: pa.Table) -> pa.Table:
+        # Several pairs of blocks may meet in a task; a context they have in common is no repeat.
+        keys = np.stack([table.column("cluster").to_numpy(), table.column("id").to_numpy()], axis=1)
+        table = table.take(np.unique(keys, axis=0, return_index=True)[1])
         text, first, last = repeated_stretches(table.column("context").to_pylist(), least)
         alone = table.column("alone").to_numpy()[text]
         text, first, last = text[alone], first[alone], last[alone]
