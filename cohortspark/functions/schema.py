@@ -90,12 +90,19 @@ def check_schema(df: DataFrame, declared: Mapping[str, str | T.DataType]) -> Dat
     return df
 
 
+def _or_fail(converted: Column, text: Column, name: str) -> Column:
+    """``converted``, but an error where it is null and ``text`` is not."""
+    return F.when(text.isNull() | converted.isNotNull(), converted).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name}: cannot convert "), text)))
+
+
 def conform_schema(df: DataFrame, declared: Mapping[str, str | T.DataType]) -> DataFrame:
     """Cast columns to a minimum schema, the few ways an extract drifts.
 
     Allowed: text to bigint, date, timestamp or strict boolean; timestamp to
-    date; integer widening. Casts are ANSI, so text that does not convert
-    fails the job rather than becoming null. Other mismatches raise at once.
+    date; integer widening. Text that does not convert fails the job rather
+    than becoming null, whatever the session's ANSI setting. Other mismatches
+    raise at once.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     out = df
@@ -111,11 +118,9 @@ def conform_schema(df: DataFrame, declared: Mapping[str, str | T.DataType]) -> D
             if isinstance(want, T.BooleanType):
                 new = strict_bool(col, name)
             elif isinstance(want, T.DateType):
-                new = F.when(col.isNull(), None).otherwise(F.to_date(col, "yyyy-MM-dd"))
-            elif isinstance(want, (T.TimestampType, T.TimestampNTZType)):
-                new = col.cast(want)
-            elif isinstance(want, (T.LongType, T.IntegerType, T.DoubleType)):
-                new = col.cast(want)
+                new = _or_fail(F.try_to_date(col, "yyyy-MM-dd"), col, name)
+            elif isinstance(want, (T.TimestampType, T.TimestampNTZType, T.LongType, T.IntegerType, T.DoubleType)):
+                new = _or_fail(col.try_cast(want), col, name)
             else:
                 raise SchemaError(f"cannot convert {name} from string to {want.simpleString()}")
         elif isinstance(got, (T.TimestampType, T.TimestampNTZType)) and isinstance(want, T.DateType):

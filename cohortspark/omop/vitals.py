@@ -69,15 +69,26 @@ def first_high_bp(
     """Each person's first date with a high pair.
 
     By default both limits must be met (140/90 qualifies, 150/85 does not);
-    ``require_both=False`` takes either.
+    ``require_both=False`` takes either. Some pair of a moment is high exactly
+    if the highest readings of that moment are, so no pairs are formed.
     """
-    if require_both:
-        pairs = blood_pressure_pairs(measurement, systolic_min, diastolic_min)
-    else:
-        pairs = blood_pressure_pairs(measurement).where(
-            (F.col("bp_systolic") >= systolic_min) | (F.col("bp_diastolic") >= diastolic_min)
+    systolic = F.col("measurement_source_value").isin(SYSTOLIC_CODES)
+    diastolic = F.col("measurement_source_value").isin(DIASTOLIC_CODES)
+    moments = (
+        measurement.where((systolic | diastolic) & F.col("measurement_datetime").isNotNull() & F.col("person_id").isNotNull())
+        .groupBy("person_id", "measurement_datetime")
+        .agg(
+            F.max(F.when(systolic, F.col("value_as_number"))).alias("__systolic"),
+            F.max(F.when(diastolic, F.col("value_as_number"))).alias("__diastolic"),
+            (F.count_if(systolic) > 0).alias("__has_systolic"),
+            (F.count_if(diastolic) > 0).alias("__has_diastolic"),
         )
-    return pairs.groupBy("person_id").agg(F.min("measurement_date").alias(out_col))
+        .where("__has_systolic and __has_diastolic")
+    )
+    high = [F.col("__systolic") >= systolic_min, F.col("__diastolic") >= diastolic_min]
+    return moments.where(high[0] & high[1] if require_both else high[0] | high[1]).groupBy("person_id").agg(
+        F.min(F.to_date("measurement_datetime")).alias(out_col)
+    )
 
 
 # Seed concepts of the cohort-builder vital-sign groups (standard LOINC ids).

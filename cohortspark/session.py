@@ -8,14 +8,13 @@ measured sizes), UTC session time, and Arrow for the few pandas hand-offs.
 (``spark.checkpoint.dir``) for files a job must keep: streaming checkpoints,
 saved extracts, lineage cuts. On a cluster the setting must be present; the
 jobs never invent a machine-local folder there. Only a ``local[...]`` session,
-where the one machine is the whole cluster, gets a scratch folder of its own
-when the setting is missing.
+where the one machine is the whole cluster, uses a folder in
+its warehouse when the setting is missing.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,7 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs that keep files need a shared folder"
             )
-        root = tempfile.mkdtemp(prefix="cohortspark-")
+        # Beside the session's tables, where the next session finds it again.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cohortspark"
         try:
             spark.conf.set("spark.checkpoint.dir", root)
         except Exception:

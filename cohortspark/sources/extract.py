@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from ..functions.schema import conform_schema, spark_type
 
+#: Stands for a quoted empty field while reading; text never holds it otherwise.
+_EMPTY = "\x01"
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -73,7 +75,9 @@ def read_extract(
     reader = spark.read.schema(struct)
     for key, value in _CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    df = reader.option("mode", "FAILFAST").csv(folder)
+    df = reader.option("emptyValue", _EMPTY).option("mode", "FAILFAST").csv(folder)
+    texts = [f.name for f in struct.fields if isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
     if as_text:
         # Text that should be a date must be an ISO date; reject anything else
         # before the cast so a malformed field never becomes null.

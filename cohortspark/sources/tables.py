@@ -42,7 +42,7 @@ def committed_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-# Schemas already inferred, by (path, size, modification time): inferring
+# Schemas already inferred, by path, time, and size of all files below: inferring
 # opens Parquet footers, which costs more than the rest of planning a small
 # job. A table that is rewritten gets a new stamp and is inferred again.
 _schemas: dict[tuple, object] = {}
@@ -55,8 +55,8 @@ def _stamp(spark: SparkSession, path: str) -> tuple | None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    status = fs.getFileStatus(hpath)
-    return (path, status.getLen(), status.getModificationTime())
+    status, below = fs.getFileStatus(hpath), fs.getContentSummary(hpath)
+    return (path, status.getModificationTime(), below.getLength(), below.getFileCount())
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

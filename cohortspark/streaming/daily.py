@@ -52,21 +52,29 @@ HEART_RATE_SCHEMA = T.StructType([
 ])
 
 
+#: Input of one micro-batch.
+BATCH_BYTES = 64 << 30
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
     name: str,
     schema: T.StructType,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the files of table ``name``: a folder of Parquet files, or one file.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    Files are taken oldest first, up to ``BATCH_BYTES`` (or ``files_per_batch``
+    files) per micro-batch. A file counts whatever its modification time:
+    copies and restored backups keep old ones.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if is_directory(spark, path):
         return reader.parquet(path)
     # A single file: a one-file glob under its folder.
@@ -246,15 +254,16 @@ def daily_hr_updates(heart_rate: DataFrame) -> DataFrame:
 
 #: Bumped whenever a job's streaming state changes shape, so a new version
 #: never resumes from an incompatible checkpoint.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _default_dir(spark: SparkSession, job: str, data_dir: str, tables: list[str]) -> str:
     """State folder for a job over a data folder.
 
-    The name hashes the folder and the size and modification time of its
-    input tables: the same inputs resume the same state; replaced inputs start
-    a new one instead of being mistaken for files already consumed.
+    The name hashes the folder's path, so later runs resume where the last one
+    stopped. A table that is a single file adds its size and modification
+    time: when replaced, it starts anew instead of being mistaken for a file
+    already consumed.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -264,13 +273,15 @@ def _default_dir(spark: SparkSession, job: str, data_dir: str, tables: list[str]
         fs = path.getFileSystem(conf)
         if fs.exists(path):
             status = fs.getFileStatus(path)
+            if status.isDirectory():
+                continue
             stamp.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
     tag = hashlib.sha1("|".join(stamp).encode()).hexdigest()[:16]
     return work_dir(spark, f"streams/{job}/{STATE_VERSION}/{tag}")
 
 
 def stream_wear_time(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep daily wear time current as step files arrive; return the table."""
     out = out_dir or _default_dir(spark, "wear_time", data_dir, ["steps_intraday"])
@@ -281,7 +292,7 @@ def stream_wear_time(
 
 
 def stream_daily_hr(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep daily heart-rate statistics current as minute files arrive; return the table."""
     out = out_dir or _default_dir(spark, "daily_hr", data_dir, ["heart_rate_minute_level"])
@@ -301,56 +312,33 @@ ENCOUNTER_SOURCES = [
 ]
 
 
-def latest_version(
-    spark: SparkSession, table: str, before: int | None = None
-) -> tuple[int, str] | None:
-    """Newest finished version of a versioned table (optionally below ``before``):
-    ``(version, path)``."""
-    versions = _finished_attempts(spark, table, "version")
-    if before is not None:
-        versions = {v: p for v, p in versions.items() if v < before}
-    if not versions:
-        return None
-    v = max(versions)
-    return v, versions[v]
-
-
-def _merge_latest(spark: SparkSession, table: str, out_col: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(
-            F.max("encounter_date").alias("__new")
-        )
-        prev_version = latest_version(spark, table, before=batch_id)
-        if prev_version is None:
-            merged = latest.select("person_id", F.col("__new").alias(out_col))
-        else:
-            prev = spark.read.parquet(prev_version[1])
-            merged = prev.join(latest, "person_id", "full_outer").select(
-                "person_id", F.greatest(F.col(out_col), F.col("__new")).alias(out_col)
-            )
-        merged.write.mode("errorifexists").parquet(
-            _attempt_dir(os.path.join(table, f"version={batch_id}"))
-        )
-
-    return merge
-
-
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The current person-keyed table: its newest committed version."""
-    version = latest_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(version[1])
+def _write_latest(table: str):
+    """Write each batch as one row per person, its latest date; output grows with the batch alone."""
+    write = _batch_writer(table)
+
+    def reduce_(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.where(F.col("person_id").isNotNull()).groupBy("person_id")
+        write(latest.agg(F.max("encounter_date").alias("encounter_date")), batch_id)
+
+    return reduce_
+
+
+def read_merged(spark: SparkSession, table: str, out_col: str) -> DataFrame:
+    """The current person-keyed table: each person's latest date over all finished batches."""
+    batches = _read_batches(spark, table)
+    if batches is None:
+        return spark.createDataFrame([], f"person_id bigint, {out_col} date")
+    return batches.groupBy("person_id").agg(F.max("encounter_date").alias(out_col))
 
 
 def stream_last_encounter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge new health-record batches into a person-keyed latest-encounter table.
 
     Each micro-batch is reduced to one row per person (its latest date) and
-    merged: a new person is inserted, an existing person's date only moves
-    later. Taking a maximum is idempotent, so replaying a batch after a
+    kept; the table is the maximum over the batches, so a new person is
+    inserted and an existing person's date only moves later. Taking a maximum is idempotent, so replaying a batch after a
     restart changes nothing.
     """
     out = out_dir or _default_dir(
@@ -367,10 +355,10 @@ def stream_last_encounter(
     table = os.path.join(out, "table")
     out_col = "last_medical_encounter_entry_date"
     q = (
-        parts.writeStream.foreachBatch(_merge_latest(spark, table, out_col))
+        parts.writeStream.foreachBatch(_write_latest(table))
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return read_merged(spark, table)
+    return read_merged(spark, table, out_col)
