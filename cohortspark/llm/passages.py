@@ -164,10 +164,14 @@ def remove_repeated_passages(docs: DataFrame, least: int = 400, id_col: str = "d
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             text, *columns = contexts(utf8(batch.column("text")), least)
+            columns[:2] = [c.astype(np.int32) for c in columns[:2]]
             yield pa.RecordBatch.from_arrays([batch.column("_row").take(pa.array(text)), *map(pa.array, columns)],
                                              ["_row", "first", "last", "anchor", "content"])
 
-    found = cut_lineage(texts.mapInArrow(find, "_row long, first long, last long, anchor long, content long"))
+    every = cut_lineage(texts.mapInArrow(find, "_row long, first int, last int, anchor long, content long"))
+    # Most text is unique; all that follows leaves it aside.
+    recurring = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
+    found = cut_lineage(every.join(recurring, "anchor"))
     distinct = found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("_row", "first", "last")).alias("at"))
     copied = distinct.where("copies > 1").select("anchor", "content")
@@ -197,12 +201,13 @@ def remove_repeated_passages(docs: DataFrame, least: int = 400, id_col: str = "d
         alone = table.column("alone").to_numpy()[text]
         text, first, last = text[alone], first[alone], last[alone]
         start = table.column("first").to_numpy()[text]
-        return pa.table({"_row": table.column("_row").to_numpy()[text], "first": start + first, "last": start + last})
+        return pa.table({"_row": table.column("_row").to_numpy()[text], "first": (start + first).astype(np.int32),
+                         "last": (start + last).astype(np.int32)})
 
     wanted = unsure.groupBy("_row").agg(F.collect_list(F.struct("first", "last", "cluster", "id", "cluster_rows", "alone")).alias("wanted"))
     pieces = texts.join(wanted, "_row").mapInArrow(
-        cut_out, "_row long, first long, cluster long, id long, cluster_rows long, alone boolean, context binary")
-    partly = deal_blocks(pieces, BLOCK_CONTEXTS, unsure.count()).groupBy("_task").applyInArrow(index, "_row long, first long, last long")
+        cut_out, "_row long, first int, cluster long, id long, cluster_rows long, alone boolean, context binary")
+    partly = deal_blocks(pieces, BLOCK_CONTEXTS, unsure.count()).groupBy("_task").applyInArrow(index, "_row long, first int, last int")
     marks = whole.union(partly).groupBy("_row").agg(F.collect_list(F.struct("first", "last")).alias("_marks"))
 
     names = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept_bytes")]
