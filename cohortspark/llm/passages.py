@@ -38,7 +38,7 @@ from .groups import deal_blocks
 from .texts import bounded, joined, mix, random_words, utf8
 
 #: Contexts in one block of an index.
-BLOCK_CONTEXTS = 4096
+BLOCK_CONTEXTS = 2048
 
 
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from array import array
 #: Marks that close a word; an apostrophe may belong to what follows it.
 CLOSING = ",.;:!?%&*$#"
 #: Words kept per Python worker; when full, the store starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 
 
 @functools.lru_cache(maxsize=2)

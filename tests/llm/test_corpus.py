@@ -191,7 +191,7 @@ def test_run_length_index_equals_brute_force(least):
         assert {(n, i) for n, a, b in zip(*passages.repeated_stretches(texts, least)) for i in range(a, b + 1)} == want
 
 
-@pytest.mark.parametrize("block", [4096, 3])
+@pytest.mark.parametrize("block", [2048, 3])
 def test_repeated_passages_equal_brute_force(spark, odd, empty, monkeypatch, block):
     monkeypatch.setattr(passages, "BLOCK_CONTEXTS", block)
     shared, least = prose(9, 40), 120
