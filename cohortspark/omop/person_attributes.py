@@ -31,7 +31,7 @@ def death_causes(death: DataFrame, concept: DataFrame) -> DataFrame:
     The date is ``death_cause_date`` when the table has it, else ``death_date``.
     """
     date_col = "death_cause_date" if "death_cause_date" in death.columns else "death_date"
-    used = death.select(F.col("cause_concept_id").alias("concept_id")).distinct()
+    used = death.select(F.col("cause_concept_id").alias("concept_id")).where("concept_id != 0").distinct()
     labels = broadcast_if_small(
         concept.select("concept_id", "concept_name").join(used, "concept_id", "left_semi")
     ).select(F.col("concept_id").alias("__cause"), F.col("concept_name").alias("death_cause_value"))

@@ -128,3 +128,66 @@ FROM htn h JOIN hf ON hf.person_id = h.person_id
  AND hf.d BETWEEN h.hypertension_entry_date - 365 AND h.hypertension_entry_date + 365
 GROUP BY h.person_id, h.hypertension_entry_date
 """
+
+
+def bmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded body-mass-index values, selected through the cohort builder's concept tree."""
+    t = Tables(spark, data_dir)
+    return vitals.bmi(t["measurement"], t["cb_criteria"])
+
+
+def heights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded body heights with unit names."""
+    t = Tables(spark, data_dir)
+    return vitals.heights(t["measurement"], t["cb_criteria"], t["concept"])
+
+
+def weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded body weights with unit names."""
+    t = Tables(spark, data_dir)
+    return vitals.weights(t["measurement"], t["cb_criteria"], t["concept"])
+
+
+def systolic_bp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded systolic blood pressures by standard concept."""
+    t = Tables(spark, data_dir)
+    return vitals.systolic_bp(t["measurement"], t["cb_criteria"])
+
+
+def diastolic_bp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded diastolic blood pressures by standard concept."""
+    t = Tables(spark, data_dir)
+    return vitals.diastolic_bp(t["measurement"], t["cb_criteria"])
+
+
+def ejection_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded left-ventricular ejection fractions."""
+    t = Tables(spark, data_dir)
+    return vitals.ejection_fraction(t["measurement"], t["cb_criteria"])
+
+
+def _tree_sql(columns: str, seeds: list[int]) -> str:
+    return f"""
+WITH roots AS (
+  SELECT DISTINCT CAST(id AS VARCHAR) AS root FROM cb_criteria
+  WHERE concept_id IN ({", ".join(map(str, seeds))}) AND full_text LIKE '%_rank1]%'),
+members AS (
+  SELECT concept_id FROM cb_criteria JOIN roots ON list_contains(string_split(path, '.'), root)
+  WHERE is_standard = 1 AND is_selectable = 1)
+SELECT {columns} FROM measurement m LEFT JOIN concept u ON m.unit_concept_id = u.concept_id
+WHERE m.measurement_concept_id IN (SELECT concept_id FROM members)
+"""
+
+
+BMI_SQL = _tree_sql("person_id, measurement_date, value_as_number AS bmi", vitals.BMI_SEEDS)
+HEIGHTS_SQL = _tree_sql(
+    "person_id, measurement_date, value_as_number AS height, concept_name AS unit_concept_name", vitals.HEIGHT_SEEDS)
+WEIGHTS_SQL = _tree_sql(
+    "person_id, measurement_date AS weight_entry_date, value_as_number AS weight_value, concept_name AS weight_unit",
+    vitals.WEIGHT_SEEDS)
+SYSTOLIC_BP_SQL = _tree_sql(
+    "person_id, CAST(measurement_datetime AS DATE) AS measurement_date, value_as_number", vitals.SYSTOLIC_SEEDS)
+DIASTOLIC_BP_SQL = _tree_sql(
+    "person_id, CAST(measurement_datetime AS DATE) AS measurement_date, value_as_number", vitals.DIASTOLIC_SEEDS)
+EJECTION_FRACTION_SQL = _tree_sql(
+    "person_id, measurement_date, value_as_number AS ef", vitals.EJECTION_FRACTION_SEEDS)

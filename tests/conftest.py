@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "concept", "person", "visit_occurrence", "condition_occurrence", "procedure_occurrence",
     "drug_exposure", "measurement", "steps_intraday", "heart_rate_minute_level", "sleep_level",
-    "sleep_daily_summary", "activity_summary",
+    "sleep_daily_summary", "activity_summary", "death", "cb_search_person", "cb_criteria", "ds_survey",
 ]
 
 
