@@ -13,8 +13,9 @@ from array import array
 
 #: Marks that close a word; an apostrophe may belong to what follows it.
 CLOSING = ",.;:!?%&*$#"
-#: Words kept per Python worker; when full, the store starts anew.
+#: Words and stems kept per Python worker; a full store starts anew. Words are cheap to put together again from stems.
 KEPT_WORDS = 400_000
+KEPT_STEMS = 1_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -38,7 +39,7 @@ class Encoder:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         fresh = set().union(*split).difference(self.kept)
         if len(self.kept) + len(fresh) > KEPT_WORDS:
-            self.kept, self.stems = {"": b""}, {"": b""}
+            self.kept = {"": b""}
             fresh = set().union(*split) - {""}
         if fresh:
             self._learn(list(fresh))
@@ -50,7 +51,10 @@ class Encoder:
         for word in words:
             stem = word.rstrip(CLOSING)
             cut.append((stem, word[len(stem):]) if stem and stem[-1].isalpha() else (word, ""))
-        fresh = list({part for parts in cut for part in parts}.difference(self.stems))
+        parts = {part for pair in cut for part in pair}
+        if len(self.stems) + len(parts) > KEPT_STEMS:
+            self.stems = {"": b""}
+        fresh = list(parts.difference(self.stems))
         for part, encoding in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
             self.stems[part] = array("I", encoding.ids).tobytes()
         self.kept.update((word, self.stems[stem] + self.stems[tail]) for word, (stem, tail) in zip(words, cut))
