@@ -2,7 +2,7 @@
 
 Studies usually want dozens of presets at once. Running each preset as its
 own query would scan the event table once per preset; here each source table
-is scanned once. Rows are tagged with every preset they match (one row per
+is scanned once (hospitalizations once more for presets without codes). Rows are tagged with every preset they match (one row per
 match), then reduced per (feature, person).
 
 For diagnoses the tagging is a broadcast join of the condition rows with a
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalog.presets import Preset
@@ -25,10 +25,17 @@ from ..functions.schema import strict_bool
 from ..operators.codesets import icd_pattern_rows, tag_by_patterns, tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
 from ..operators.literals import literal_table
-from ..operators.rank import top_one
 from .clinical import hospitalizations, setting_flags, with_source_vocabulary
 
 
+def dates_by_reduction(tagged: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """Each person's earliest ``entry_date`` for ``first`` presets, every distinct one for the
+    others, in one aggregation: only the others have the date in their grouping key."""
+    every = [p.date_col for p in presets if p.reduction != "first"]
+    own_day = F.when(F.col("feature").isin(every), F.col("entry_date")).alias("__day")
+    return tagged.groupBy("feature", "person_id", own_day).agg(F.min("entry_date").alias("entry_date")).drop("__day")
+
+
 def condition_first_dates(
     condition_occurrence: DataFrame, concept: DataFrame, presets: Sequence[Preset]
 ) -> DataFrame:
@@ -115,15 +122,7 @@ def procedure_dates(
     joined = po.join(feats, po["procedure_source_concept_id"] == feats["__cid"], "inner").select(
         "feature", "person_id", F.col("procedure_date").alias("entry_date")
     )
-    firsts = [p.date_col for p in presets if p.reduction == "first"]
-    every = [p.date_col for p in presets if p.reduction != "first"]
-    all_rows = joined.where(F.col("feature").isin(every)).distinct()
-    first_rows = (
-        joined.where(F.col("feature").isin(firsts))
-        .groupBy("feature", "person_id")
-        .agg(F.min("entry_date").alias("entry_date"))
-    )
-    return all_rows.unionByName(first_rows)
+    return dates_by_reduction(joined, presets)
 
 
 def inpatient_first_dates(
@@ -178,15 +177,7 @@ def hospitalization_dates(
     tagged = parts[0]
     for part in parts[1:]:
         tagged = tagged.unionByName(part)
-    firsts = [p.date_col for p in presets if p.reduction == "first"]
-    every = [p.date_col for p in presets if p.reduction != "first"]
-    all_rows = tagged.where(F.col("feature").isin(every)).distinct()
-    first_rows = (
-        tagged.where(F.col("feature").isin(firsts))
-        .groupBy("feature", "person_id")
-        .agg(F.min("entry_date").alias("entry_date"))
-    )
-    return all_rows.unionByName(first_rows)
+    return dates_by_reduction(tagged, presets)
 
 
 def sleep_segments(sleep_level: DataFrame, presets: Sequence[Preset]) -> DataFrame:
@@ -194,8 +185,8 @@ def sleep_segments(sleep_level: DataFrame, presets: Sequence[Preset]) -> DataFra
     presets, each night's first or last for the others.
 
     One scan: segments are tagged with every preset whose levels (and
-    main-sleep rule) they meet, through a broadcast literal table, then the
-    ``all`` presets are deduplicated and the others reduced per night.
+    main-sleep rule) they meet, through a broadcast literal table, then
+    deduplicated and ranked within each preset's night.
     """
     rows = [
         (p.name, level, bool(p.options.get("main_only", False)), p.reduction)
@@ -224,21 +215,13 @@ def sleep_segments(sleep_level: DataFrame, presets: Sequence[Preset]) -> DataFra
     )
     cols = ["feature", "person_id", "sleep_date", "sleep_datetime", "sleep_duration",
             "is_main_sleep", "sleep_level"]
-    parts = [tagged.where(F.col("__reduction") == "all").select(*cols).distinct()]
-    for which in ("first", "last"):
-        start = F.col("sleep_datetime")
-        order = [
-            start.asc_nulls_last() if which == "first" else start.desc_nulls_last(),
-            F.col("sleep_duration").asc_nulls_last(),
-            F.col("sleep_level").asc_nulls_last(),
-        ]
-        edge = top_one(
-            tagged.where(F.col("__reduction") == which).select(*cols),
-            ["feature", "person_id", "sleep_date"],
-            order,
-        )
-        parts.append(edge)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    # A preset has one reduction, so only its own start column orders its nights.
+    start, reduction = F.col("sleep_datetime"), F.col("__reduction")
+    night = Window.partitionBy("feature", "person_id", "sleep_date").orderBy(
+        F.when(reduction == "first", start).asc_nulls_last(),
+        F.when(reduction == "last", start).desc_nulls_last(),
+        F.col("sleep_duration").asc_nulls_last(),
+        F.col("sleep_level").asc_nulls_last(),
+    )
+    ranked = tagged.select(*cols, "__reduction").distinct().withColumn("__rank", F.row_number().over(night))
+    return ranked.where((reduction == "all") | (F.col("__rank") == 1)).select(*cols)

@@ -11,8 +11,8 @@ event table, broadcast only when the resolved concept set has been counted
 and found small.
 
 Join keys that are often null (a condition's ``visit_occurrence_id`` is null
-for a large share of rows) never enter a shuffle join: those rows bypass the
-join, so they cannot pile up in the one task that owns the null key.
+for a large share of rows) get a spread-out stand-in before a shuffle join, so
+they cannot pile up in the one task that owns the null key.
 """
 
 from __future__ import annotations
@@ -64,26 +64,25 @@ def with_source_vocabulary(
 
 
 def flag_by_key(
-    df: DataFrame, key: str, keys: DataFrame, keys_col: str, flag: str, value_col: str | None = None
+    df: DataFrame, key: str, keys: DataFrame, keys_col: str, flag: str, spread: Sequence[str],
+    value_col: str | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: ``df[key]`` occurs in ``keys[keys_col]``.
 
-    Rows with a null key skip the join (flag false), so a key that is mostly
-    null never concentrates in one shuffle partition. ``keys`` must be unique
-    on ``keys_col``. With ``value_col``, that column of ``keys`` is carried
+    Rows with a null key match nothing (flag false). In the shuffle a hash of
+    their ``spread`` columns stands in for the key, so a key that is mostly
+    null never concentrates in one partition. ``keys`` must be unique on
+    ``keys_col``. With ``value_col``, that column of ``keys`` is carried
     over as well (null where there is no match).
     """
     cols = [F.col(keys_col).alias("__k")]
     if value_col:
         cols.append(F.col(value_col))
     k = keys.select(*cols).withColumn(flag, F.lit(True))
-    present = df.where(F.col(key).isNotNull())
-    joined = present.join(k, present[key] == k["__k"], "left").drop("__k")
-    joined = joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    absent = df.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
-    if value_col:
-        absent = absent.withColumn(value_col, F.lit(None).cast(keys.schema[value_col].dataType))
-    return joined.unionByName(absent)
+    stand_in = F.pmod(F.xxhash64(*spread), F.lit(1 << 30)).cast(df.schema[key].dataType)
+    same = (F.coalesce(df[key], stand_in) == k["__k"]) & df[key].isNotNull()
+    joined = df.join(k, same, "left").drop("__k")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def coded_conditions(
@@ -131,7 +130,7 @@ def setting_flags(condition_rows: DataFrame, visit_occurrence: DataFrame) -> Dat
     visits = visit_occurrence.select("visit_occurrence_id", "visit_concept_id")
     flagged = flag_by_key(
         condition_rows, "visit_occurrence_id", visits, "visit_occurrence_id", "__has_visit",
-        value_col="visit_concept_id",
+        spread=["person_id", "condition_start_date"], value_col="visit_concept_id",
     )
     vtype = F.col("visit_concept_id")
     ctype = F.col("condition_type_concept_id")

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalog import icd_codes, terms
-from ..operators.reduce import nth_distinct_date
 from ..operators.sets import earliest_of
 from .clinical import coded_conditions, medications, setting_flags
 from .vitals import first_high_bp
@@ -34,16 +33,19 @@ def heart_failure(
     count as both. ``person_id`` keeps its input type.
     """
     rows = setting_flags(coded_conditions(condition_occurrence, concept, codes), visit_occurrence)
-    rows = rows.select("person_id", "condition_start_date", "inpatient", "outpatient")
-    inpatient = (
-        rows.where("inpatient")
-        .groupBy("person_id")
-        .agg(F.min("condition_start_date").alias("__d"))
+    # One row per person and day, so the window is bounded by the calendar.
+    days = (
+        rows.where("person_id is not null and condition_start_date is not null and (inpatient or outpatient)")
+        .groupBy("person_id", "condition_start_date")
+        .agg(F.max("inpatient").alias("inpatient"), F.max("outpatient").alias("outpatient"))
     )
-    outpatient = nth_distinct_date(
-        rows.where("outpatient"), "condition_start_date", outpatient_count - 1, "__d"
+    by_date = Window.partitionBy("person_id").orderBy("condition_start_date")
+    counted = days.withColumn("__outpatient_days", F.count_if("outpatient").over(by_date))
+    return (
+        counted.where(F.col("inpatient") | (F.col("__outpatient_days") >= outpatient_count))
+        .groupBy("person_id")
+        .agg(F.min("condition_start_date").alias(out_col))
     )
-    return earliest_of([inpatient, outpatient], ["__d", "__d"], out_col)
 
 
 def hypertension(

@@ -67,6 +67,23 @@ def _bound(anchor_date: Column, bound: Bound) -> Column | None:
     return F.date_add(anchor_date, int(bound))
 
 
+def day_bins(windows: DataFrame, events: DataFrame, date_col: str, bin_days: int, clip: bool) -> DataFrame:
+    """One row for each ``__bin`` of ``bin_days`` days that a window covers.
+
+    With ``clip`` bins before the first event and after the last are left out: a recorded end may
+    lie thousands of years ahead.
+    """
+    def bin_of(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / bin_days).cast("bigint")
+
+    low, high = bin_of(F.col("date_range_start")), bin_of(F.col("date_range_end"))
+    if clip:
+        earliest, latest = (events.select(bin_of(f(date_col))).scalar() for f in (F.min, F.max))
+        low, high = F.greatest(low, earliest), F.when(latest.isNotNull(), F.least(high, latest))
+    covered = windows.withColumns({"__low": low, "__high": high}).where("__high >= __low")
+    return covered.withColumn("__bin", F.explode(F.sequence("__low", "__high"))).drop("__low", "__high")
+
+
 def anchor_window(
     events: DataFrame,
     anchors: DataFrame,
@@ -124,15 +141,8 @@ def anchor_window(
             else:
                 bin_days = 8
         b = int(bin_days)
-        a_binned = a.withColumn(
-            "__bin",
-            F.explode(
-                F.sequence(
-                    F.floor(F.unix_date(F.col("date_range_start")) / b).cast("bigint"),
-                    F.floor(F.unix_date(F.col("date_range_end")) / b).cast("bigint"),
-                )
-            ),
-        )
+        recorded = isinstance(start, str) or isinstance(end, str)
+        a_binned = day_bins(a, events, date_col, b, clip=recorded)
         e_binned = events.where(ev_date.isNotNull()).withColumn(
             "__bin", F.floor(F.unix_date(ev_date) / b).cast("bigint")
         )

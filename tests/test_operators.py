@@ -11,7 +11,7 @@ from cohortspark.functions.codes import icd_match, like_any, term_match
 from cohortspark.functions.schema import SchemaError, check_schema, conform_schema
 from cohortspark.omop import clinical, person_attributes, vitals
 from cohortspark.omop.phenotypes import heart_failure
-from cohortspark.operators.anchor import anchor_members, anchor_window, asof_join
+from cohortspark.operators.anchor import anchor_members, anchor_window, asof_join, day_bins
 from cohortspark.operators.feature import event_feature
 from cohortspark.operators.hierarchy import descendants_by_path, descendants_by_closure
 from cohortspark.operators.rank import quantile_by_index
@@ -65,6 +65,17 @@ def test_window_column_bound_null_matches_nothing(spark):
     assert anchor_window(ev, an, "anchor_date", "e", date_col="d").count() == 0
 
 
+def test_far_future_end_covers_only_days_with_events(spark):
+    kind = "person_id long, anchor_date date, stop date"
+    stays = spark.createDataFrame([(1, dt.date(2020, 1, 1), dt.date(9999, 12, 31)), (1, dt.date(9000, 1, 1), dt.date(9999, 12, 31))], kind)
+    events = spark.createDataFrame([(1, dt.date(2019, 12, 31)), (1, dt.date(2020, 1, 1)), (1, dt.date(2020, 2, 1))], "person_id long, day date")
+    windows = stays.selectExpr("anchor_date as date_range_start", "stop as date_range_end")
+    assert 1 <= day_bins(windows, events, "day", 8, clip=True).count() <= 5
+    assert day_bins(windows, events.limit(0), "day", 8, clip=True).count() == 0
+    found = anchor_window(events, stays, 0, "stop", date_col="day")
+    assert sorted(r["day"] for r in found.collect()) == [dt.date(2020, 1, 1), dt.date(2020, 2, 1)]
+
+
 def test_two_anchors_sharing_an_event_give_one_row_each(spark):
     ev = spark.createDataFrame([(1, day(0), 5.0)], EVENTS)
     an = spark.createDataFrame([(1, day(-3)), (1, day(3))], ANCHORS)

@@ -37,3 +37,17 @@ def test_plan_shape(spark, job):
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
             assert not re.search(r"\], \[\], \[", line), line
+
+
+@pytest.mark.parametrize("job, column, scans", [
+    (conditions.heart_failure, "condition_start_date", 1),
+    (conditions.first_hf_inpatient, "condition_start_date", 1),
+    (conditions.outpatient_hf_conditions, "condition_start_date", 1),
+    (presets.inpatient_preset_first_dates, "condition_start_date", 1),
+    (presets.procedure_preset_dates, "procedure_date", 1),
+    (presets.sleep_preset_segments, "duration_in_min", 1),
+    (presets.hospitalization_preset_dates, "condition_status_concept_id", 2),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_scans_of_large_tables(spark, job, column, scans):
+    plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plan)) == scans
