@@ -171,11 +171,11 @@ def remove_repeated_passages(docs: DataFrame, least: int = 400, id_col: str = "d
     every = cut_lineage(texts.mapInArrow(find, "_row long, first int, last int, anchor long, content long"))
     # Most text is unique; all that follows leaves it aside.
     recurring = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
-    found = cut_lineage(every.join(recurring, "anchor"))
+    found = cut_lineage(every.join(recurring, "anchor", "left_semi"))
     distinct = found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("_row", "first", "last")).alias("at"))
     copied = distinct.where("copies > 1").select("anchor", "content")
-    whole = found.join(copied, ["anchor", "content"]).select("_row", "first", "last")
+    whole = found.join(copied, ["anchor", "content"], "left_semi").select("_row", "first", "last")
     varied = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("cluster_rows"), F.min("copies").alias("_least")).where(
         "cluster_rows > 1 and _least = 1").drop("_least")
     unsure = cut_lineage(distinct.join(varied, "anchor").select(
