@@ -4,7 +4,7 @@ A sequence is first filled greedily, always with the longest piece that still
 fits. Then its smallest piece goes back if two unpacked pieces together fill
 the widened gap more tightly.
 
-Pieces are dealt into groups that hold about ``GROUP_BYTES`` of text each, and
+Pieces are dealt into groups of a fixed amount of text, and
 every group is packed by one task; the number of groups follows the input. A
 group leaves at most a few sequences badly filled among thousands.
 """
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from .texts import bounded
 from .tokens import encoder
 
-#: Text that one packing task sees, in bytes.
+#: Text that one packing task sees, in bytes; less if the pieces carry their token ids.
 GROUP_BYTES = 32 << 20
+GROUP_BYTES_WITH_IDS = 8 << 20
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +127,7 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 2048, length_col: str =
     names = [*pieces.columns, "sequence_id", "offset"]
 
     def place(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        encoder.cache_clear()  # All texts are encoded by now; the word stores would only fill memory.
         sequence, offset = best_two_fit(table.column(length_col).to_numpy(), capacity)
         table = table.drop_columns(["_group"])
         return pa.Table.from_arrays([*table.columns, pa.array(sequence + (key[0].as_py() << 32)), pa.array(offset)], names)
@@ -139,4 +141,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     """Encode, cut and pack all documents; one row per piece with its place."""
     size = docs.select(F.sum(F.octet_length(text_col) + 1)).first()[0] or 0
     pieces = token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids)
-    return pack(pieces, 1 + size // GROUP_BYTES, capacity)
+    return pack(pieces, 1 + size // (GROUP_BYTES_WITH_IDS if with_ids else GROUP_BYTES), capacity)
