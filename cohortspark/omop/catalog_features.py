@@ -25,6 +25,7 @@ from ..functions.schema import strict_bool
 from ..operators.codesets import icd_pattern_rows, tag_by_patterns, tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
 from ..operators.literals import literal_table
+from ..session import cut_lineage
 from .clinical import hospitalizations, setting_flags, with_source_vocabulary
 
 
@@ -59,11 +60,8 @@ def medication_first_dates(
 ) -> DataFrame:
     """First exposure date per (feature, person) for drug-term presets."""
     c = concept.where(F.col("concept_id") != 0)
-    feats = broadcast_if_small(
-        tag_concepts_by_terms(c, {p.date_col: p.codes for p in presets}).withColumnRenamed(
-            "concept_id", "__cid"
-        )
-    )
+    feats = cut_lineage(tag_concepts_by_terms(c, {p.date_col: p.codes for p in presets}))
+    feats = broadcast_if_small(feats.withColumnRenamed("concept_id", "__cid"))
     de = drug_exposure.where(F.col("person_id").isNotNull()).select(
         "person_id", "drug_concept_id", "drug_exposure_start_date"
     )

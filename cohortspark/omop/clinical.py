@@ -27,6 +27,7 @@ from ..catalog.presets import Preset
 from ..functions.codes import ICD9, ICD10, concept_match, icd_match, like_any
 from ..operators.codesets import tag_concepts_by_terms
 from ..operators.joins import broadcast_if_small
+from ..session import cut_lineage
 
 
 def _all_patterns(code_sets: Iterable[Mapping[str, Sequence[str]] | None]) -> list[str] | None:
@@ -222,6 +223,16 @@ def inpatient_visits(visit_occurrence: DataFrame) -> DataFrame:
     ).select("person_id", "visit_start_date")
 
 
+def hospital_stays(visit_occurrence: DataFrame) -> DataFrame:
+    """Inpatient or emergency stays, one for each person and start: ``person_id, visit_start_date, discharge_date``.
+
+    The latest end of the stay's visits counts; a missing end, or one before the start, gives the start.
+    """
+    visits = visit_occurrence.where(F.col("visit_concept_id").isin(terms.INPATIENT_OR_EMERGENCY))
+    return visits.groupBy("person_id", "visit_start_date").agg(
+        F.greatest(F.max("visit_end_date"), F.col("visit_start_date")).alias("discharge_date"))
+
+
 def procedure_concepts(concept: DataFrame, codes: Sequence[str]) -> DataFrame:
     """CPT-4 concepts whose code matches one of ``codes`` (LIKE patterns)."""
     return concept.where(
@@ -256,7 +267,7 @@ def medications(
     date_col: str = "drug_exposure_start_date",
 ) -> DataFrame:
     """Drug exposures by name terms: ``person_id, <date_col>``."""
-    ids = broadcast_if_small(drug_concepts(concept, med_terms))
+    ids = broadcast_if_small(cut_lineage(drug_concepts(concept, med_terms)))
     de = drug_exposure.join(ids, drug_exposure["drug_concept_id"] == ids["concept_id"], "left_semi")
     return de.select("person_id", F.col("drug_exposure_start_date").alias(date_col))
 

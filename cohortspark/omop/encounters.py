@@ -19,6 +19,11 @@ from .clinical import is_ehr_source
 DATE = "encounter_date"
 
 
+def ehr_dates(records: DataFrame, date_col: str) -> DataFrame:
+    """``(person_id, encounter_date)`` of the records from EHR sites; the date may be null."""
+    return records.where(is_ehr_source(F.col("src_id"))).select("person_id", F.col(date_col).alias(DATE))
+
+
 def encounter_events(
     measurement: DataFrame,
     condition_occurrence: DataFrame,
@@ -27,18 +32,12 @@ def encounter_events(
     drug_exposure: DataFrame,
 ) -> DataFrame:
     """``(person_id, encounter_date)`` over all five sources; the date may be null."""
-    parts = [
-        (measurement, "measurement_date", True),
-        (condition_occurrence, "condition_start_date", True),
-        (procedure_occurrence, "procedure_date", True),
-        (visit_occurrence, "visit_end_date", True),
-        (drug_exposure, "drug_exposure_start_date", False),
-    ]
-    out = None
-    for df, date_col, ehr_only in parts:
-        part = df.where(is_ehr_source(F.col("src_id"))) if ehr_only else df
-        part = part.select("person_id", F.col(date_col).alias(DATE))
-        out = part if out is None else out.unionByName(part)
+    out = drug_exposure.select("person_id", F.col("drug_exposure_start_date").alias(DATE))
+    for records, date_col in (
+        (measurement, "measurement_date"), (condition_occurrence, "condition_start_date"),
+        (procedure_occurrence, "procedure_date"), (visit_occurrence, "visit_end_date"),
+    ):
+        out = out.unionByName(ehr_dates(records, date_col))
     return out
 
 

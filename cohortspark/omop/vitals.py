@@ -106,12 +106,7 @@ def _hierarchy_measurements(measurement: DataFrame, cb_criteria: DataFrame, seed
 
 
 def _unit_names(concept: DataFrame, m: DataFrame) -> DataFrame:
-    used = m.select(F.col("unit_concept_id").alias("concept_id")).where(
-        F.col("concept_id").isNotNull()
-    ).distinct()
-    units = broadcast_if_small(
-        concept.select("concept_id", "concept_name").join(used, "concept_id", "left_semi")
-    )
+    units = broadcast_if_small(concept.where("domain_id = 'Unit'").select("concept_id", "concept_name"))
     units = units.select(F.col("concept_id").alias("__unit"), F.col("concept_name").alias("__unit_name"))
     return m.join(units, m["unit_concept_id"] == units["__unit"], "left")
 

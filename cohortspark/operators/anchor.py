@@ -205,7 +205,7 @@ def asof_join(
     best = top_one(
         events.where(F.col(date_col).isNotNull() & F.col(person_col).isNotNull()),
         [person_col, date_col],
-        ascending(tie),
+        ascending(tie) or [F.col(date_col)],
     )
     payload_cols = [date_col, *rest]
     payload_type = T.StructType(

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.schema import check_schema, require_non_null
 from . import anchor as anchor_ops
@@ -85,6 +86,14 @@ def event_feature(
             anchor_date_col=anchor_date_col,
         )
         kind = "all"
+    elif kind == "first" and list(anchor_range) == [0, None]:
+        # The first event from the anchor date on. The as-of join holds one event a day for each
+        # person, where a range join would pair every anchor with all later events.
+        df = anchor_ops.asof_join(
+            df, anchor, "forward", date_col=date_col, person_col=person_col,
+            anchor_person_col=anchor_person_col, anchor_date_col=anchor_date_col,
+        ).select(*df.columns, "anchor_pid", "anchor_date", F.col("anchor_date").alias("date_range_start"))
+        kind = "all"
     elif has_range:
         start, end = anchor_range
         df = anchor_ops.anchor_window(
