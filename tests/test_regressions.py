@@ -122,6 +122,6 @@ def test_cohort_builder_vitals_follow_the_tree(spark):
     rows = [(1, 101, 170.0, 8582), (2, 102, 1.0, 8582), (3, 103, None, None), (4, 3023540, 180.0, 5)]
     measurement = spark.createDataFrame(rows, "person_id long, measurement_concept_id long, value_as_number double, unit_concept_id long").withColumn(
         "measurement_date", F.lit(date(2024, 1, 1)))
-    concept = spark.createDataFrame([(8582, "centimeter")], "concept_id long, concept_name string")
+    concept = spark.createDataFrame([(8582, "centimeter", "Unit")], "concept_id long, concept_name string, domain_id string")
     found = {(r.person_id, r.height, r.unit_concept_name) for r in vitals.heights(measurement, tree, concept).collect()}
     assert found == {(1, 170.0, "centimeter"), (3, None, None), (4, 180.0, None)}
