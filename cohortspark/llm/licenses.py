@@ -1,14 +1,17 @@
 """Find licence notices in documents by the Dice coefficient over word bigrams.
 
 Texts and templates are normalised alike: lower case, letters and digits only.
-Runs of whole lines are compared with the templates, so a notice counts
-wherever it stands and however it is wrapped. With sets of a and b bigrams the
-coefficient is at most 2 min(a, b) / (a + b), which rules out most templates
-by size alone. A run starts and ends with a line that shares a bigram with some
-template; a longer run would only score less.
-
-A null or empty text has no notice, nor has a line of a single word. Of runs
-that overlap, the one with the higher coefficient counts, then the longer one.
+Windows of words are compared with the templates, so a notice counts wherever
+it stands, in the middle of a line too, and however it is wrapped. With sets of
+a and b bigrams the coefficient is at most 2 min(a, b) / (a + b), which bounds
+the windows and rules out templates that share too few bigrams with the text. A
+window starts and ends with a bigram of the template that it holds only once;
+any other window has a shorter one that scores no less.
+
+A null or empty text has no notice. Of windows that overlap, the one counts that
+has most bigrams in common with its template after those that only one of the
+two has are taken off: a whole notice goes before a phrase inside it, and the
+template of the right version before its neighbours.
 """
 
 from __future__ import annotations
@@ -59,27 +62,39 @@ def bigrams(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
-def notices(line_of: np.ndarray, words: np.ndarray, shared: np.ndarray, templates: Mapping[str, np.ndarray], least: float) -> list[dict]:
-    """The notices of one text. ``line_of``: the line of each word; ``shared``: whether a template has the bigram there."""
-    edges = np.unique(np.concatenate([line_of[:-1][shared], line_of[1:][shared]]))
-    largest = max(map(len, templates.values()))
+def notices(line_of: np.ndarray, grams: np.ndarray, templates: Mapping[str, np.ndarray], least: float) -> list[dict]:
+    """The notices of one text. ``line_of``: the line of each word; ``grams``: the text's bigrams in order."""
+    # The places where each bigram stood before and stands next.
+    order = np.argsort(grams, kind="stable")
+    same = grams[order[1:]] == grams[order[:-1]]
+    before, after = np.full(len(grams), -1), np.full(len(grams), len(grams))
+    before[order[1:][same]], after[order[:-1][same]] = order[:-1][same], order[1:][same]
     found = []
-    for i, first in enumerate(edges):
-        for last in edges[i:]:
-            own = np.unique(bigrams(words[np.searchsorted(line_of, first) : np.searchsorted(line_of, last, "right")]))
-            if least * len(own) > (2 - least) * largest:
-                break
-            for name, other in templates.items():
-                if 2 * min(len(own), len(other)) >= least * (len(own) + len(other)):
-                    dice = 2 * len(np.intersect1d(own, other, True)) / (len(own) + len(other))
-                    if dice >= least:
-                        found.append({"license": name, "first_line": int(first), "last_line": int(last), "dice": dice})
-    found.sort(key=lambda x: (-x["dice"], x["first_line"] - x["last_line"], x["first_line"], x["license"]))
-    chosen: list[dict] = []
-    for x in found:
-        if all(x["last_line"] < y["first_line"] or x["first_line"] > y["last_line"] for y in chosen):
-            chosen.append(x)
-    return sorted(chosen, key=lambda x: x["first_line"])
+    for name, other in templates.items():
+        need, most = max(1, int(np.ceil(least * len(other) / (2 - least) - 1e-9))), (2 - least) * len(other) / max(least, 1e-9)
+        hit = np.isin(grams, other)
+        hits = np.flatnonzero(hit)
+        starts = hits[: max(0, len(hits) - need + 1)]
+        for start in starts[hits[need - 1 :] < after[starts]]:
+            size = 2 * len(other)
+            while True:
+                end = min(start + size, after[start])
+                new = before[start:end] < start
+                own = np.cumsum(new)
+                if end == after[start] or own[-1] > most:
+                    break
+                size *= 2
+            common = np.cumsum(new & hit[start:end])
+            dice = 2 * common / (own + len(other))
+            for i in np.flatnonzero(new & hit[start:end] & (dice >= least)):
+                found.append((-int(3 * common[i] - own[i] - len(other)), -int(i), int(start), name, float(dice[i])))
+    taken, chosen = np.zeros(len(line_of), bool), []
+    for _, length, start, name, dice in sorted(found):
+        last = start - length + 1
+        if not taken[start : last + 1].any():
+            taken[start : last + 1] = True
+            chosen.append((start, {"license": name, "first_line": int(line_of[start]), "last_line": int(line_of[last]), "dice": dice}))
+    return [x for _, x in sorted(chosen, key=lambda x: x[0])]
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8, text_col: str = "text") -> DataFrame:
@@ -90,18 +105,25 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {n: np.unique(bigrams(word_hashes(joined([t.encode()])[0], MARKS)[1])) for n, t in templates.items()}
-        any_ = np.unique(np.concatenate(list(known.values())))
+        any_ = np.unique(np.concatenate([np.zeros(0, np.uint64), *known.values()]))
+        holds = np.array([np.isin(any_, t) for t in known.values()])
+        need = np.array([max(1, least * len(t) / (2 - least) - 1e-9) for t in known.values()])
         for batch in bounded(batches, text_col):
             data, starts = joined(utf8(batch.column(text_col)))
             at, words = word_hashes(data, MARKS)
-            shared = np.isin(bigrams(words), any_) if len(words) > 1 else np.zeros(0, bool)
+            grams = bigrams(words) if len(words) > 1 else np.zeros(0, np.uint64)
+            shared = np.isin(grams, any_)
             first = np.searchsorted(at, starts)
             breaks = np.flatnonzero(data == 10)
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text in np.unique(np.searchsorted(first, np.flatnonzero(shared), "right") - 1):
                 a, b = first[text], first[text + 1]
+                own = grams[a : b - 1]
+                likely = holds[:, np.searchsorted(any_, np.unique(own[shared[a : b - 1]]))].sum(axis=1) >= need
+                if not likely.any():
+                    continue
                 line = np.searchsorted(breaks, at[a:b]) - np.searchsorted(breaks, starts[text])
-                found[text] = notices(line, words[a:b], shared[a : b - 1], known, least)
+                found[text] = notices(line, own, {n: t for (n, t), x in zip(known.items(), likely) if x}, least)
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(found, arrow)], [*names, "licenses"])
 
     schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in names)

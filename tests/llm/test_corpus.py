@@ -249,6 +249,15 @@ def test_licenses(spark, odd, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_licenses_inside_lines(spark):
+    header = licenses.TEMPLATES["Apache-2.0 header"]
+    docs = table(spark, [(1, "Copyright 2020 Jane Doe. Released under the MIT License.", None),
+                         (2, f"{prose(1, 400)} {header.replace('writing', 'print')} {prose(2, 400)}\n{prose(3, 9)}", None),
+                         (3, "Code: released under the MIT License. Texts: licensed under CC BY-SA 4.0. " * 2, None)])
+    found = {r.doc_id: [(x.license, x.first_line, x.last_line) for x in r.licenses] for r in licenses.find_licenses(docs).collect()}
+    assert found == {1: [("MIT", 0, 0)], 2: [("Apache-2.0 header", 0, 0)], 3: [("MIT", 0, 0), ("CC-BY-SA-4.0", 0, 0)] * 2}
+
+
 def test_sketches(spark, odd, empty):
     whole = prose(4, 6000)
     part = " ".join(whole.split()[1000:1900])
