@@ -258,6 +258,23 @@ def test_licenses_inside_lines(spark):
     assert found == {1: [("MIT", 0, 0)], 2: [("Apache-2.0 header", 0, 0)], 3: [("MIT", 0, 0), ("CC-BY-SA-4.0", 0, 0)] * 2}
 
 
+def test_licenses_of_each_version(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    creative = "This work is licensed under a Creative Commons {} License."
+    texts = {gnu.format("General Public", 2): "GPL-2.0 header", gnu.format("General Public", 3): "GPL-3.0 header",
+             gnu.format("Lesser General Public", 2.1): "LGPL-2.1 header", gnu.format("Affero General Public", 3): "AGPL-3.0 header",
+             creative.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0 notice",
+             creative.format("Attribution 3.0 Unported"): "CC-BY-3.0 notice", creative.format("Attribution"): "CC-BY notice",
+             "Licensed under the Apache License, Version 9.": "Apache", "Licensed under CC BY-NC.": "CC-BY-NC",
+             **{text: name for name, text in licenses.TEMPLATES.items()}}
+    docs = table(spark, [(i, f"{prose(i, 20)} {t} {prose(i, 9)}", None) for i, t in enumerate(texts)])
+    found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.find_licenses(docs).collect()}
+    assert found == {i: [name] for i, name in enumerate(texts.values())}
+    other = table(spark, [(1, "Licensed under the terms of the club. Released under the bridge. This work is licensed under the law.", None)])
+    assert licenses.find_licenses(other).first().licenses == []
+
+
 def test_sketches(spark, odd, empty):
     whole = prose(4, 6000)
     part = " ".join(whole.split()[1000:1900])
