@@ -9,7 +9,9 @@ optimal: augmenting paths reroute what went before but never take it back.
 
 The flow tells how many tokens to take from each pattern. Whole documents are
 then selected in a seeded order: all of them as often as the amount allows,
-some once more. The last gap is closed by the document that fits it best.
+some once more. A document larger than what is still wanted is passed over, and
+the selection goes on after it with those that fit. Once none does, the last gap
+is closed by the document that comes nearest to it.
 
 The driver holds one number per pattern and source: mixtures name their
 sources by hand. Documents without a source, or without size, are never taken.
@@ -23,6 +25,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .order import draw_cell, draw_key, running, with_outputs
 
 
@@ -81,6 +84,31 @@ def route(capacity: Mapping[str, int], members: Mapping[str, list], quotas: Mapp
     return taken
 
 
+def fill(placed: DataFrame, wanted: Mapping[str, int]) -> tuple[dict[str, list[tuple[int, int]]], dict[str, int]]:
+    """Select documents of each pattern, in the order of ``_before``, that add up to the amount wanted.
+
+    Returns the steps of each pattern and what is left of its amount. From the place ``_before`` of a step on, up to
+    the next one, documents no larger than the step's gap are taken. Each step starts at a document that did not fit.
+    """
+    steps, gaps = {p: [(0, n)] for p, n in wanted.items()}, dict(wanted)
+    open_ = {p for p, n in wanted.items() if n}
+    while open_:
+        now = placed.sparkSession.createDataFrame([(p, *steps[p][-1]) for p in open_], "_pattern string, _from long, _gap long")
+        fitting = placed.join(F.broadcast(now), "_pattern").where("_before >= _from and _size <= _gap")
+        summed = running(fitting, "_pattern", "_cell", ["_before"], _sum=F.col("_size"))
+        ends = summed.groupBy("_pattern").agg(
+            F.min(F.when(F.col("_sum") + F.col("_size") > F.col("_gap"), F.struct("_before", "_sum"))).alias("stop"),
+            F.sum("_size").alias("all")).collect()
+        open_ = set()
+        for pattern, stop, all_ in ends:
+            gaps[pattern] -= stop["_sum"] if stop else all_
+            if stop:
+                steps[pattern].append((stop["_before"], gaps[pattern]))
+                if gaps[pattern]:
+                    open_.add(pattern)
+    return steps, gaps
+
+
 def mix(docs: DataFrame, size: Column, sources: Column, quotas: Mapping, repeats: int = 3, seed: int = 0,
         id_col: str = "doc_id") -> DataFrame:
     """Add ``copies``, how often the mixture takes each document, from 0 to ``repeats``.
@@ -96,18 +124,21 @@ def mix(docs: DataFrame, size: Column, sources: Column, quotas: Mapping, repeats
     capacity = {r["_pattern"]: r["size"] for r in found}
     wanted = {source: round(quota) for source, quota in quotas.items()}
     taken = route(capacity, {r["_pattern"]: r["_members"] for r in found}, wanted, repeats)
-    plan = spark.createDataFrame(
-        [(p, *divmod(taken[p], n)) if n else (p, 0, 0) for p, n in capacity.items()],
-        "_pattern string, _all long, _extra long")
+    amounts = {p: divmod(taken[p], n) if n else (0, 0) for p, n in capacity.items()}
 
-    placed = running(drawn, "_pattern", "_cell", [draw_key(F.col("_draw")), F.col(id_col), F.col("_size")],
-                     _before=F.col("_size")).join(F.broadcast(plan), "_pattern")
-    fits = (F.col("_size") > 0) & (F.col("_before") + F.col("_size") <= F.col("_extra"))
-    gaps = placed.groupBy("_pattern").agg((F.first("_extra") - F.sum(F.when(fits, F.col("_size")).otherwise(0))).alias("_gap"))
+    placed = running(drawn, "_pattern", "_cell", [draw_key(F.col("_draw")), F.col(id_col), F.col("_size")], _before=F.col("_size"))
+    sizes = cut_lineage(placed.where("_size > 0").select("_pattern", "_cell", "_before", "_size"))
+    steps, gaps = fill(sizes, {p: extra for p, (_, extra) in amounts.items()})
+    plan = spark.createDataFrame(
+        [(p, all_, steps[p], gaps[p]) for p, (all_, _) in amounts.items()],
+        "_pattern string, _all long, _steps array<struct<start: long, gap: long>>, _gap long")
+    fits = (F.col("_size") > 0) & (F.col("_size") <= F.array_min(F.transform(
+        F.filter("_steps", lambda x: x["start"] <= F.col("_before")), lambda x: x["gap"])))
     miss = F.abs(F.col("_size") - F.col("_gap"))
-    closing = (placed.join(F.broadcast(gaps), "_pattern").where(~fits & (F.col("_size") > 0) & (miss < F.col("_gap")))
-               .groupBy("_pattern").agg(F.min_by("_before", F.struct(miss, F.col("_before"))).alias("_closing")))
-    chosen = fits | ((F.col("_before") == F.col("_closing")) & (F.col("_size") > 0))
-    mixed = placed.join(F.broadcast(closing), "_pattern", "left").withColumn(
+    closing = {r["_pattern"]: r["before"] for r in sizes.join(F.broadcast(plan), "_pattern").where(~fits & (miss < F.col("_gap")))
+               .groupBy("_pattern").agg(F.min_by("_before", F.struct(miss, F.col("_before"))).alias("before")).collect()}
+    last = spark.createDataFrame([(p, closing.get(p)) for p in capacity], "_pattern string, _closing long")
+    chosen = fits | (F.col("_before") == F.col("_closing"))
+    mixed = placed.join(F.broadcast(plan), "_pattern").join(F.broadcast(last), "_pattern").withColumn(
         "copies", (F.when(F.col("_size") > 0, F.col("_all") + F.when(chosen, 1).otherwise(0)).otherwise(0)).cast("int"))
     return with_outputs(mixed, docs.columns, "copies")

@@ -124,6 +124,22 @@ def test_mixture_comes_near_its_targets(spark, odd, empty):
     assert mixing.mix(empty, size, F.array("source"), {"a": 10}).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_mixture_passes_over_documents_that_do_not_fit(spark, seed):
+    # Documents of 300 to 500 words, and some that are larger than all that is wanted.
+    sizes = [300 + i * 37 % 201 for i in range(400)] + [200_000] * 40
+    docs = table(spark, [(i, "", "a") for i in range(len(sizes))]).withColumn("size", F.element_at(F.lit(sizes), (F.col("doc_id") + 1).cast("int")))
+    mixed = mixing.mix(docs, F.col("size"), F.array("source"), {"a": 80_000}, seed=seed)
+    rows = sorted(mixed.select(F.xxhash64(F.lit(seed), "doc_id"), "size", "copies").collect(), key=lambda r: r[0] % 2**64 >> 1)
+    left, taken = 80_000, []
+    for _, size, _ in rows:
+        taken.append(size <= left)
+        left -= size * taken[-1]
+    extra = [r.size for r, t in zip(rows, taken) if r.copies > t]
+    assert all(r.copies >= t for r, t in zip(rows, taken)) and len(extra) <= 1
+    assert abs(80_000 - sum(r.size * r.copies for r in rows)) <= min(left, 250)
+
+
 def components(count, pairs):
     root = list(range(count))
     for a, b in pairs * count:
