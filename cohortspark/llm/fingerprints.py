@@ -7,7 +7,9 @@ sketch found in a large one estimates containment without bias, however
 unequal the documents are.
 
 A text whose hashes all lie above the limit keeps its smallest one, so that
-short texts have a fingerprint too. A text with fewer words than a shingle has
+short texts have a fingerprint too. A longer text need not have kept that hash,
+so the fraction is large: of texts with 8 shingles, one in 256 has none below
+the limit. A text with fewer words than a shingle has
 one hash, of all its words. A text without words, or null, has an empty
 sketch; two empty sketches are alike, an empty and another one are not.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-SCALE = 8
+SCALE = 2
 LIMIT = -(1 << 63) + (1 << 64) // SCALE
 
 

@@ -297,8 +297,16 @@ def test_sketches(spark, odd, empty):
     a, b = (fingerprints.sketch(F.lit(t)) for t in (whole, part + " " + prose(5, 100)))
     near, size, union = spark.range(1).select(
         fingerprints.containment(a, b), F.size(a), fingerprints.merged(a, b) == fingerprints.sketch(F.lit(whole))).first()
-    assert 0.8 < near < 1 and abs(size - 750) < 120 and not union
+    assert 0.8 < near < 1 and abs(size - 6000 / fingerprints.SCALE) < 120 and not union
     found = odd.select("doc_id", fingerprints.fingerprint(fingerprints.sketch("text")).alias("f")).collect()
     prints = {r.doc_id: r.f for r in found}
     assert prints[1] == prints[2] == prints[3] == "" and prints[4] == prints[5] and prints[6] and prints[7] == prints[None]
     assert empty.select(fingerprints.sketch("text")).count() == 0
+
+
+def test_sketches_of_short_texts(spark):
+    words = prose(6, 3000).split()
+    parts = spark.createDataFrame([(" ".join(words[i : i + 12]),) for i in range(0, 3000, 25)], "text string")
+    whole = spark.range(1).select(fingerprints.sketch(F.lit(" ".join(words))).alias("whole"))
+    found = [r[0] for r in parts.crossJoin(whole).select(fingerprints.containment(fingerprints.sketch("text"), "whole")).collect()]
+    assert len(found) == 120 and sum(x == 1 for x in found) >= 116
