@@ -8,7 +8,8 @@ and a document's score is their mean weighted by the lines' lengths.
 
 Labels exist for documents only; in training, each line has the label of its
 document. Weights are fitted on a sample of at most ``sample`` labelled
-documents, chosen by a hash of their ids. Scoring reads every text whole and
+documents with at most ``lines`` lines in all, chosen by a hash of their ids.
+Scoring reads every text whole and
 nothing but the text.
 
 A text that is null, empty or blank scores 0. Without labels, every other text
@@ -32,6 +33,8 @@ KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\v\f\r", b".,;:'\"-?
 OWN = 1 + 2 * len(KINDS) + 2 + 1
 STEPS = 400
 SAMPLE = 6000
+#: About 100 MB of features, collected to the driver for training.
+LINES = 500_000
 
 
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,8 +108,11 @@ def fit(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray) -> tuple[n
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality") -> tuple[np.ndarray, np.ndarray]:
-    """Fit the model on up to ``sample`` of the documents that ``labels`` marks good (1) or bad (0)."""
+          label_col: str = "quality", lines: int = LINES) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the model on up to ``sample`` of the documents that ``labels`` marks good (1) or bad (0).
+
+    ``lines``: most lines of the sample in all; a document that would exceed it is left out whole.
+    """
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .where("id is not null and label in (0, 1)").orderBy(F.xxhash64("id"), "id", "label").limit(sample))
 
@@ -116,12 +122,21 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
             own = [features[a:b].astype(np.float32).tobytes() for a, b in zip(firsts, firsts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(own, pa.binary())], ["id", "label", "features"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select(
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    breaks = F.coalesce(F.length("text") - F.length(F.translate("text", "\n", "")), F.lit(0))
+    sizes = texts.join(F.broadcast(chosen), "id").groupBy(chosen["id"], "label").agg(F.sum(breaks + 1).alias("lines"))
+    kept, left = [], lines
+    for id_, label, size in sizes.orderBy(F.xxhash64("id"), "id", "label").collect():
+        if size <= left:
+            kept.append((id_, label))
+            left -= size
+    sampled = docs.sparkSession.createDataFrame(kept, chosen.schema)
+    rows = texts.join(F.broadcast(sampled), "id").select(
         F.xxhash64("id").alias("id"), "label", "text").mapInArrow(describe, "id long, label int, features binary").collect()
     rows.sort()
-    lines = [np.frombuffer(r["features"], np.float32).reshape(-1, 3 * OWN) for r in rows]
-    features = np.concatenate([np.zeros((0, 3 * OWN)), *lines])
-    return fit(features, np.cumsum([0, *map(len, lines)]), np.array([r["label"] for r in rows]))
+    found = [np.frombuffer(r["features"], np.float32).reshape(-1, 3 * OWN) for r in rows]
+    features = np.concatenate([np.zeros((0, 3 * OWN)), *found])
+    return fit(features, np.cumsum([0, *map(len, found)]), np.array([r["label"] for r in rows]))
 
 
 def score_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str = "text") -> DataFrame:

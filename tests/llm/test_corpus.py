@@ -254,6 +254,16 @@ def test_quality_of_held_out_documents(spark, odd, empty):
     assert quality.score_documents(empty, model).count() == 0
 
 
+def test_quality_sample_is_bounded_by_lines(spark, monkeypatch):
+    docs = table(spark, [(i, "\n".join(["Some words."] * (5000 if i % 4 == 0 else 10)), None) for i in range(40)])
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda features, firsts, labels: seen.append((len(features), len(labels))))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    quality.train(docs, labels, lines=400)
+    quality.train(docs, labels)
+    assert seen == [(300, 30), (50_300, 40)]
+
+
 def test_licenses(spark, odd, empty):
     header = licenses.TEMPLATES["GPL-3.0 header"]
     wrapped = "\n# ".join(header[i : i + 60] for i in range(0, len(header), 60))
