@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, work_dir
-from . import embeddings, licenses, minhash, mixing, packing, passages, quality, sharding, token_files
+from . import embeddings, licenses, minhash, mixing, packing, passages, quality, sharding, token_files, vector_codes, web_text
 
 #: One word: neither a space nor tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,3 +96,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in every document."""
     found = licenses.find_licenses(read(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = web_text.extract_text(read(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as 16 codes of 64 entries each, with the errors this leaves, by row and by label."""
+    return vector_codes.compress(read(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id").select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
