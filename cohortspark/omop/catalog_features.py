@@ -55,20 +55,23 @@ def condition_first_dates(
     )
 
 
-def medication_first_dates(
-    drug_exposure: DataFrame, concept: DataFrame, presets: Sequence[Preset]
+def medication_exposures(
+    drug_exposure: DataFrame, concept: DataFrame, presets: Sequence[Preset], columns: Sequence[str]
 ) -> DataFrame:
-    """First exposure date per (feature, person) for drug-term presets."""
+    """``feature, person_id`` and ``columns`` of each exposure, once for every drug-term preset that it matches."""
     c = concept.where(F.col("concept_id") != 0)
     feats = cut_lineage(tag_concepts_by_terms(c, {p.date_col: p.codes for p in presets}))
     feats = broadcast_if_small(feats.withColumnRenamed("concept_id", "__cid"))
-    de = drug_exposure.where(F.col("person_id").isNotNull()).select(
-        "person_id", "drug_concept_id", "drug_exposure_start_date"
-    )
-    joined = de.join(feats, de["drug_concept_id"] == feats["__cid"], "inner")
-    return joined.groupBy("feature", "person_id").agg(
-        F.min("drug_exposure_start_date").alias("entry_date")
-    )
+    de = drug_exposure.where(F.col("person_id").isNotNull()).select("person_id", "drug_concept_id", *columns)
+    return de.join(feats, de["drug_concept_id"] == feats["__cid"], "inner").select("feature", "person_id", *columns)
+
+
+def medication_first_dates(
+    drug_exposure: DataFrame, concept: DataFrame, presets: Sequence[Preset]
+) -> DataFrame:
+    """First exposure date per (feature, person) for drug-term presets."""
+    exposures = medication_exposures(drug_exposure, concept, presets, ["drug_exposure_start_date"])
+    return exposures.groupBy("feature", "person_id").agg(F.min("drug_exposure_start_date").alias("entry_date"))
 
 
 def lab_values(measurement: DataFrame, concept: DataFrame, presets: Sequence[Preset]) -> DataFrame:

@@ -26,6 +26,7 @@ from ..catalog import terms
 from ..catalog.presets import Preset
 from ..functions.codes import ICD9, ICD10, concept_match, icd_match, like_any
 from ..operators.codesets import tag_concepts_by_terms
+from ..operators.idsets import rows_with_ids
 from ..operators.joins import broadcast_if_small
 from ..session import cut_lineage
 
@@ -93,13 +94,13 @@ def coded_conditions(
 ) -> DataFrame:
     """Condition rows matching an ICD code set, with ``vocabulary_id``.
 
-    ``codes=None`` keeps every row whose source concept exists (any
-    vocabulary).
+    ``codes=None`` keeps every row whose source concept exists, whatever its
+    vocabulary, and adds no column.
     """
     co = condition_occurrence
     if codes is None:
         # 0 is "no matching concept", never a coded diagnosis.
-        return with_source_vocabulary(co.where(F.col("condition_source_concept_id") != 0), concept)
+        return rows_with_ids(co.where(F.col("condition_source_concept_id") != 0), "condition_source_concept_id", concept, "concept_id")
     patterns = _all_patterns([codes]) or []
     co = co.where(like_any(F.col("condition_source_value"), patterns))
     co = with_source_vocabulary(co, concept, [ICD9, ICD10])

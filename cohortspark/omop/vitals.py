@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.hierarchy import descendants_by_path
 from ..operators.joins import broadcast_if_small
+from ..session import cut_lineage
 
 # Measurement source values of systolic and diastolic pressure (LOINC and SNOMED).
 SYSTOLIC_CODES = ["8480-6", "8459-0", "271649006"]
@@ -106,6 +107,8 @@ def _hierarchy_measurements(measurement: DataFrame, cb_criteria: DataFrame, seed
 
 
 def _unit_names(concept: DataFrame, m: DataFrame) -> DataFrame:
+    """Add ``__unit_name``. The few rows of one vital sign are saved, so that ``measurement`` is read once for them and their units."""
+    m = cut_lineage(m.select("person_id", "measurement_date", "value_as_number", "unit_concept_id"))
     used = m.select(F.col("unit_concept_id").alias("concept_id")).where(
         F.col("concept_id").isNotNull()
     ).distinct()

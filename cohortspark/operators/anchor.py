@@ -8,6 +8,8 @@ Three joins cover every way a feature meets its cohort:
 * ``asof_join`` - per anchor, the latest event on or before it, the earliest
   on or after it, or the nearest.
 
+``running_extreme`` gives the least or greatest value in a window with an open end.
+
 Scale notes. ``anchor_window`` never joins on the person alone when both
 bounds are finite: anchors are exploded into the fixed-width day bins their
 window covers (bins a quarter of the window wide), events fall in exactly one
@@ -67,21 +69,20 @@ def _bound(anchor_date: Column, bound: Bound) -> Column | None:
     return F.date_add(anchor_date, int(bound))
 
 
-def day_bins(windows: DataFrame, events: DataFrame, date_col: str, bin_days: int, clip: bool) -> DataFrame:
-    """One row for each ``__bin`` of ``bin_days`` days that a window covers.
+def day_bins(windows: DataFrame, width: Column | int) -> DataFrame:
+    """One row for each ``__bin`` of ``width`` days that a window covers."""
+    low, high = (F.floor(F.unix_date(c) / width).cast("bigint") for c in ("date_range_start", "date_range_end"))
+    return windows.withColumn("__bin", F.explode(F.sequence(low, high)))
 
-    With ``clip`` bins before the first event and after the last are left out: a recorded end may
-    lie thousands of years ahead.
-    """
-    def bin_of(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / bin_days).cast("bigint")
 
-    low, high = bin_of(F.col("date_range_start")), bin_of(F.col("date_range_end"))
-    if clip:
-        earliest, latest = (events.select(bin_of(f(date_col))).scalar() for f in (F.min, F.max))
-        low, high = F.greatest(low, earliest), F.when(latest.isNotNull(), F.least(high, latest))
-    covered = windows.withColumns({"__low": low, "__high": high}).where("__high >= __low")
-    return covered.withColumn("__bin", F.explode(F.sequence("__low", "__high"))).drop("__low", "__high")
+#: Bin widths for recorded intervals, up to the longest that dates can span. An interval goes into the first
+#: class that is at least as wide as itself, where it covers one or two bins.
+INTERVAL_CLASSES = [16, 256, 4096, 65_536, 8_388_608]
+
+
+def interval_class() -> Column:
+    days = F.datediff("date_range_end", "date_range_start") + 1
+    return F.coalesce(*[F.when(days <= width, width) for width in INTERVAL_CLASSES])
 
 
 def anchor_window(
@@ -133,24 +134,28 @@ def anchor_window(
 
     if lo is not None and hi is not None:
         a = a.where(F.col("date_range_end") >= F.col("date_range_start"))
-        if bin_days is None:
+        if isinstance(start, int) and isinstance(end, int):
             # A quarter of the window: an anchor spans about five bins, and an
             # event meets anchors from a span only ~25% wider than the window.
-            if isinstance(start, int) and isinstance(end, int):
-                bin_days = max(1, -(-(end - start + 1) // 4))
-            else:
-                bin_days = 8
-        b = int(bin_days)
-        recorded = isinstance(start, str) or isinstance(end, str)
-        a_binned = day_bins(a, events, date_col, b, clip=recorded)
-        e_binned = events.where(ev_date.isNotNull()).withColumn(
-            "__bin", F.floor(F.unix_date(ev_date) / b).cast("bigint")
+            width = F.lit(bin_days or max(1, -(-(end - start + 1) // 4)))
+            a = a.withColumn("__width", width)
+            e_binned = events.withColumn("__width", width)
+        else:
+            # Recorded intervals differ in length, and a recorded end may lie thousands of years ahead.
+            # An event looks for them once in each length class in use, mostly one or two.
+            a = a.withColumn("__width", interval_class())
+            lengths = anchors.select(lo.alias("date_range_start"), hi.alias("date_range_end")).where("date_range_end >= date_range_start")
+            e_binned = events.withColumn("__width", F.explode(lengths.select(F.collect_set(interval_class())).scalar()))
+        a_binned = day_bins(a, F.col("__width"))
+        e_binned = e_binned.where(ev_date.isNotNull()).withColumn(
+            "__bin", F.floor(F.unix_date(ev_date) / F.col("__width")).cast("bigint")
         )
         if distinct:
-            e_binned = e_binned.repartition(person_col, "__bin").distinct()
+            e_binned = e_binned.repartition(person_col, "__width", "__bin").distinct()
         joined = e_binned.join(
             a_binned,
             (e_binned[person_col] == a_binned["anchor_pid"])
+            & (e_binned["__width"] == a_binned["__width"])
             & (e_binned["__bin"] == a_binned["__bin"])
             & (ev_date >= a_binned["date_range_start"])
             & (ev_date <= a_binned["date_range_end"]),
@@ -178,6 +183,42 @@ def anchor_window(
     return joined.select(*[events[c] for c in event_cols], *[a[c] for c in extra])
 
 
+def running_extreme(
+    events: DataFrame,
+    anchors: DataFrame,
+    start: Bound,
+    end: Bound,
+    kind: str,
+    *,
+    date_col: str,
+    val_col: str,
+    person_col: str = "person_id",
+    anchor_person_col: str = "person_id",
+    anchor_date_col: str = "anchor_date",
+) -> DataFrame:
+    """Least or greatest value (``kind``: ``min`` or ``max``) in a window with one open end.
+
+    ``(person, anchor_date, value)`` for each anchor that has events in its window. The events of a person are put in
+    order, one a day, and the extreme so far is carried along, from the past for an open start and from
+    the future for an open end. Pairing every anchor with all events on its open side would grow with both.
+    """
+    if (start is None) == (end is None):
+        raise ValueError("running_extreme needs exactly one bound")
+    extreme = F.min if kind == "min" else F.max
+    days = events.where(F.col(person_col).isNotNull() & F.col(date_col).isNotNull()).groupBy(
+        F.col(person_col).alias("__p"), F.col(date_col).alias("__d")).agg(extreme(val_col).alias("__v"))
+    bound = _bound(F.col(anchor_date_col), end if start is None else start)
+    points = anchors.select(F.col(anchor_person_col).alias("__p"), bound.alias("__d"), F.col(anchor_date_col).alias("anchor_date"))
+    points = points.where(F.col("__p").isNotNull() & F.col("__d").isNotNull()).distinct().withColumn("__anchor", F.lit(1))
+    both = days.withColumn("__anchor", F.lit(0)).unionByName(points, allowMissingColumns=True)
+    # Events come before anchors of the same day, as both ends of a window belong to it.
+    order = F.col("__d").asc() if start is None else F.col("__d").desc()
+    so_far = Window.partitionBy("__p").orderBy(order, "__anchor").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = both.withColumns({"__v": extreme("__v").over(so_far), "__seen": F.min("__anchor").over(so_far)})
+    return carried.where("__anchor = 1 and __seen = 0").groupBy(F.col("__p").alias(person_col), "anchor_date").agg(
+        extreme("__v").alias(val_col))
+
+
 def asof_join(
     events: DataFrame,
     anchors: DataFrame,

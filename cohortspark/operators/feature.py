@@ -94,6 +94,11 @@ def event_feature(
             anchor_person_col=anchor_person_col, anchor_date_col=anchor_date_col,
         ).select(*df.columns, "anchor_pid", "anchor_date", F.col("anchor_date").alias("date_range_start"))
         kind = "all"
+    elif kind in ("min", "max") and has_range and None in anchor_range and val_col is not None:
+        df = anchor_ops.running_extreme(
+            df, anchor, *anchor_range, kind, date_col=date_col, val_col=val_col, person_col=person_col,
+            anchor_person_col=anchor_person_col, anchor_date_col=anchor_date_col)
+        kind = "all"
     elif has_range:
         start, end = anchor_range
         df = anchor_ops.anchor_window(

@@ -143,9 +143,11 @@ def _med_terms():
             yield (p.date_col, term.lower())
 
 
+MEDICATION_TERM_VALUES = _values(_med_terms())
+
 MEDICATION_PRESET_FIRST_DATES_SQL = f"""
 WITH terms(feature, term) AS (VALUES
-    {_values(_med_terms())}),
+    {MEDICATION_TERM_VALUES}),
 feats AS (SELECT DISTINCT c.concept_id, terms.feature FROM concept c
           JOIN terms ON lower(c.concept_name) LIKE '%' || terms.term || '%'
           WHERE c.concept_id <> 0)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..functions.schema import conform_schema, spark_type
 
-#: Stands for a quoted empty field while reading; text never holds it otherwise.
+#: Stands for a quoted empty field while reading. Text made up of this character alone is written with one more of it.
 _EMPTY = "\x01"
 _CSV_OPTIONS = {
     "header": "true",
@@ -48,6 +48,8 @@ def write_extract(
     caller's explicit choice) replaces the earlier extract there.
     ``partition_by`` splits the extract into sub-folders by those columns.
     """
+    alone = {f.name: F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, T.StringType)}
+    df = df.withColumns({n: F.when(c.rlike(rf"^{_EMPTY}+\z"), F.concat(c, F.lit(_EMPTY))).otherwise(c) for n, c in alone.items()})
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -77,7 +79,7 @@ def read_extract(
         reader = reader.option(key, value)
     df = reader.option("emptyValue", _EMPTY).option("mode", "FAILFAST").csv(folder)
     texts = [f.name for f in struct.fields if isinstance(f.dataType, T.StringType)]
-    df = df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
+    df = df.withColumns({c: F.regexp_replace(F.col(c), rf"^{_EMPTY}({_EMPTY}*)\z", "$1") for c in texts})
     if as_text:
         # Text that should be a date must be an ISO date; reject anything else
         # before the cast so a malformed field never becomes null.

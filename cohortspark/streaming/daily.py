@@ -10,17 +10,16 @@ the daily tables current:
   backfilled day must still count however late it arrives. Every micro-batch
   emits the (person, day) rows it changed (update mode).
 * ``stream_last_encounter`` merges batches of health-record rows into a
-  person-keyed table where dates only move later. Each batch writes a new
-  version of the table (the previous version full-outer-joined with the
-  batch's per-person maxima), so a reader always sees a complete table and a
-  replayed batch rewrites the same version from the same predecessor.
+  person-keyed table where dates only move later. Each batch is reduced to its
+  latest date per person first.
 
 Each micro-batch's output is written to a new attempt folder under
 ``<table>/batch_id=<n>``; a batch re-run after a failure writes the same rows
 again, and readers take the newest finished attempt of each batch, so output
 is exactly once even though the sink is plain Parquet and nothing is ever
-deleted. The daily tables are read back by ``current_rows`` (latest batch per
-key), the encounter table by ``read_merged`` (newest version).
+deleted. Every ``MERGE_EVERY`` batches the jobs merge the table into a snapshot,
+one row per key. A read takes the newest snapshot and the few batches after
+it, however long the job has been running.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,13 +86,15 @@ def _attempt_dir(folder: str) -> str:
     return os.path.join(folder, f"attempt={time.time_ns():020d}{uuid.uuid4().hex[:8]}")
 
 
-def _batch_writer(table: str):
+def _batch_writer(table: str, merge: Merge):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes a new attempt beside the old one; replays
         # are deterministic, so any finished attempt holds the same rows and
         # readers take the newest. Nothing is ever deleted.
         target = _attempt_dir(os.path.join(table, f"batch_id={batch_id}"))
         batch.write.mode("errorifexists").parquet(target)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            compact(batch.sparkSession, table, merge=merge)
 
     return write
 
@@ -140,67 +142,66 @@ def _snapshots(table: str) -> str:
     return table.rstrip("/") + "_snapshots"
 
 
-def _committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    return sorted(
-        int(name.split("=", 1)[1])
-        for name in committed_subdirs(spark, folder)
-        if name.startswith(prefix + "=")
-    )
+#: Batches after which a job merges them into a new snapshot. Writing one costs the whole table, so not every batch does.
+MERGE_EVERY = 16
 
+#: Makes one row per key out of a table's rows, which carry the ``batch_id`` that wrote them.
+Merge = Callable[[DataFrame], DataFrame]
 
-def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Latest written row per key of an update table (the table as of now).
 
-    Reads the newest snapshot, if any, plus only the batches written after it.
-    """
-    snaps = _committed_numbers(spark, _snapshots(table), "upto")
-    upto = snaps[-1] if snaps else None
-    log = _read_batches(spark, table, after=upto)
-    if upto is not None:
-        snap = spark.read.parquet(os.path.join(_snapshots(table), f"upto={upto}"))
-        snap = snap.withColumn("batch_id", F.lit(upto).cast("bigint"))
-        log = snap if log is None else log.unionByName(snap)
-    if log is None:
+def latest_batch(*keys: str) -> Merge:
+    """The row that the latest batch wrote for each key."""
+    return lambda rows: top_one(rows, list(keys), [F.col("batch_id").desc()]).drop("batch_id")
+
+
+def latest_date(rows: DataFrame) -> DataFrame:
+    """Each person's latest date."""
+    return rows.groupBy("person_id").agg(F.max("encounter_date").alias("encounter_date"))
+
+
+def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Latest written row per key of an update table (the table as of now)."""
+    return _merged(spark, table, latest_batch(*keys))
+
+
+def _merged(spark: SparkSession, table: str, merge: Merge, upto: int | None = None) -> DataFrame:
+    """The table as of now, or of batch ``upto``: the newest snapshot merged with the batches after it."""
+    snapshots = {n: path for n, path in _finished_attempts(spark, _snapshots(table), "upto").items() if upto is None or n <= upto}
+    last = max(snapshots, default=None)
+    rows = _read_batches(spark, table, after=last, upto=upto)
+    if last is not None:
+        snapshot = spark.read.parquet(snapshots[last]).withColumn("batch_id", F.lit(last).cast("bigint"))
+        rows = snapshot if rows is None else rows.unionByName(snapshot)
+    if rows is None:
         raise FileNotFoundError(f"no finished batch under {table}")
-    return top_one(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
+    return merge(rows)
 
 
-def compact(spark: SparkSession, table: str, keys: list[str]) -> int | None:
+def compact(spark: SparkSession, table: str, keys: list[str] | None = None, merge: Merge | None = None) -> int | None:
     """Write the current rows as a snapshot covering every finished batch.
 
-    Later reads start from the snapshot instead of the whole batch log. The
-    batch folders stay where they are; removing those the snapshot covers
-    is left to whoever owns the storage. Returns the last batch covered.
+    Rows are merged by ``merge``, or else the latest row for ``keys`` counts. The batch folders stay where they are;
+    removing those the snapshot covers is left to whoever owns the storage. Returns the last batch covered.
     """
-    batches = sorted(_finished_attempts(spark, table, "batch_id"))
-    if not batches:
-        return None
-    upto = batches[-1]
-    snaps = _committed_numbers(spark, _snapshots(table), "upto")
-    if upto in snaps:
-        return upto
-    prev = max((n for n in snaps if n < upto), default=None)
-    log = _read_batches(spark, table, after=prev, upto=upto)
-    if prev is not None:
-        snap = spark.read.parquet(os.path.join(_snapshots(table), f"upto={prev}"))
-        snap = snap.withColumn("batch_id", F.lit(prev).cast("bigint"))
-        log = snap if log is None else log.unionByName(snap)
-    rows = top_one(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
-    rows.write.mode("errorifexists").parquet(os.path.join(_snapshots(table), f"upto={upto}"))
+    upto = max(_finished_attempts(spark, table, "batch_id"), default=None)
+    if upto is not None and upto not in _finished_attempts(spark, _snapshots(table), "upto"):
+        rows = _merged(spark, table, merge or latest_batch(*keys), upto)
+        # A crash may leave an unfinished snapshot behind, so each attempt has a folder of its own.
+        rows.write.mode("errorifexists").parquet(_attempt_dir(os.path.join(_snapshots(table), f"upto={upto}")))
     return upto
 
 
 def run_update_stream(
     aggregated: DataFrame, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start an update-mode stream that logs changed rows per batch into ``table``.
+    """Start an update-mode stream that logs changed rows per person, day and batch into ``table``.
 
     With ``every`` (e.g. ``"5 minutes"``) the query keeps running and picks up
     new files at that interval; without it, it consumes what is there and stops.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table))
+        .foreachBatch(_batch_writer(table, latest_batch("person_id", "date")))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -314,21 +315,20 @@ ENCOUNTER_SOURCES = [
 
 def _write_latest(table: str):
     """Write each batch as one row per person, its latest date; output grows with the batch alone."""
-    write = _batch_writer(table)
+    write = _batch_writer(table, latest_date)
 
     def reduce_(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.where(F.col("person_id").isNotNull()).groupBy("person_id")
-        write(latest.agg(F.max("encounter_date").alias("encounter_date")), batch_id)
+        write(latest_date(batch.where(F.col("person_id").isNotNull())), batch_id)
 
     return reduce_
 
 
-def read_merged(spark: SparkSession, table: str, out_col: str) -> DataFrame:
-    """The current person-keyed table: each person's latest date over all finished batches."""
-    batches = _read_batches(spark, table)
-    if batches is None:
+def last_encounters(spark: SparkSession, table: str, out_col: str = "last_medical_encounter_entry_date") -> DataFrame:
+    """The current person-keyed table: each person's latest date."""
+    try:
+        return _merged(spark, table, latest_date).withColumnRenamed("encounter_date", out_col)
+    except FileNotFoundError:
         return spark.createDataFrame([], f"person_id bigint, {out_col} date")
-    return batches.groupBy("person_id").agg(F.max("encounter_date").alias(out_col))
 
 
 def stream_last_encounter(
@@ -336,10 +336,10 @@ def stream_last_encounter(
 ) -> DataFrame:
     """Merge new health-record batches into a person-keyed latest-encounter table.
 
-    Each micro-batch is reduced to one row per person (its latest date) and
-    kept; the table is the maximum over the batches, so a new person is
-    inserted and an existing person's date only moves later. Taking a maximum is idempotent, so replaying a batch after a
-    restart changes nothing.
+    Each micro-batch is reduced to one row per person (its latest date), and
+    every few batches are merged into the table: a new person is inserted, an
+    existing person's date only moves later. Taking a maximum is idempotent,
+    so replaying a batch after a restart changes nothing.
     """
     out = out_dir or _default_dir(
         spark, "last_encounter", data_dir, [name for name, _, _ in ENCOUNTER_SOURCES]
@@ -353,7 +353,6 @@ def stream_last_encounter(
         s = s.select("person_id", F.col(date_col).alias("encounter_date"))
         parts = s if parts is None else parts.unionByName(s)
     table = os.path.join(out, "table")
-    out_col = "last_medical_encounter_entry_date"
     q = (
         parts.writeStream.foreachBatch(_write_latest(table))
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
@@ -361,4 +360,4 @@ def stream_last_encounter(
         .start()
     )
     q.awaitTermination()
-    return read_merged(spark, table, out_col)
+    return last_encounters(spark, table)

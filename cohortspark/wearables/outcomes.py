@@ -27,7 +27,7 @@ def activity_around_stays(stays: DataFrame, days: DataFrame, window_days: int =
         window("before", F.date_sub("visit_start_date", window_days), F.date_sub("visit_start_date", 1)),
         window("after", F.date_add("discharge_date", 1), F.date_add("discharge_date", window_days)),
     ))).select(*stays.columns, "__w.*")
-    binned = day_bins(windows, days, "date", BIN_DAYS, clip=False)
+    binned = day_bins(windows, BIN_DAYS)
     dated = days.withColumn("__bin", F.floor(F.unix_date("date") / BIN_DAYS).cast("bigint"))
     near = dated.join(binned, ["person_id", "__bin"]).where("date between date_range_start and date_range_end")
     by_day = near.groupBy(*stays.columns, "side", "date").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("n"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from . import activity
+from . import activity, subday
 from .sleep import daily_sleep
 
 MEASURES = [
@@ -29,9 +29,7 @@ def day_panel(
     measures = [
         activity.daily_activity(activity_summary).select("person_id", "date", "steps"),
         activity.wear_time(steps),
-        activity.wear_minutes_hr(heart_rate),
-        activity.daily_hr(heart_rate),
-        activity.sdann(heart_rate).withColumnRenamed("sdann_date", "date"),
+        subday.heart_rate_day(heart_rate),
         activity.bout_cadence(steps).withColumnRenamed("bout_cadence_date", "date"),
         activity.resting_hr(steps, heart_rate),
         daily_sleep(sleep_daily_summary).where("is_main_sleep").select("person_id", "date", "minute_asleep"),

@@ -11,9 +11,10 @@ from cohortspark.functions.codes import icd_match, like_any, term_match
 from cohortspark.functions.schema import SchemaError, check_schema, conform_schema
 from cohortspark.omop import clinical, person_attributes, vitals
 from cohortspark.omop.phenotypes import heart_failure
-from cohortspark.operators.anchor import anchor_members, anchor_window, asof_join, day_bins
+from cohortspark.operators.anchor import anchor_members, anchor_window, asof_join, day_bins, interval_class
 from cohortspark.operators.feature import event_feature
 from cohortspark.operators.hierarchy import descendants_by_path, descendants_by_closure
+from cohortspark.operators.idsets import rows_with_ids
 from cohortspark.operators.rank import quantile_by_index
 from cohortspark.operators.reduce import reduce_first
 
@@ -65,23 +66,71 @@ def test_window_column_bound_null_matches_nothing(spark):
     assert anchor_window(ev, an, "anchor_date", "e", date_col="d").count() == 0
 
 
-def test_far_future_end_covers_only_days_with_events(spark):
+def test_far_future_end_covers_two_bins(spark):
     kind = "person_id long, anchor_date date, stop date"
     stays = spark.createDataFrame([(1, dt.date(2020, 1, 1), dt.date(9999, 12, 31)), (1, dt.date(9000, 1, 1), dt.date(9999, 12, 31))], kind)
     events = spark.createDataFrame([(1, dt.date(2019, 12, 31)), (1, dt.date(2020, 1, 1)), (1, dt.date(2020, 2, 1))], "person_id long, day date")
-    windows = stays.selectExpr("anchor_date as date_range_start", "stop as date_range_end")
-    assert 1 <= day_bins(windows, events, "day", 8, clip=True).count() <= 5
-    assert day_bins(windows, events.limit(0), "day", 8, clip=True).count() == 0
+    windows = stays.selectExpr("anchor_date as date_range_start", "stop as date_range_end").withColumn("width", interval_class())
+    assert day_bins(windows, F.col("width")).count() <= 4
     found = anchor_window(events, stays, 0, "stop", date_col="day")
     assert sorted(r["day"] for r in found.collect()) == [dt.date(2020, 1, 1), dt.date(2020, 2, 1)]
+    assert anchor_window(events, stays.limit(0), 0, "stop", date_col="day").count() == 0
 
 
-def test_two_anchors_sharing_an_event_give_one_row_each(spark):
-    ev = spark.createDataFrame([(1, day(0), 5.0)], EVENTS)
-    an = spark.createDataFrame([(1, day(-3)), (1, day(3))], ANCHORS)
-    out = event_feature(ev, date_col="d", val_col="v", aggregate="first", anchor=an,
-                        anchor_range=[-30, 30])
-    assert out.count() == 2
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(st.tuples(st.integers(1, 2), st.integers(-400, 400)), max_size=40),
+       stays=st.lists(st.tuples(st.integers(1, 2), st.integers(-300, 300), st.sampled_from([-1, 0, 3, 15, 16, 40, 300, 5000])), max_size=8))
+def test_recorded_intervals_match_brute_force(spark, events, stays):
+    ev = spark.createDataFrame([(p, day(d), 0.0) for p, d in events], EVENTS)
+    an = spark.createDataFrame([(p, day(a), day(a + n)) for p, a, n in stays], "person_id long, anchor_date date, stop date")
+    found = anchor_window(ev, an, "anchor_date", "stop", date_col="d").collect()
+    want = [(p, d, a, a + n) for p, d in events for q, a, n in stays if p == q and a <= d <= a + n]
+    assert sorted((r["person_id"], *((r[c] - D0).days for c in ("d", "anchor_date", "date_range_end"))) for r in found) == sorted(want)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(st.tuples(st.integers(1, 2), st.integers(-20, 20), st.one_of(st.none(), st.integers(0, 9))), max_size=30),
+       anchors=st.lists(st.tuples(st.integers(1, 3), st.integers(-20, 20)), max_size=6),
+       window=st.sampled_from([(None, 0), (None, -3), (0, None), (5, None)]), kind=st.sampled_from(["min", "max"]))
+def test_extremes_of_open_windows_match_brute_force(spark, events, anchors, window, kind):
+    ev = spark.createDataFrame([(p, day(d), None if v is None else float(v)) for p, d, v in events], EVENTS)
+    an = spark.createDataFrame([(p, day(a)) for p, a in anchors], ANCHORS)
+    found = event_feature(ev, date_col="d", val_col="v", aggregate=kind, anchor=an, anchor_range=window)
+    assert found.columns == ["person_id", "anchor_date", "v"]
+    low, high = window
+    want = {}
+    for q, a in anchors:
+        inside = [v for p, d, v in events if p == q and (low is None or d >= a + low) and (high is None or d <= a + high)]
+        if inside:
+            values = [v for v in inside if v is not None]
+            want[q, a] = (min if kind == "min" else max)(values) if values else None
+    assert {(r["person_id"], (r["anchor_date"] - D0).days): r["v"] for r in found.collect()} == want
+
+
+def test_open_window_extremes_pair_no_events(spark):
+    """One pass over a person's days: no join of anchors with events."""
+    ev, an = spark.createDataFrame([(1, D0, 1.0)], EVENTS), spark.createDataFrame([(1, D0)], ANCHORS)
+    found = event_feature(ev, date_col="d", val_col="v", aggregate="max", anchor=an, anchor_range=[None, 0])
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("most", [16_384, 3])
+def test_rows_with_ids(spark, most):
+    ids = [0, 1, -1, 63, 64, 65, 32_767, 32_768, 32_769, -32_768, 2**31, 2**40, -(2**40)]
+    keys = sorted({i + k for i in ids for k in (-1, 0, 1)})
+    df = spark.createDataFrame([(k,) for k in [*keys, None, 1]], "k long")
+    known = spark.createDataFrame([(i,) for i in [*ids, None, 1]], "id long")
+    found = rows_with_ids(df, "k", known, "id", max_bitmaps=most)
+    assert sorted(r[0] for r in found.collect()) == sorted([*(k for k in keys if k in ids), 1])
+
+
+def test_conditions_of_a_full_vocabulary_are_not_shuffled(spark):
+    concept = spark.range(1, 10_000_001).select(F.col("id").alias("concept_id"), F.lit("ICD10CM").alias("vocabulary_id"))
+    rows = spark.range(9_999_999, 10_000_003).selectExpr(
+        "1L person_id", "date'2020-01-01' condition_start_date", "'I10' condition_source_value", "id condition_source_concept_id")
+    found = clinical.conditions(rows, concept, None)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and found.count() == 2
 
 
 @pytest.mark.parametrize("direction,expected", [("backward", -2), ("forward", 2), ("nearest", 2)])

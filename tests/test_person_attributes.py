@@ -89,4 +89,4 @@ def test_survey_answers(spark):
     assert out[0].asDict().keys() == {"person_id", "smoking_survey_question", "smoking_survey_response",
                                       "smoking_entry_date"}
     long = {(r["feature"], r["person_id"]) for r in surveys.all_survey_answers(ds).collect()}
-    assert long == {("smoking", 1), ("income", 1)}
+    assert long == {("smoking_entry_date", 1), ("income_entry_date", 1)}

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cohortspark.plans import (
-    cohort, conditions, encounters, features, labs, person, presets, vitals, wearables,
+    cohort, conditions, encounters, features, labs, person, presets, studies, vitals, wearables,
 )
 
 from .conftest import sf_dir
@@ -47,6 +47,9 @@ def test_plan_shape(spark, job):
     (presets.procedure_preset_dates, "procedure_date", 1),
     (presets.sleep_preset_segments, "duration_in_min", 1),
     (presets.hospitalization_preset_dates, "condition_status_concept_id", 2),
+    (vitals.heights, "value_as_number", 0),
+    (vitals.weights, "value_as_number", 0),
+    (studies.wearable_day_panel, "heart_rate_value", 2),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_scans_of_large_tables(spark, job, column, scans):
     plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.plans import conditions, extracts, encounters, wearables
+from cohortspark.sources.extract import read_extract, write_extract
 from cohortspark.streaming import daily
 
 from .conftest import rows_of, sf_dir
@@ -97,6 +98,15 @@ def test_extract_round_trip(spark, folder):
     assert loaded == want
 
 
+def test_extract_keeps_any_text(spark):
+    texts = ["", None, "\x01", "\x01\x01", "a\x01", "\x01\n", " ", '"', ",", "a\r\nb", "\\"]
+    folder = os.path.join(tempfile.mkdtemp(), "extract")
+    write_extract(spark.createDataFrame(list(enumerate(texts)), "n int, t string"), folder)
+    for as_text in (True, False):
+        found = read_extract(spark, folder, {"n": "int", "t": "string"}, as_text).collect()
+        assert [t for _, t in sorted(map(tuple, found))] == texts
+
+
 def test_extract_load_fails_on_bad_values(spark):
     folder = tempfile.mkdtemp()
     # Made-up extract shard with a person id that is not a number.
@@ -158,6 +168,31 @@ def test_running_stream_picks_up_new_files(spark):
     assert got == rows_of(wearables.wear_time(spark, src))
 
 
+def test_encounters_are_merged_into_a_snapshot(spark, monkeypatch):
+    """A read takes the newest snapshot and the batches after it, not all batches."""
+    monkeypatch.setattr(daily, "MERGE_EVERY", 4)
+    src = sf_dir("sf0.01")
+    tmp = tempfile.mkdtemp()
+    data_dir, out = os.path.join(tmp, "landing"), os.path.join(tmp, "out")
+    for name, _, _ in daily.ENCOUNTER_SOURCES:
+        table_dir = os.path.join(data_dir, f"{name}.parquet")
+        os.makedirs(table_dir)
+        _split_table(src, name, table_dir, 6)
+    found = daily.stream_last_encounter(spark, data_dir, out_dir=out, files_per_batch=1)
+    assert rows_of(found) == rows_of(encounters.encounter_last(spark, src))
+    read = {f.split("/out/", 1)[1].split("/attempt=")[0] for f in found.inputFiles()}
+    assert read == {"table_snapshots/upto=3", "table/batch_id=4", "table/batch_id=5"}
+
+
+def test_unfinished_snapshot_is_written_again(spark):
+    table = os.path.join(tempfile.mkdtemp(), "table")
+    for batch, date in enumerate(["2020-01-02", "2020-01-01"]):
+        daily._write_latest(table)(spark.sql(f"select 1L person_id, date'{date}' encounter_date"), batch)
+    os.makedirs(os.path.join(table + "_snapshots", "upto=1", "attempt=0"))
+    assert daily.compact(spark, table, merge=daily.latest_date) == 1
+    assert [str(r[1]) for r in daily.last_encounters(spark, table).collect()] == ["2020-01-02"]
+
+
 def test_encounter_merge_replay_changes_nothing(spark):
     src = sf_dir("sf0.01")
     tmp = tempfile.mkdtemp()

@@ -6,7 +6,7 @@ import pytest
 
 from cohortspark.omop.surveys import latest_answers
 from cohortspark.operators.feature import event_feature
-from cohortspark.plans import studies
+from cohortspark.plans import episodes, studies
 from cohortspark.wearables.outcomes import activity_around_stays, baseline_steps, condition_followup
 from cohortspark.wearables.panel import day_panel
 
@@ -17,6 +17,10 @@ JOBS = [
     (studies.wearable_day_panel, studies.WEARABLE_DAY_PANEL_SQL),
     (studies.activity_around_hospital_stay, studies.ACTIVITY_AROUND_HOSPITAL_STAY_SQL),
     (studies.activity_condition_followup, studies.ACTIVITY_CONDITION_FOLLOWUP_SQL),
+    (episodes.condition_incidence, episodes.CONDITION_INCIDENCE_SQL),
+    (episodes.condition_survival, episodes.CONDITION_SURVIVAL_SQL),
+    (episodes.medication_eras, episodes.MEDICATION_ERAS_SQL),
+    (episodes.hospital_readmissions, episodes.HOSPITAL_READMISSIONS_SQL),
 ]
 DAY = date(2020, 3, 1)
 
