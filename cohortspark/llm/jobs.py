@@ -80,7 +80,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages of 400 bytes or more that occur elsewhere too."""
     cut = passages.remove_repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .groups import deal_blocks
+from .groups import deal_blocks, rows_with_keys
 from .texts import bounded, joined, mix, random_words, utf8
 
 #: Contexts in one block of an index.
@@ -170,12 +170,12 @@ def remove_repeated_passages(docs: DataFrame, least: int = 400, id_col: str = "d
 
     every = cut_lineage(texts.mapInArrow(find, "_row long, first int, last int, anchor long, content long"))
     # Most text is unique; all that follows leaves it aside.
-    recurring = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
-    found = cut_lineage(every.join(recurring, "anchor", "left_semi"))
+    recurring = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = cut_lineage(rows_with_keys(every, ["anchor"], recurring, every.count()))
     distinct = found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("_row", "first", "last")).alias("at"))
-    copied = distinct.where("copies > 1").select("anchor", "content")
-    whole = found.join(copied, ["anchor", "content"], "left_semi").select("_row", "first", "last")
+    copied = distinct.where("copies > 1").select("anchor", "content", F.col("copies").alias("n"))
+    whole = rows_with_keys(found, ["anchor", "content"], copied, found.count()).select("_row", "first", "last")
     varied = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("cluster_rows"), F.min("copies").alias("_least")).where(
         "cluster_rows > 1 and _least = 1").drop("_least")
     unsure = cut_lineage(distinct.join(varied, "anchor").select(
@@ -184,10 +184,10 @@ def remove_repeated_passages(docs: DataFrame, least: int = 400, id_col: str = "d
     kept = ("first", "cluster", "id", "cluster_rows", "alone")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            wanted = batch.column("wanted")
+        for batch in bounded(batches, text_col):
+            wanted = batch.column("_wanted")
             rows = pc.list_parent_indices(wanted)
-            items, all_texts = wanted.flatten(), utf8(batch.column("text"))
+            items, all_texts = wanted.flatten(), utf8(batch.column(text_col))
             part = {c: items.field(items.type.get_field_index(c)) for c in ("first", "last", "cluster", "id", "cluster_rows", "alone")}
             cut = [all_texts[r][a : b + least] for r, a, b in zip(*(x.to_pylist() for x in (rows, part["first"], part["last"])))]
             yield pa.RecordBatch.from_arrays(
@@ -204,8 +204,9 @@ def remove_repeated_passages(docs: DataFrame, least: int = 400, id_col: str = "d
         return pa.table({"_row": table.column("_row").to_numpy()[text], "first": (start + first).astype(np.int32),
                          "last": (start + last).astype(np.int32)})
 
-    wanted = unsure.groupBy("_row").agg(F.collect_list(F.struct("first", "last", "cluster", "id", "cluster_rows", "alone")).alias("wanted"))
-    pieces = texts.join(wanted, "_row").mapInArrow(
+    wanted = unsure.groupBy("_row").agg(F.collect_list(F.struct("first", "last", "cluster", "id", "cluster_rows", "alone")).alias("_wanted"))
+    # All columns go along, as in the last join, so that both read one shuffle of the texts.
+    pieces = keyed.join(wanted, "_row").mapInArrow(
         cut_out, "_row long, first int, cluster long, id long, cluster_rows long, alone boolean, context binary")
     partly = deal_blocks(pieces, BLOCK_CONTEXTS, unsure.count()).groupBy("_task").applyInArrow(index, "_row long, first int, last int")
     marks = whole.union(partly).groupBy("_row").agg(F.collect_list(F.struct("first", "last")).alias("_marks"))

@@ -46,11 +46,14 @@ class Encoder:
         return [b"".join(map(self.kept.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words by stem and closing marks: no token spans a letter and the mark after it."""
+        """Encode new words by stem and closing marks: no token spans a letter and the mark after it.
+
+        Lower-casing may end a letter in a combining dot, which can share a token with a mark; such words stay whole.
+        """
         cut = []
         for word in words:
             stem = word.rstrip(CLOSING)
-            cut.append((stem, word[len(stem):]) if stem and stem[-1].isalpha() else (word, ""))
+            cut.append((stem, word[len(stem):]) if stem and stem[-1].lower().isalpha() else (word, ""))
         parts = {part for pair in cut for part in pair}
         if len(self.stems) + len(parts) > KEPT_STEMS:
             self.stems = {"": b""}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortspark.llm import (
-    embeddings, fingerprints, groups, jobs, licenses, minhash, mixing, packing, passages, quality, sharding, token_files,
+    embeddings, fingerprints, groups, jobs, licenses, minhash, mixing, order, packing, passages, quality, sharding, token_files, tokens,
 )
 
 SCHEMA = "doc_id long, text string, source string, copies string, shard string"
@@ -61,6 +61,15 @@ def test_token_files_round_trip(spark, odd, empty, scratch_dir):
     assert token_files.read_token_files(spark, folder + "-empty").count() == 0
 
 
+def test_ids_of_random_text_are_those_of_the_tokenizer():
+    draw = random.Random(11)
+    letters = "abİIıéßǅΣς가あ中'’.,;:!?%&*$#()-_ \n\t\x00\u0307\u0301\u200d0129ZÅﬁ"
+    texts = ["".join(draw.choice(letters) for _ in range(draw.randrange(1, 14))) for _ in range(20_000)] + ["AKİ.", "AKİ.,", "İ!"]
+    own = tokens.Encoder(jobs.tokenizer_file()).encode(texts)
+    plain = Tokenizer.from_file(jobs.tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+    assert [t for t, a, b in zip(texts, own, plain) if np.frombuffer(a, "<u4").tolist() != b.ids] == []
+
+
 def test_best_two_fit_replaces_the_smallest_piece():
     # 6 + 3 leaves a gap of 1; in place of the 3, 2 + 2 fill the sequence.
     sequence, offset = packing.best_two_fit(np.array([6, 3, 2, 2]), 10)
@@ -196,6 +205,26 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch, block):
     assert [(r.n_links, r.component_id) for r in found] == [(links[i], c) for i, c in enumerate(components(66, pairs))]
 
 
+def test_vectors_with_much_in_common_are_not_all_compared(spark, monkeypatch):
+    """10,000 vectors with a mean cosine of 0.5, and 200 planted pairs above 0.98."""
+    draw = np.random.default_rng(8)
+    vectors = draw.standard_normal((10_000, 64)) + draw.standard_normal(64)
+    vectors[200:400] = vectors[:200] + 0.1 * draw.standard_normal((200, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert abs((unit[:2000] @ unit[:2000].T).mean() - 0.5) < 0.1 and ((unit[:200] * unit[200:400]).sum(axis=1) > 0.98).all()
+    clusters = []
+
+    def counted(members, *rest):
+        clusters.append(members.groupBy("cluster").count().selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return groups.compare_blocks(members, *rest)
+
+    monkeypatch.setattr(embeddings, "compare_blocks", counted)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.id: (r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(rows).collect()}
+    assert clusters[0] < 0.02 * 10_000**2 / 2
+    assert sum(found[i] == found[i + 200] == (1, i) for i in range(200)) >= 198 and sum(n for n, _ in found.values()) <= 400
+
+
 @pytest.mark.parametrize("least", [9, 12, 30])
 def test_run_length_index_equals_brute_force(least):
     draw = random.Random(least)
@@ -226,6 +255,14 @@ def test_repeated_passages_equal_brute_force(spark, odd, empty, monkeypatch, blo
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_rows_with_common_and_rare_keys(spark):
+    rows = spark.range(5000).selectExpr("id", "case when id % 2 = 0 then 7 when id < 100 then id end as k")
+    counted = rows.groupBy("k").agg(F.count("*").alias("n")).where("k = 7 or k % 3 = 0")
+    found = groups.rows_with_keys(rows, ["k"], counted, 5000)
+    assert found.columns == ["id", "k"]
+    assert sorted(r.id for r in found.collect()) == sorted(i for i in range(5000) if i % 2 == 0 or i < 100 and i % 3 == 0 or i == 7)
+
+
 def test_marginals_equal_enumeration():
     scores, moves = np.array([0.5, -1.0, 2.0, 0.3]), np.array([[0.2, -0.4], [0.1, 0.9]])
     weight = {}
@@ -314,6 +351,27 @@ def test_sketches(spark, odd, empty):
     assert empty.select(fingerprints.sketch("text")).count() == 0
 
 
+def test_merged_sketches_are_those_of_all_shingles(spark):
+    # Lists of words stand for documents, so that no shingle spans two of them.
+    for n, m in ((1, 1), (1, 5), (2, 3), (3, 300)):
+        a, b = prose(n, 4 + n).split(), prose(90 + m, 4 + m).split()
+        shingles = {" ".join(w[i : i + 5]) for w in (a, b) for i in range(len(w) - 4)}
+        both, *each = spark.range(1).select(
+            fingerprints.merged(*(fingerprints.sketch(F.lit(" ".join(w))) for w in (a, b))),
+            *[fingerprints.sketch(F.lit(s))[0] for s in sorted(shingles)]).first()
+        low = sorted(h for h in set(each) if h < fingerprints.LIMIT)
+        assert both == (low or [min(each)])
+
+
+def test_each_row_is_followed_by_the_next(spark, odd, empty):
+    taken = {"ahead": lambda text, n_chars: F.concat(F.left(text, F.lit(50)), F.lit("|"), n_chars)}
+    found = order.with_following(odd, taken).collect()
+    rows = sorted(((r.doc_id is None, r.doc_id or 0, r.text or "") for r in odd.collect()))
+    want = [(None if missing else i, text, f"{after[2][:50]}|{len(text)}") for (missing, i, text), after in zip(rows, rows[1:] + rows[:1])]
+    assert sorted(((r.id, r.text, r.ahead) for r in found), key=str) == sorted(want, key=str)
+    assert order.with_following(empty, taken).count() == 0
+
+
 def test_sketches_of_short_texts(spark):
     words = prose(6, 3000).split()
     parts = spark.createDataFrame([(" ".join(words[i : i + 12]),) for i in range(0, 3000, 25)], "text string")
