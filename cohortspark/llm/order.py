@@ -76,7 +76,8 @@ def with_following(docs: DataFrame, taken: dict[str, Callable[[Column, Column],
 
     numbered = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
     ahead = order.select(*[F.col(k).alias(f"{k}_of") for k in key], *[F.col(f"_next.{k}").alias(k) for k in key], "_copies", "n_chars")
-    values = numbered.where("_copy = 1").join(ahead, key).select(
+    # A test of _copy alone would move below the shuffle of the texts, and the two joins would need one each.
+    values = numbered.join(ahead, key).where(F.col("_copy") <= F.sign("_copies")).select(
         *[F.col(f"{k}_of").alias(k) for k in key], "_copies", "n_chars",
         *[take(F.col("text"), F.col("n_chars")).alias(name) for name, take in taken.items()])
     # Of equal rows all but the last are followed by another one.
