@@ -61,11 +61,11 @@ def rows_with_keys(rows: DataFrame, names: list[str], counted: DataFrame, total:
     """The rows whose key is in ``counted``, which has the key columns ``names`` and ``n``, the rows that have the key.
 
     Keys that hold more than a 50,000th of the ``total`` rows are at most 50,000, so they are broadcast, and their rows stay where
-    they are. Only rows with rarer keys are shuffled.
+    they are. Only rows with rarer keys are shuffled. The marked rows are saved, as both parts are taken from them.
     """
     often = max(1000, total // 50_000)
     common = F.broadcast(counted.where(F.col("n") >= often).select(*names, F.lit(True).alias("_common")))
-    marked = rows.join(common, names, "left")
+    marked = cut_lineage(rows.join(common, names, "left"))
     rare = marked.where("_common is null").join(counted.where(F.col("n") < often).select(*names), names, "left_semi")
     return marked.where("_common").unionByName(rare).select(*rows.columns)
 
