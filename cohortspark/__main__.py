@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import cohort, conditions, encounters, extracts, features, labs, person, presets, studies, vitals, wearables
+from .plans import cohort, conditions, encounters, episodes, extracts, features, labs, person, presets, studies, vitals, wearables
 from .session import recommended_conf
 from .streaming import daily
 
-_MODULES = [labs, conditions, presets, encounters, vitals, person, wearables, extracts, features, cohort, studies]
+_MODULES = [labs, conditions, presets, encounters, vitals, person, wearables, extracts, features, cohort, studies, episodes]
 
 
 def jobs() -> dict:
