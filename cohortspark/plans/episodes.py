@@ -9,9 +9,12 @@ from ..catalog.presets import CONDITIONS, MEDICATIONS
 from ..omop import episodes, rates
 from ..omop.catalog_features import condition_first_dates
 from ..omop.person import demographics
+from ..operators.matching import match_controls
+from ..session import cut_lineage
 from ..sources.tables import Tables
 from . import person as person_jobs
 from . import presets
+from .conditions import heart_failure
 from .studies import first_death
 
 FIRST_DIAGNOSES = [p for p in CONDITIONS if p.reduction == "first"]
@@ -51,6 +54,23 @@ def hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.hospital_readmissions(Tables(spark, data_dir)["visit_occurrence"])
 
 
+def heart_failure_matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each heart-failure patient up to four people of the same birth year and sex without the disease, observed at its onset."""
+    t = Tables(spark, data_dir)
+    group = ["year_of_birth", "sex_at_birth_concept_id"]
+    people = t["person"].select("person_id", *group)
+    patients = cut_lineage(heart_failure(spark, data_dir))
+    cases = cut_lineage(patients.join(people, "person_id"))
+    controls = people.join(patients, "person_id", "left_anti").join(rates.observed_people(t["visit_occurrence"]), "person_id")
+    matched = match_controls(
+        cases.select(F.col("person_id").alias("case_id"), F.col("heart_failure_entry_date").alias("day"), *group),
+        controls.select(F.col("person_id").alias("control_id"), F.col("first_seen").alias("first_day"), F.col("last_seen").alias("last_day"), *group),
+        group)
+    lists = matched.groupBy(F.col("case_id").alias("person_id")).agg(F.sort_array(F.collect_list("control_id")).alias("controls"))
+    return cases.join(lists, "person_id", "left").select(
+        "person_id", "heart_failure_entry_date", *group, F.coalesce("controls", F.array().cast("array<bigint>")).alias("controls"))
+
+
 # --- Test SQL (DuckDB): the same results stated independently. ---
 
 _FEATURES = ", ".join(f"('{p.date_col}')" for p in FIRST_DIAGNOSES)

@@ -6,7 +6,7 @@ import pytest
 
 from cohortspark.omop.surveys import latest_answers
 from cohortspark.operators.feature import event_feature
-from cohortspark.plans import episodes, studies
+from cohortspark.plans import conditions, episodes, studies
 from cohortspark.wearables.outcomes import activity_around_stays, baseline_steps, condition_followup
 from cohortspark.wearables.panel import day_panel
 
@@ -34,6 +34,25 @@ def test_job_equals_sql(spark, folder, job, sql):
     assert_same(result, duck(sf_dir(folder)), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_matched_controls(spark, folder):
+    found = episodes.heart_failure_matched_controls(spark, sf_dir(folder)).collect()
+    con = duck(sf_dir(folder))
+    born = {p: key for p, *key in con.sql("SELECT person_id, year_of_birth, sex_at_birth_concept_id FROM person").fetchall()}
+    seen = {p: days for p, *days in con.sql("SELECT person_id, min(visit_start_date), max(visit_start_date) FROM visit_occurrence GROUP BY 1").fetchall()}
+    ill = {p: d for p, d in con.sql(conditions.HEART_FAILURE_SQL).fetchall()}
+    assert {r.person_id: r.heart_failure_entry_date for r in found} == {p: d for p, d in ill.items() if p in born}
+
+    def fits(control, case):
+        return control not in ill and control in seen and born[control] == born[case] and seen[control][0] <= ill[case] <= seen[control][1]
+
+    listed = [c for r in found for c in r.controls]
+    assert len(listed) == len(set(listed)) > 0
+    assert all(len(r.controls) <= 4 and r.controls == sorted(r.controls) and all(fits(c, r.person_id) for c in r.controls) for r in found)
+    unfilled = [r.person_id for r in found if len(r.controls) < 4]
+    assert not [(c, p) for c in born.keys() - set(listed) for p in unfilled if fits(c, p)]
+
+
 def test_latest_answers(spark):
     # Made-up answers: the last day with any counts; an undated or null answer never does.
     rows = [(1, 1585857, "q", "Yes", "2020-01-01"), (1, 1585857, "q", "b", "2020-02-01"), (1, 1585857, "q", "", "2020-02-01"),
