@@ -6,9 +6,14 @@ the chain adds how likely good and bad lines follow each other. Forward and
 backward passes give the probability that a line is good given the whole text,
 and a document's score is their mean weighted by the lines' lengths.
 
-Labels exist for documents only; in training, each line has the label of its
-document. Weights are fitted on a sample of at most ``sample`` labelled
-documents with at most ``lines`` lines in all, chosen by a hash of their ids.
+Labels exist for documents only, so those of lines are learned. At first each
+line has the label of its document. Then fitting alternates with labelling
+anew: a line that by itself clearly reads like the other kind changes sides,
+such as a common sentence in a page of junk, but each document keeps a line of
+its own label. For the chain to see good and bad lines side by side, every bad
+document is also put into the middle of a good one. Weights are fitted on a
+sample of at most ``sample`` labelled documents with at most ``lines`` lines in
+all, chosen by a hash of their ids.
 Scoring reads every text whole and
 nothing but the text.
 
@@ -31,14 +36,17 @@ from .texts import bounded, joined, utf8, word_hashes
 KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\v\f\r", b".,;:'\"-?()", b"!", b"#$%&*+/<=>@[\\]^_`{|}~")
 #: Per line: bias, share of each kind and its root, shares of repeated words, length.
 OWN = 1 + 2 * len(KINDS) + 2 + 1
-STEPS = 400
+#: Times that the lines are labelled, and steps of fitting after each.
+ROUNDS, STEPS = 4, 100
+#: Log-odds that a document's label gives each of its lines.
+TRUST = 2.0
 SAMPLE = 6000
-#: About 100 MB of features, collected to the driver for training.
+#: About 30 MB of features, collected to the driver for training.
 LINES = 500_000
 
 
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features and length of every line, and the first line of each text (and the end)."""
+    """Each line's own features and length, and the first line of each text (and the end)."""
     data, starts = joined(texts)
     lines = np.append(0, np.flatnonzero(data == 10) + 1)
     firsts, lines, lengths = np.searchsorted(lines, starts), lines[:-1], np.diff(lines) - 1
@@ -52,10 +60,15 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     words = np.maximum(np.bincount(line, minlength=len(lines)), 1)
     repeats = [np.bincount(line[k:][(hashes[k:] == hashes[:-k]) & (line[k:] == line[:-k])], minlength=len(lines)) / words for k in (1, 2)]
     own = np.column_stack([np.ones(len(lines)), shares, np.sqrt(shares), *repeats, np.log1p(lengths) / 10])
+    return own, lengths, firsts
+
+
+def with_neighbours(own: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The features of every line, then those of the line before and the line after it; zeros at the ends of a text."""
     before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
     before[firsts[:-1]] = 0
     after[firsts[1:] - 1] = 0
-    return np.hstack([own, before, after]), lengths, firsts
+    return np.hstack([own, before, after])
 
 
 def marginals(scores: np.ndarray, moves: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,17 +99,27 @@ def marginals(scores: np.ndarray, moves: np.ndarray, firsts: np.ndarray) -> tupl
     return good, pairs
 
 
-def fit(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Line weights and moves by gradient ascent (Adam) on the likelihood; every document counts alike."""
-    weights, moves = np.zeros(features.shape[1]), np.zeros((2, 2))
-    if not len(labels):
-        return weights, moves
+def insertions(firsts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines of all texts, then of good texts that each have a bad one in their middle, and where each text starts."""
+    lines, sizes = [np.arange(firsts[-1])], [*np.diff(firsts)]
+    for good, bad in zip(np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)):
+        start, end = firsts[good], firsts[good + 1]
+        middle = (start + end + 1) // 2
+        lines.append(np.r_[start:middle, firsts[bad] : firsts[bad + 1], middle:end])
+        sizes.append(len(lines[-1]))
+    return np.concatenate(lines), np.cumsum([0, *sizes])
+
+
+def climb(features: np.ndarray, firsts: np.ndarray, good: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Improve line weights and moves, together in ``values``, for lines labelled ``good`` (1 or 0).
+
+    Gradient ascent (Adam) on the likelihood, in which every text counts alike.
+    """
     size = np.diff(firsts)
-    share, good = np.repeat(1 / size, size) / len(labels), np.repeat(labels, size).astype(float)
+    share = np.repeat(1 / size, size) / len(size)
     later = np.setdiff1d(np.arange(len(good)), firsts[:-1])
     seen = np.zeros((len(later), 2, 2))
-    seen[np.arange(len(later)), good[later].astype(int), good[later].astype(int)] = 1
-    values = np.zeros(len(weights) + 4)
+    seen[np.arange(len(later)), good[later - 1], good[later]] = 1
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         weights, moves = values[:-4], values[-4:].reshape(2, 2)
@@ -104,6 +127,22 @@ def fit(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray) -> tuple[n
         slope = np.append(features.T @ (share * (good - found)), np.tensordot(share[later], seen - pairs, 1)) - 1e-5 * values
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         values = values + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+    return values
+
+
+def fit(own: np.ndarray, firsts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line weights and moves from the lines' own features and the labels of their texts."""
+    values = np.zeros(3 * OWN + 4)
+    if len(labels):
+        lines, starts = insertions(firsts, labels)
+        features = with_neighbours(own[lines], starts)
+        given = np.repeat(labels, np.diff(firsts))
+        good, side = given, 2 * given - 1
+        for _ in range(ROUNDS):
+            values = climb(features, starts, good[lines], values)
+            evidence = own @ values[:OWN]
+            clearest = np.repeat(np.maximum.reduceat(side * evidence, firsts[:-1]), np.diff(firsts))
+            good = np.where(side * evidence >= clearest, given, (evidence + TRUST * side > 0).astype(int))
     return values[:-4], values[-4:].reshape(2, 2)
 
 
@@ -134,8 +173,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
     rows = texts.join(F.broadcast(sampled), "id").select(
         F.xxhash64("id").alias("id"), "label", "text").mapInArrow(describe, "id long, label int, features binary").collect()
     rows.sort()
-    found = [np.frombuffer(r["features"], np.float32).reshape(-1, 3 * OWN) for r in rows]
-    features = np.concatenate([np.zeros((0, 3 * OWN)), *found])
+    found = [np.frombuffer(r["features"], np.float32).reshape(-1, OWN) for r in rows]
+    features = np.concatenate([np.zeros((0, OWN)), *found])
     return fit(features, np.cumsum([0, *map(len, found)]), np.array([r["label"] for r in rows]))
 
 
@@ -147,8 +186,8 @@ def score_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text_col):
             texts = utf8(batch.column(text_col))
-            features, lengths, firsts = line_features(texts)
-            good, _ = marginals(features @ weights, moves, firsts)
+            own, lengths, firsts = line_features(texts)
+            good, _ = marginals(with_neighbours(own, firsts) @ weights, moves, firsts)
             sums = np.add.reduceat(np.column_stack([good * lengths, lengths]), firsts[:-1])
             blank = np.array([not t.strip() for t in texts])
             scores = np.where(blank, 0.0, np.clip(sums[:, 0] / np.maximum(sums[:, 1], 1), 0, 1))

@@ -291,6 +291,22 @@ def test_quality_of_held_out_documents(spark, odd, empty):
     assert quality.score_documents(empty, model).count() == 0
 
 
+def test_lines_of_one_text_are_told_apart():
+    # Made up for the test: bad texts are shouted, and half of them end in an ordinary sentence.
+    texts, labels = [], []
+    for i in range(300):
+        lines = [prose(10 * i + k, 12).capitalize() + "." for k in range(2 + i % 5)]
+        bad = i % 3 == 0
+        texts.append("\n".join([*(x.upper().replace(" ", "!! ") if bad else x for x in lines), *[lines[0]] * (i % 2)]).encode())
+        labels.append(int(not bad))
+    own, _, firsts = quality.line_features(texts)
+    weights, moves = quality.fit(own, firsts, np.array(labels))
+    good, junk = prose(9001, 12).capitalize() + ".", prose(9002, 12).upper().replace(" ", "!! ")
+    own, _, firsts = quality.line_features(["\n".join(x).encode() for x in ([good, good, junk, junk, good], [junk, junk, good], [good], [junk])])
+    found, _ = quality.marginals(quality.with_neighbours(own, firsts) @ weights, moves, firsts)
+    assert ((found > 0.8) == [1, 1, 0, 0, 1, 0, 0, 1, 1, 0]).all() and ((found < 0.2) == (found <= 0.8)).all()
+
+
 def test_quality_sample_is_bounded_by_lines(spark, monkeypatch):
     docs = table(spark, [(i, "\n".join(["Some words."] * (5000 if i % 4 == 0 else 10)), None) for i in range(40)])
     seen = []
