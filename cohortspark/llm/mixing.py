@@ -14,7 +14,7 @@ the selection goes on after it with those that fit. Once none does, the last gap
 is closed by the document that comes nearest to it.
 
 The driver holds one number per pattern and source: mixtures name their
-sources by hand. Documents without a source, or without size, are never taken.
+sources by hand. Documents whose source has no quota, or without size, are never taken.
 """
 
 from __future__ import annotations
@@ -58,26 +58,26 @@ def route(capacity: Mapping[str, int], members: Mapping[str, list], quotas: Mapp
                     for source in (s for s in members[pattern] if s in quotas and ("source", s) not in came):
                         came["source", source] = pattern
                         if open_quota[source]:
-                            goal = source
+                            goal = "source", source
                             break
                         for other in patterns_of[source]:
                             if other not in came and sent[other, source]:
-                                came[other] = source
+                                came[other] = "source", source
                                 queue.append(other)
                 if goal is None:
                     break
-                path, source = [], goal
-                while source is not None:
-                    pattern = came["source", source]
-                    path.append((pattern, source, came[pattern]))
-                    source = came[pattern]
-                amount = min([supply[start], open_quota[goal], *(sent[p, back] for p, _, back in path if back is not None)])
+                path, step = [], goal
+                while step:
+                    pattern = came[step]
+                    path.append((pattern, step[1], came[pattern]))
+                    step = came[pattern]
+                amount = min([supply[start], open_quota[goal[1]], *(sent[p, back[1]] for p, _, back in path if back)])
                 for pattern, source, back in path:
                     sent[pattern, source] += amount
-                    if back is not None:
-                        sent[pattern, back] -= amount
+                    if back:
+                        sent[pattern, back[1]] -= amount
                 supply[start] -= amount
-                open_quota[goal] -= amount
+                open_quota[goal[1]] -= amount
     taken = dict.fromkeys(capacity, 0)
     for (pattern, _), amount in sent.items():
         taken[pattern] += amount

@@ -110,6 +110,9 @@ def test_flow_reroutes_overlapping_sources():
     # The shared pattern could serve either source; only b has no other documents.
     taken = mixing.route({"ab": 10, "a": 10}, {"ab": ["a", "b"], "a": ["a"]}, {"a": 10, "b": 10}, repeats=3)
     assert taken == {"ab": 10, "a": 10}
+    # A source without name is one like any other, also where flow is rerouted.
+    for first, second in ((None, "b"), ("a", None)):
+        assert mixing.route({"x": 10, "y": 10}, {"x": [first, second], "y": [first]}, {first: 10, second: 10}, repeats=3) == {"x": 10, "y": 10}
     # Repetition starts only where single use can't fill the quota.
     assert mixing.route({"a": 5, "b": 9}, {"a": ["a"], "b": ["b"]}, {"a": 12, "b": 9}, repeats=3) == {"a": 12, "b": 9}
 
@@ -129,7 +132,8 @@ def test_mixture_comes_near_its_targets(spark, odd, empty):
     taken = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum(size * F.col("copies"))).collect()}
     assert all(abs(taken[s] - q) <= 5 for s, q in quotas.items())
     assert mixed.agg(F.max("copies")).first()[0] <= 3
-    assert mixing.mix(odd, size, F.array("source"), {"a": 10, None: 10}).count() == odd.count()
+    unnamed = mixing.mix(odd, size, F.array("source"), {"a": 10, None: 30_000})
+    assert {r.doc_id: r.copies for r in unnamed.collect() if r.copies} == {5: 1} and unnamed.count() == odd.count()
     assert mixing.mix(empty, size, F.array("source"), {"a": 10}).count() == 0
 
 
