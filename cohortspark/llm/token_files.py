@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .texts import bounded
-from .tokens import encoder
+from .tokens import SLICE_BYTES, encoder
 
 NULL_ID = np.iinfo(np.int64).min
 MANIFEST = "part int, name string, width int, n_docs long, n_tokens long"
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         end = np.asarray([end_id], "<u4").tobytes()
         files, root = pafs.FileSystem.from_uri(folder)
         name, out, lengths, ids = uuid.uuid4().hex, None, [], []
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", SLICE_BYTES):
             if out is None:
                 out = files.open_output_stream(f"{root}/{name}.ids")
             texts = [x + end for x in encode.encode(batch.column("text").to_pylist())]

@@ -70,6 +70,31 @@ def test_ids_of_random_text_are_those_of_the_tokenizer():
     assert [t for t, a, b in zip(texts, own, plain) if np.frombuffer(a, "<u4").tolist() != b.ids] == []
 
 
+def test_new_words_reach_the_tokenizer_together():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = tokens.Encoder(jobs.tokenizer_file())
+    encoder.tokenizer = counted = Counted(encoder.tokenizer)
+    letters = "abcdefghij"
+    texts = [" ".join(a + b + c + mark for b in letters for c in letters for mark in (".", "!?")) for a in letters]
+    assert [np.frombuffer(x, "<u4").tolist() + [0] for x in encoder.encode(texts)] == ids_of(texts, 0)
+    assert counted.texts <= 10  # for 1,000 stems
+    encoder.encode(texts[::-1])
+    assert counted.texts <= 10
+
+
+def test_control_characters_in_words_keep_their_ids():
+    texts = ["a\x1f \x1f b.", "\x1f\x1f, c", "\x1f", "d \x1f! e", None, ""]
+    found = tokens.Encoder(jobs.tokenizer_file()).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() + [0] for x in found] == ids_of(texts, 0)
+
+
 def test_best_two_fit_replaces_the_smallest_piece():
     # 6 + 3 leaves a gap of 1; in place of the 3, 2 + 2 fill the sequence.
     sequence, offset = packing.best_two_fit(np.array([6, 3, 2, 2]), 10)
