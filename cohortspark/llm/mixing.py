@@ -25,7 +25,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, small_table
 from .order import draw_cell, draw_key, running, with_outputs
 
 
@@ -93,7 +93,8 @@ def fill(placed: DataFrame, wanted: Mapping[str, int]) -> tuple[dict[str, list[t
     steps, gaps = {p: [(0, n)] for p, n in wanted.items()}, dict(wanted)
     open_ = {p for p, n in wanted.items() if n}
     while open_:
-        now = placed.sparkSession.createDataFrame([(p, *steps[p][-1]) for p in open_], "_pattern string, _from long, _gap long")
+        start, gap = zip(*[steps[p][-1] for p in open_])
+        now = small_table(placed.sparkSession, {"_pattern": list(open_), "_from": start, "_gap": gap}, "_pattern string, _from long, _gap long")
         fitting = placed.join(F.broadcast(now), "_pattern").where("_before >= _from and _size <= _gap")
         summed = running(fitting, "_pattern", "_cell", ["_before"], _sum=F.col("_size"))
         ends = summed.groupBy("_pattern").agg(
@@ -129,15 +130,16 @@ def mix(docs: DataFrame, size: Column, sources: Column, quotas: Mapping, repeats
     placed = running(drawn, "_pattern", "_cell", [draw_key(F.col("_draw")), F.col(id_col), F.col("_size")], _before=F.col("_size"))
     sizes = cut_lineage(placed.where("_size > 0").select("_pattern", "_cell", "_before", "_size"))
     steps, gaps = fill(sizes, {p: extra for p, (_, extra) in amounts.items()})
-    plan = spark.createDataFrame(
-        [(p, all_, steps[p], gaps[p]) for p, (all_, _) in amounts.items()],
+    plan = small_table(
+        spark, {"_pattern": list(amounts), "_all": [all_ for all_, _ in amounts.values()],
+                "_steps": [[{"start": start, "gap": gap} for start, gap in steps[p]] for p in amounts], "_gap": [gaps[p] for p in amounts]},
         "_pattern string, _all long, _steps array<struct<start: long, gap: long>>, _gap long")
     fits = (F.col("_size") > 0) & (F.col("_size") <= F.array_min(F.transform(
         F.filter("_steps", lambda x: x["start"] <= F.col("_before")), lambda x: x["gap"])))
     miss = F.abs(F.col("_size") - F.col("_gap"))
     closing = {r["_pattern"]: r["before"] for r in sizes.join(F.broadcast(plan), "_pattern").where(~fits & (miss < F.col("_gap")))
                .groupBy("_pattern").agg(F.min_by("_before", F.struct(miss, F.col("_before"))).alias("before")).collect()}
-    last = spark.createDataFrame([(p, closing.get(p)) for p in capacity], "_pattern string, _closing long")
+    last = small_table(spark, {"_pattern": list(capacity), "_closing": [closing.get(p) for p in capacity]}, "_pattern string, _closing long")
     chosen = fits | (F.col("_before") == F.col("_closing"))
     mixed = placed.join(F.broadcast(plan), "_pattern").join(F.broadcast(last), "_pattern").withColumn(
         "copies", (F.when(F.col("_size") > 0, F.col("_all") + F.when(chosen, 1).otherwise(0)).otherwise(0)).cast("int"))

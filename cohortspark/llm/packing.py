@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import bounded
-from .tokens import SLICE_BYTES, encoder
+from .tokens import KEPT_STEMS, SLICE_BYTES, encoder
 
 #: Text that one packing task sees, in bytes; less if the pieces carry their token ids.
 GROUP_BYTES = 32 << 20
 GROUP_BYTES_WITH_IDS = 8 << 20
+#: Stems kept while pieces carry their ids: the rows themselves take memory then, and encoding some stems anew takes only time.
+KEPT_STEMS_WITH_IDS = 150_000
+SLICE_BYTES_WITH_IDS = 2 << 20
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,10 +97,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = (f"doc_id {named.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, "
             "ids_crc32 long" + ", ids binary" * with_ids)
+    kept, slice_bytes = (KEPT_STEMS_WITH_IDS, SLICE_BYTES_WITH_IDS) if with_ids else (KEPT_STEMS, SLICE_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, step = encoder(tokenizer), np.asarray([end_id], "<u4").tobytes(), 4 * capacity
-        for batch in bounded(batches, "text", SLICE_BYTES):
+        encode, end, step = encoder(tokenizer, kept), np.asarray([end_id], "<u4").tobytes(), 4 * capacity
+        for batch in bounded(batches, "text", slice_bytes):
             rows, numbers, ids = [], [], []
             for row, text in enumerate(encode.encode(batch.column("text").to_pylist())):
                 text += end

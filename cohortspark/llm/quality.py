@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import small_table
 from .texts import bounded, joined, utf8, word_hashes
 
 #: Kinds of characters; letters and marks outside ASCII count for none of them.
@@ -169,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
         if size <= left:
             kept.append((id_, label))
             left -= size
-    sampled = docs.sparkSession.createDataFrame(kept, chosen.schema)
+    sampled = small_table(docs.sparkSession, {"id": [i for i, _ in kept], "label": [x for _, x in kept]}, chosen.schema)
     rows = texts.join(F.broadcast(sampled), "id").select(
         F.xxhash64("id").alias("id"), "label", "text").mapInArrow(describe, "id long, label int, features binary").collect()
     rows.sort()

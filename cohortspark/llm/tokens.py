@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: Marks that close a word; an apostrophe may belong to what follows it.
 CLOSING = ",.;:!?%&*$#"
-#: Stems kept per Python worker; a full store starts anew.
+#: Stems kept per Python worker, in about 250 MB; a full store starts anew.
 KEPT_STEMS = 1_000_000
 #: Stems that the tokenizer gets as one text, each followed by a control character.
 JOINED_STEMS = 500
@@ -47,19 +47,20 @@ def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
+def encoder(path: str, kept_stems: int = KEPT_STEMS) -> Encoder:
+    return Encoder(path, kept_stems)
 
 
 class Encoder:
     """Encodes texts into little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_stems: int = KEPT_STEMS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.stems: dict[str, bytes] = {}
+        self.kept_stems = kept_stems
         self.stem_end = self._plain([STEM_END])[0]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -79,7 +80,7 @@ class Encoder:
 
     def _parts(self, parts: list[str]) -> list[bytes]:
         fresh = [part for part in parts if part not in self.stems]
-        if len(self.stems) + len(fresh) > KEPT_STEMS:
+        if len(self.stems) + len(fresh) > self.kept_stems:
             self.stems, fresh = {}, parts
         self._learn(fresh)
         return [self.stems[part] for part in parts]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import jobs, minhash, mixing, packing, passages, quality
-from cohortspark.session import work_dir
+from cohortspark.session import bound_batches, work_dir
 
 #: Documents that score less are rejected.
 LEAST_QUALITY = 0.3
@@ -40,6 +40,7 @@ def keeps_columns(stage: Stage) -> Stage:
     """Let a stage return the columns it is given; while it works, no other column can clash with its own."""
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        bound_batches(spark)
         names = [c if c in OWN_COLUMNS else f"_column{i}" for i, c in enumerate(docs.columns)]
         return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
 
@@ -82,6 +83,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents with their places in sequences of 2,048."""
+    bound_batches(spark)
     return packing.pack_documents(docs, jobs.tokenizer_file(), end_id=0)
 
 

@@ -7,11 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
-from cohortspark.llm import jobs
+from cohortspark.llm import jobs, mixing
+from cohortspark.llm.tokens import Encoder
+from cohortspark.session import BATCH_BYTES, bound_batches
 
 from ..conftest import sf_dir
 from .test_corpus import ids_of, prose
@@ -77,6 +80,37 @@ def test_small_sources_are_repeated(spark, odd):
     assert {r.doc_id for r in pipeline.mixed_sources(spark, odd, "").collect()} == {4, 5, 6, 7, None}
 
 
+def test_small_tables_start_no_python(spark):
+    docs = spark.range(100).selectExpr("id as doc_id", "if(id % 10 = 0, 'small', 'large') as source")
+    mixed = mixing.mix(docs, F.lit(5), F.array("source"), {"small": 70, "large": 450})
+    assert mixed.agg(F.sum("copies")).first()[0] == 104
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
+def test_python_tasks_get_few_bytes_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    session = spark.newSession()
+    texts = session.range(0, 6000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 2000).alias("text"))
+    pipeline.training_sequences(session, texts, "")
+    found = [r.n for r in texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 6000 and max(found) * 2000 <= BATCH_BYTES
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1000000")
+    bound_batches(own)
+    assert own.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").startswith("1000000")
+
+
+def test_a_small_store_of_stems_gives_the_same_ids():
+    encode = Encoder(jobs.tokenizer_file(), kept_stems=60)
+    texts = [prose(i, 40) for i in range(50)]
+    assert [np.frombuffer(encode.encode([t])[0], "<u4").tolist() for t in texts] == [ids[:-1] for ids in ids_of(texts, 0)]
+    assert len(encode.stems) <= 60
+
+
 def test_stages_keep_an_empty_table_empty(spark, odd, labelled):
     for _, stage in pipeline.STAGES:
         left = stage(spark, odd.where("false"), labelled)
