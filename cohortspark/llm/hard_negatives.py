op12_hard_negatives: score each chunk of rows once

Symptom: mining hard negatives spent most of its CPU time in Python, far more than the products of its vectors need.
Evidence: a profile of the search over 51,282 vectors showed 16 of 17 seconds in scoring; every chunk was scored again each time the thresholds were lowered, up to four times, with a bound worked out for every single pair.
Fix: a chunk is scored once, down to the last score its windows still accept, and thresholds are lowered over those scores; rows are pruned by one bound per row, all windows are merged together, and rows or anchors without a partner of their label are left out when positives are sought.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 164 -> 112 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2683 -> 482 s, shuffle 1.02 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 93 -> 6 s, peak JVM execution memory of a task 86 -> 78 MB; with hot keys, at 0.6 GB of input CPU 146 -> 120 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 71 MB.

@@ -6,14 +6,16 @@ rows. Blocks of anchors meet shares of the rows in tasks of their own, and a
 task streams its rows past its anchors in chunks:
 
 * Every window (an anchor's positives, or the negatives of one positive) asks
-  for the best few scores within its limits. Its threshold starts near the
-  upper limit and is lowered until the window is full or the lower limit is
-  reached. Later chunks start from the last score that the window holds.
-* The inverted index of a chunk leaves out the first dimensions of each row as
+  for the best few scores within its limits. Chunks are scored down to the last
+  score that a window holds, or to its lower limit while it is not full.
+* The inverted index of a chunk leaves out the first dimensions of its rows as
   long as the norms there cannot lift a score to any threshold by themselves.
-* Scores accumulate over the index, the heaviest dimensions first. A pair goes as
-  soon as its partial score and the remaining norms stay below the threshold.
+* Scores accumulate over the index, the heaviest dimensions first. A row goes as
+  soon as its partial scores and the remaining norms stay below all thresholds.
   What is left is scored in full.
+* A chunk is scored once. If many of its pairs reach their thresholds, these
+  start near the upper limit and are lowered over the scores at hand, until the
+  windows are full or the lower limit is reached.
 
 Tasks return the best of each window, and these are merged.
 
@@ -42,6 +44,8 @@ BLOCK_ANCHORS = 4096
 #: Tasks that share all rows, for each block of anchors.
 SHARES = 32
 CHUNK_ROWS = 1024
+#: Pairs merged into their windows at once.
+MERGED_PAIRS = 65536
 #: Dimensions accumulated between two rounds of pruning.
 STEP_DIMENSIONS = 32
 #: Thresholds, as parts of the way from a window's upper to its lower limit.
@@ -69,72 +73,81 @@ class Windows:
 
     def add(self, ids: np.ndarray, labels: pa.Array, vectors: np.ndarray) -> None:
         """Let a chunk of rows into the windows."""
+        labels = pc.fill_null(pc.index_in(labels, self.known), -1).to_numpy(zero_copy_only=False)
+        if self.same:
+            known = labels >= 0
+            ids, labels, vectors = ids[known], labels[known], vectors[known]
+            if not len(ids):
+                return
         rows = vectors[:, self.order]
         norms = prefix_norms(rows)
-        labels = pc.fill_null(pc.index_in(labels, self.known), -1).to_numpy(zero_copy_only=False)
-        reach = (self.norms[:, -1] * norms[:, -1].max())[:, None] + 1
+        reach = np.ceil(self.norms[:, -1] * norms[:, -1].max())[:, None] + 1
         high = np.minimum(self.high, reach)
         low = np.maximum(self.low, -reach)
-        seen, active = np.full(len(self.ids), np.inf), np.flatnonzero((low <= high).any(axis=1))
-        for depth in DEPTHS:
-            # Unfilled windows hold minus infinity; an anchor's least demanding window decides.
-            floor = np.maximum(low, self.best[:, :, -1])
-            wanted = np.where(low <= high, np.maximum(floor, np.floor(high - depth * (high - low))), np.inf).min(axis=1)
-            active = active[wanted[active] < seen[active]]
-            for start in range(0, len(active), BLOCK_ANCHORS):
-                some = active[start : start + BLOCK_ANCHORS]
-                anchor, row, score = self._reaching(some, wanted[some], rows, norms, labels)
-                new = (score < seen[anchor]) & (self.ids[anchor] != ids[row])
-                self._fill(anchor[new], ids[row[new]], score[new])
-            seen[active] = wanted[active]
-            floor = np.where(low <= high, np.maximum(low, self.best[:, :, -1]), np.inf).min(axis=1)
-            active = active[floor[active] < seen[active]]
-            if not len(active):
-                break
-
-    def _reaching(self, anchors: np.ndarray, wanted: np.ndarray, rows: np.ndarray, norms: np.ndarray,
-                  labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Anchor, row and score of all pairs with fitting labels that score at least what the anchor wants."""
+        active = (low <= high).any(axis=1)
+        if self.same:
+            active &= np.isin(self.labels, labels)
+        active = np.flatnonzero(active)
+        for start in range(0, len(active), BLOCK_ANCHORS):
+            some = active[start : start + BLOCK_ANCHORS]
+            least = self._wanted(some, low, high, 1.0)
+            live, above = self._reaching(some, least, rows, norms)
+            # Few pairs are merged at once; of many, the highest come first and raise the thresholds for the others.
+            many = np.count_nonzero(above >= 0) > self.best[some].size
+            for depth in DEPTHS if many else DEPTHS[-1:]:
+                wanted = self._wanted(some, low, high, depth)
+                pairs = np.flatnonzero(above >= (wanted - least)[:, None])
+                for begin in range(0, len(pairs), MERGED_PAIRS):
+                    a, r = np.divmod(pairs[begin : begin + MERGED_PAIRS], len(live))
+                    score = above[a, r] + least[a]
+                    above[a, r] = -np.inf
+                    anchor, row = some[a], live[r]
+                    fits = ((self.labels[anchor] == labels[row]) == self.same) & (self.ids[anchor] != ids[row])
+                    self._fill(anchor[fits], ids[row[fits]], score[fits])
+
+    def _wanted(self, anchors: np.ndarray, low: np.ndarray, high: np.ndarray, depth: float) -> np.ndarray:
+        """The least score that a window of each anchor asks for at this depth."""
+        low, high = low[anchors], high[anchors]
+        # Unfilled windows hold minus infinity; an anchor's least demanding window decides.
+        floor = np.maximum(low, self.best[anchors, :, -1])
+        return np.where(low <= high, np.maximum(floor, np.floor(high - depth * (high - low))), np.inf).min(axis=1)
+
+    def _reaching(self, anchors: np.ndarray, wanted: np.ndarray, rows: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that may score what an anchor wants, and by how much each anchor's scores with them exceed that."""
         vectors, own = self.vectors[anchors], self.norms[anchors]
-        # A row's first dimensions stay out of the index while no anchor can reach its threshold through them alone.
-        first = np.zeros(len(rows), np.int64)
-        if (wanted > 0).all():
-            first = (norms * (own / wanted[:, None]).max(axis=0) < 1).sum(axis=1) - 1
-        index = np.where(np.arange(rows.shape[1]) >= first[:, None], rows, 0).T
-        live, scores = np.arange(len(rows)), np.zeros((len(anchors), len(rows)))
-        for end in range(len(index), 0, -STEP_DIMENSIONS):
-            start = max(0, end - STEP_DIMENSIONS)
-            scores += vectors[:, start:end] @ index[start:end, live]
-            # What a row may still gain: its dimensions before here, or those left out of the index.
-            rest = np.maximum(start, first[live])
-            hopeful = scores + own[:, rest] * norms[live, rest] * (1 + 1e-12) + 1e-3 >= wanted[:, None]
+        most = own.max(axis=0) * (1 + 1e-12)
+        live = np.flatnonzero(most[-1] * norms[:, -1] + 1e-3 >= wanted.min())
+        # The first dimensions stay out of the index while no pair can reach its threshold through them alone.
+        first = 0
+        if len(live) and (wanted > 0).all():
+            first = int((norms[live].max(axis=0) * (own / wanted[:, None]).max(axis=0) < 1).sum()) - 1
+        above = np.repeat(-wanted[:, None], len(live), axis=1)
+        steps = sorted({*range(rows.shape[1], first, -STEP_DIMENSIONS), first, 0}, reverse=True)
+        for end, start in zip(steps, steps[1:]):
+            above += vectors[:, start:end] @ rows[live, start:end].T
             if start:
-                some = hopeful.any(axis=0)
-                live, scores = live[some], scores[:, some]
-        fits = (self.labels[anchors][:, None] == labels[live]) == self.same
-        a, r = np.nonzero(hopeful & fits)
-        score, row = scores[a, r], live[r]
-        partial = np.flatnonzero(first[row])
-        for begin in range(0, len(partial), 65536):
-            part = partial[begin : begin + 65536]
-            score[part] = np.einsum("ij,ij->i", vectors[a[part]], rows[row[part]])
-        enough = score >= wanted[a]
-        return anchors[a[enough]], row[enough], score[enough]
+                # What a row may still gain: its dimensions before here.
+                some = above.max(axis=0) + most[start] * norms[live, start] + 1e-3 >= 0
+                if not some.all():
+                    live, above = live[some], above[:, some]
+        return live, above
 
     def _fill(self, anchor: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
         """Merge scores into the windows that they fit."""
-        for window in range(self.low.shape[1]):
-            fits = (score >= np.maximum(self.low[anchor, window], self.best[anchor, window, -1])) & (score <= self.high[anchor, window])
-            touched = np.unique(anchor[fits])
-            owner = np.concatenate([np.repeat(touched, self.size), anchor[fits]])
-            values = np.concatenate([self.best[touched, window].ravel(), score[fits]])
-            names = np.concatenate([self.found[touched, window].ravel(), ids[fits]])
-            order = np.lexsort((names, -values, owner))
-            owner, values, names = owner[order], values[order], names[order]
-            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            top = place < self.size
-            self.best[owner[top], window, place[top]] = values[top]
-            self.found[owner[top], window, place[top]] = names[top]
+        best, found = self.best.reshape(-1, self.size), self.found.reshape(-1, self.size)
+        fits = (score[:, None] >= np.maximum(self.low, self.best[:, :, -1])[anchor]) & (score[:, None] <= self.high[anchor])
+        pair, window = np.nonzero(fits)
+        owner = anchor[pair] * self.low.shape[1] + window
+        touched = np.unique(owner)
+        owner = np.concatenate([np.repeat(touched, self.size), owner])
+        values = np.concatenate([best[touched].ravel(), score[pair]])
+        names = np.concatenate([found[touched].ravel(), ids[pair]])
+        order = np.lexsort((names, -values, owner))
+        owner, values, names = owner[order], values[order], names[order]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        top = place < self.size
+        best[owner[top], place[top]] = values[top]
+        found[owner[top], place[top]] = names[top]
 
 
 def best_in_windows(rows: DataFrame, anchors: DataFrame, same: bool, size: int, least: int, most: int, scale: int) -> DataFrame:

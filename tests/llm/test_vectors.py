@@ -99,6 +99,28 @@ def test_windows_fill_in_any_order_and_with_thresholds():
         assert got == fits
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_a_chunk_is_scored_once_for_a_block_of_anchors(monkeypatch, same):
+    """Also while windows are far from full, and when many rows tie or share one label."""
+    import pyarrow as pa
+
+    draw = np.random.default_rng(11)
+    rows, anchors = np.floor(draw.standard_normal((900, 40)) * 50), np.floor(draw.standard_normal((30, 40)) * 50)
+    rows[300:420] = rows[7]
+    own, labels = np.arange(30) % 3, np.where(np.arange(900) % 5 == 0, np.arange(900) % 4, 1)
+    scored, reaching = [], hard_negatives.Windows._reaching
+    monkeypatch.setattr(hard_negatives.Windows, "_reaching", lambda self, some, *rest: scored.append(len(some)) or reaching(self, some, *rest))
+    monkeypatch.setattr(hard_negatives, "MERGED_PAIRS", 50)
+    limits = np.full((30, 1), np.inf)
+    state = hard_negatives.Windows(np.arange(30), pa.array(own), anchors, -limits, limits, same, 6)
+    for start in range(0, 900, 300):
+        state.add(np.arange(start, start + 300), pa.array(labels[start : start + 300]), rows[start : start + 300])
+    assert scored == [30] * 3
+    for number, scores in enumerate(anchors @ rows.T):
+        fits = sorted((-s, i) for i, s in enumerate(scores) if i != number and (labels[i] == own[number]) == same)[:6]
+        assert [(-s, i) for s, i in zip(state.best[number, 0], state.found[number, 0])] == fits
+
+
 def test_hard_negatives_of_odd_tables(spark, vectors):
     every = F.lit(True)
     assert hard_negatives.mine(spark.createDataFrame([], SCHEMA), every).count() == 0
