op12_hard_negatives: size shares by their rows and anchors

Symptom: with few rows per task, mining hard negatives spent more on its anchors than on the rows they meet; with very many rows, each of the fixed 32 shares grew with the table.
Evidence: on 51,282 vectors each of 32 tasks got a copy of all 513 anchors for about 1,600 rows, started with empty windows and returned its own best rows: 283,368 result rows in both searches together.
Fix: a share now holds at least 16 rows per anchor while the table is small and about 32,768 rows at most when it is large, and shares go to tasks by number instead of by hash, so that none gets several of them by chance. This takes a count of the rows, which reads no column.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 164 -> 112 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2683 -> 482 s, shuffle 1.02 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 93 -> 6 s, peak JVM execution memory of a task 86 -> 78 MB; with hot keys, at 0.6 GB of input CPU 146 -> 120 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 71 MB.

@@ -41,8 +41,12 @@ from ..session import cut_lineage
 
 LARGEST = 1 << 20
 BLOCK_ANCHORS = 4096
-#: Tasks that share all rows, for each block of anchors.
+#: Tasks that share the rows of a small table, for each block of anchors.
 SHARES = 32
+#: Rows that a share of a small table holds for each anchor, at least.
+ROWS_PER_ANCHOR = 16
+#: Rows that a share holds at most, about; larger tables have more shares.
+SHARE_ROWS = 32768
 CHUNK_ROWS = 1024
 #: Pairs merged into their windows at once.
 MERGED_PAIRS = 65536
@@ -150,17 +154,28 @@ class Windows:
         found[owner[top], place[top]] = names[top]
 
 
-def best_in_windows(rows: DataFrame, anchors: DataFrame, same: bool, size: int, least: int, most: int, scale: int) -> DataFrame:
+def share_count(rows: int, anchors: int) -> int:
+    """Into how many shares to deal the rows that a block of anchors meets.
+
+    Every share gets a copy of the anchors and returns the best rows of all their windows, so shares with few rows cost more
+    for the anchors than for the rows.
+    """
+    return max(1, -(-rows // SHARE_ROWS), min(SHARES, rows // (ROWS_PER_ANCHOR * max(1, anchors))))
+
+
+def best_in_windows(rows: DataFrame, total: int, anchors: DataFrame, same: bool, size: int, least: int, most: int, scale: int) -> DataFrame:
     """``anchor_id``, ``window``, ``id`` and ``score`` of the best ``size`` rows in each window of ``anchors``.
 
-    ``rows`` has ``id``, ``label`` and ``vector``; ``anchors`` also has ``windows``, a list of ``key`` and ``score``. A window
+    ``rows``, about ``total`` of them, has ``id``, ``label`` and ``vector``; ``anchors`` also has ``windows``, a list of ``key`` and ``score``. A window
     takes scores from ``least`` to ``most`` percent of its own; one without a score takes all.
     """
-    blocks = -(-anchors.count() // BLOCK_ANCHORS)
+    asking = anchors.count()
+    blocks = max(1, -(-asking // BLOCK_ANCHORS))
+    shares = share_count(total, -(-asking // blocks))
     windows = anchors.schema["windows"].dataType.simpleString()
-    own = {"_length": F.size("vector"), "_block": F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))),
-           "_share": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SHARES))}
-    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (SHARES, max(1, blocks))]
+    own = {"_length": F.size("vector"), "_block": F.pmod(F.xxhash64("id"), F.lit(blocks)),
+           "_share": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shares))}
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shares, blocks)]
     # Anchors go to all shares, rows to all blocks.
     sides = anchors.withColumns(own).withColumn("_share", every[0]).withColumn("_side", F.lit(0)).unionByName(
         rows.withColumns(own).withColumn("_block", every[1]).withColumns({"_side": F.lit(1), "windows": F.lit(None).cast(windows)}))
@@ -213,8 +228,8 @@ def best_in_windows(rows: DataFrame, anchors: DataFrame, same: bool, size: int,
         if state:
             yield closed(state, keys)
 
-    tasks = max(1, blocks) * SHARES
-    dealt = sides.repartition(tasks, "_length", "_block", "_share").sortWithinPartitions("_length", "_block", "_share", "_side", "id")
+    task = (F.col("_block") * shares + F.col("_share")).cast("int")
+    dealt = sides.repartitionById(blocks * shares, task).sortWithinPartitions("_length", "_block", "_share", "_side", "id")
     found = dealt.mapInArrow(run, "anchor_id long, window long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= size)
@@ -233,9 +248,10 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 5
     anchors = cut_lineage(usable.where(anchor).select(*columns).groupBy("id").agg(F.min(F.struct("label", "vector")).alias("own")).select("id", "own.*"))
     usable = usable.select(*columns)
     no_limits = F.array(F.struct(F.lit(0).cast("long").alias("key"), F.lit(None).cast("long").alias("score")))
-    near = cut_lineage(best_in_windows(usable, anchors.withColumn("windows", no_limits), True, positives, 0, 0, scale))
+    total = rows.count()
+    near = cut_lineage(best_in_windows(usable, total, anchors.withColumn("windows", no_limits), True, positives, 0, 0, scale))
     windows = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct(F.col("id").alias("key"), "score")).alias("windows"))
-    found = best_in_windows(usable, cut_lineage(anchors.join(windows, "id")), False, negatives, least, most, scale)
+    found = best_in_windows(usable, total, cut_lineage(anchors.join(windows, "id")), False, negatives, least, most, scale)
     scores = near.select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
     return found.select("anchor_id", F.col("window").alias("positive_id"), F.col("rank").cast("int").alias("rank"), F.col("id").alias("negative_id"),
                         F.col("score").alias("negative_score")).join(scores, ["anchor_id", "positive_id"]).select(

@@ -99,6 +99,22 @@ def test_windows_fill_in_any_order_and_with_thresholds():
         assert got == fits
 
 
+def test_hard_negatives_of_several_blocks_and_shares(spark, vectors, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 7)
+    monkeypatch.setattr(hard_negatives, "SHARE_ROWS", 300)
+    rows = list({r[0]: r for r in vectors}.values())
+    found = hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0)
+    assert sorted(map(tuple, found.collect())) == plain_negatives(rows)
+
+
+def test_shares_follow_rows_and_anchors():
+    """Copies of anchors stay a small part of a share, and no share grows with the table."""
+    assert hard_negatives.share_count(0, 0) == hard_negatives.share_count(1000, 500) == 1
+    assert hard_negatives.share_count(50_000, 500) == 6
+    assert hard_negatives.share_count(50_000, 1) == 32
+    assert hard_negatives.share_count(10**9, 4096) * hard_negatives.SHARE_ROWS >= 10**9
+
+
 @pytest.mark.parametrize("same", [True, False])
 def test_a_chunk_is_scored_once_for_a_block_of_anchors(monkeypatch, same):
     """Also while windows are far from full, and when many rows tie or share one label."""
